@@ -1,0 +1,68 @@
+"""Running totals and exact quantiles over groups of any size."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from visitcast.functions import sql
+from visitcast.sources.storage import materialize
+
+
+def running_totals(
+    counts: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Add ``<measure>_running`` and ``<measure>_total`` to rows that are unique in keys and order.
+
+    A window over the keys would put each whole group into one task. Instead the rows are cut into
+    evenly filled ranges; each range is summed on its own and then shifted by the ranges before it.
+    """
+    group = f"struct({', '.join(keys)})" if keys else "0"
+    ranged = counts.repartitionByRange(*keys, F.desc(order) if descending else F.asc(order))
+    # Range bounds come from a sample, so they are fixed by storing the rows before they are read twice.
+    ranged = materialize(
+        ranged.selectExpr("*", f"{group} AS _group", "spark_partition_id() AS _range"), "ranges"
+    )
+
+    earlier_ranges = "PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = (
+        ranged.groupBy("_group", "_range")
+        .agg(*sql.columns(*(f"sum({measure}) AS {measure}" for measure in measures)))
+        .selectExpr(
+            "_group",
+            "_range",
+            *(f"coalesce(sum({measure}) OVER ({earlier_ranges}), 0) AS _{measure}_before" for measure in measures),
+            *(f"sum({measure}) OVER (PARTITION BY _group) AS {measure}_total" for measure in measures),
+        )
+    )
+    direction = "DESC" if descending else "ASC"
+    so_far = f"PARTITION BY _group, _range ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING"
+    return ranged.join(offsets, ["_group", "_range"]).selectExpr(
+        *counts.columns,
+        *(f"_{measure}_before + sum({measure}) OVER ({so_far}) AS {measure}_running" for measure in measures),
+        *(f"{measure}_total" for measure in measures),
+    )
+
+
+def exact_quantiles(rows: DataFrame, features: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Per feature that has values: ``n_values`` and one column per named quantile level.
+
+    Level q lies at position q * (n - 1) among the sorted non-null values, interpolated linearly. Only
+    the counts of distinct values are shuffled.
+    """
+    histogram = (
+        rows.selectExpr(sql.unpivot({name: f"double({name})" for name in features}, "feature", "value"))
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy("feature", "value")
+        .agg(*sql.columns("count(*) AS n"))
+    )
+
+    def quantile(level: float) -> str:
+        position = f"{sql.double(level)} * (n_total - 1)"
+        below = f"min(IF(n_running > floor({position}), value, NULL))"
+        above = f"min(IF(n_running > ceil({position}), value, NULL))"
+        return f"{below} + max({position} - floor({position})) * ({above} - {below})"
+
+    quantiles = (f"{quantile(level)} AS {name}" for name, level in levels.items())
+    ranked = running_totals(histogram, ["feature"], "value", ["n"])
+    return ranked.groupBy("feature").agg(*sql.columns("sum(n) AS n_values", *quantiles))

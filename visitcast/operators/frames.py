@@ -1,0 +1,58 @@
+"""General helpers for DataFrames."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from visitcast.functions import sql
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of parameters or results as a local relation, which needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """One row per label. United with a report's input, it makes empty groups appear too."""
+    return spark.sql(f"SELECT explode({sql.strings(values)}) AS {column}")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    first, *others = frames
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def keep_parsed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are expensive to compute.
+
+    Spark pushes a plain filter below the projections that it reads and repeats their work there, which
+    would parse every line several times. A generator stays where it is.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the whole row with the largest ``order``. Null is a key like any other.
+
+    Every task reduces its rows before the shuffle, so a key that is repeated very often costs nothing extra.
+    """
+    others = ", ".join(sql.column(column) for column in rows.columns if column not in keys)
+    last = rows.groupBy(*keys).agg(*sql.columns(f"max_by(struct({others}), {order}) AS _last"))
+    return last.select(*keys, "_last.*").selectExpr(*map(sql.column, rows.columns))
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit in every task before the shuffle, so no task receives a whole group.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
+    return rows.selectExpr("*", place).where(f"place <= {limit}")

@@ -1,0 +1,44 @@
+"""Joining a large table, in which one key may dominate, with a lookup table of unknown size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 32
+
+# Beyond the heaviest 1,000 keys, no key can hold more than a thousandth of the rows.
+SALTED_KEYS = 1000
+SALTS = 512
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough for every executor, measured on its uncompressed rows."""
+    row_bytes = f"octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}"
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per ``key``; ``how`` is inner, left or left_semi.
+
+    A lookup that is measured to be small is broadcast, and ``rows`` are not shuffled. Otherwise the
+    heaviest keys are spread over many tasks, and only their lookup rows are copied. Null matches null.
+    """
+    lookup = lookup.withColumnRenamed(key, "_lookup_key")
+    same_key = F.col(key).eqNullSafe(F.col("_lookup_key"))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), same_key, how).drop("_lookup_key")
+    if rows.isStreaming:
+        # A stream's keys are not known in advance; the size of a micro-batch bounds its groups instead.
+        return rows.join(lookup, same_key, how).drop("_lookup_key")
+
+    heaviest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
+    hot_keys = [row[key] for row in heaviest]
+
+    def salts(column: str) -> Column:
+        return F.when(F.col(column).isNull() | F.col(column).isin(hot_keys), SALTS).otherwise(1)
+
+    # Unlike a random salt, the input partition is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts(key))
+    copies = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts("_lookup_key") - 1)))
+    joined = salted.join(copies.hint("merge"), same_key & (F.col("_salt") == F.col("_lookup_salt")), how)
+    return joined.drop("_lookup_key", "_salt", "_lookup_salt")

@@ -1,0 +1,49 @@
+"""Spark session set-up, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# These change speed only, never results.
+SQL_DEFAULTS = {
+    # HotSpot does not compile longer methods, and projections of 28 features easily exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a task write landed and quarantined rows without sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Keeps one sketch per day or feature in a hash table instead of sorting the input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+}
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults; without ``master``, spark-submit's choice applies."""
+    builder = SparkSession.builder.appName("visitcast").config(map=dict(settings or {}))
+    if master:
+        builder = builder.master(master)
+    return apply_defaults(builder.getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Set those of ``SQL_DEFAULTS`` that the session's owner has left unset."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Submit independent Spark jobs at the same time and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, job: Callable[[Any], Any], items: Iterable) -> list:
+    """Run ``job`` once per item, side by side."""
+    return concurrently(spark, *(partial(job, item) for item in items))

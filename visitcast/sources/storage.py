@@ -1,0 +1,115 @@
+"""Small files on Spark's file systems, and intermediate tables in the cluster's shared folder."""
+
+import json
+import re
+import tempfile
+import uuid
+from contextlib import closing
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The characters that Spark escapes in the names of partition folders.
+_UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of something inside a folder."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def safe_name(value: str) -> str:
+    """Any text as one path segment, escaped the way Spark escapes partition values."""
+    return _UNSAFE_IN_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; empty if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a settings or model file; None if it does not exist."""
+    system, location = _locate_editable(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Like ``read_bytes``, decoded as UTF-8 without a byte order mark."""
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode("utf-8-sig", errors="replace")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if necessary."""
+    system, location = _locate_editable(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
+    """Write one JSON document as a small file."""
+    write_bytes(spark, path, (json.dumps(document, indent=indent) + "\n").encode())
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    Only a session in local mode may do without the setting, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitcast-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return child(shared_folder(spark), "visitcast", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a Parquet table in the shared folder, and read them from there.
+
+    Unlike a cache, the table outlives lost executors, lets each reader prune columns, and tells the
+    optimiser its true size. The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _locate_editable(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Bypass the checksum files of a local disk, which would make a hand-edited file unreadable."""
+    system, location = _locate(spark, path)
+    return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), location
