@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import sql_views
+from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT
 from visitcast.session import build_session
 from visitcast.sources.tables import Tables
 
@@ -49,3 +50,15 @@ def small_data_dir(data_root):
 @pytest.fixture(scope="session")
 def live_release(spark, small_data_dir):
     return Tables(spark, small_data_dir).release()
+
+
+@pytest.fixture
+def raw_exports(tmp_path):
+    """A made-up delivery: a corrected session, one without hits, one without an id, and a stray hit."""
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    sessions = ["a,1,2022-01-03,9:00:00,1", "b,2,2022-01-04", ",3", "a,1,2022-01-03,9:00:00,8,ads,cpc"]
+    hits = ["a,,,,,,/cars/kia/rio,,view", "a,,,,,,/,,sub_submit_success", "stray,,,,,,/,,view", 'b,"cut']
+    (folder / "sessions.csv").write_text("\n".join([",".join(SESSION_EXPORT), *sessions]))
+    (folder / "hits.csv").write_text("\n".join([",".join(HIT_EXPORT), *hits]))
+    return folder

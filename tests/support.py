@@ -1,7 +1,8 @@
 """Helpers that several test modules share."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -75,6 +76,18 @@ def by_key(rows, key):
     return indexed
 
 
+def physical_plan(rows):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def file_versions(folder):
+    """Every file under a folder with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""

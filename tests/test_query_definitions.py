@@ -1,21 +1,12 @@
 """Every query with an exact result is compared with its SQL definition, on whole tables."""
 
-import inspect
-
 import pytest
 
 from tests.support import assert_matches_sql
-from visitcast.queries import evaluation, features, monitoring, quality, scoring, serving, training
+from visitcast.queries.catalog import all_queries
 from visitcast.queries.definitions import defined_relations, definition
 
-DEFINED_QUERIES = {
-    name: function
-    for module in (features, scoring, serving, quality, training, evaluation, monitoring)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name in defined_relations()
-}
-
 
-@pytest.mark.parametrize("name", DEFINED_QUERIES)
+@pytest.mark.parametrize("name", [name for name in all_queries() if name in defined_relations()])
 def test_query_matches_its_definition(spark, data_dir, database, name):
-    assert_matches_sql(DEFINED_QUERIES[name](spark, data_dir), database, definition(name))
+    assert_matches_sql(all_queries()[name](spark, data_dir), database, definition(name))

@@ -12,18 +12,27 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
 )
 
-# Possessive quantifiers keep matching linear and off the stack, however long the line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# Every quoted stretch starts at the beginning of a field and runs to its end. Possessive quantifiers keep
+# matching linear and off the stack, however long the line is.
+_WELL_QUOTED = r'[^"\n]*+(?:(?<![^,])(?:"[^"\n]*+")++(?![^,])[^"\n]*+)*+'
 
 
 def fields(line: str) -> str:
-    """The unquoted fields of a line as an array, or null if its quoting is invalid."""
-    quoted_fields = f"regexp_extract_all(concat(',', {line}), {sql.string(f',({_FIELD})')}, 1)"
-    unquote = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
+    """The unquoted fields of a line as an array, or null if its quoting is invalid.
+
+    Cut at its quotes, a line alternates between text outside and inside of them. Commas separate only
+    outside, where they are turned into line breaks, which no line contains. Nothing at all between two
+    quoted pieces is a doubled quote.
+    """
+    pieces = rf"""split(concat('\n', {line}, '\n'), '"', -1)"""
+    resolve = r"""(piece, n) -> CASE
+        WHEN n % 2 = 1 THEN piece
+        WHEN piece = '' THEN '"'
+        ELSE replace(replace(piece, '\n', ''), ',', '\n')
+    END"""
+    return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {sql.matches(line, _RECORD)} THEN transform({quoted_fields}, {unquote})
+        WHEN {sql.matches(line, _WELL_QUOTED)} THEN split(concat_ws('', transform({pieces}, {resolve})), '\n', -1)
     END"""
 
 

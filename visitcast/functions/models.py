@@ -35,11 +35,11 @@ def floor_position(ascending: str, value: str, max_size: int) -> str:
     return f"aggregate(array({steps}), -1, {advance})"
 
 
-def interpolate(curve: Curve, value: str) -> str:
-    """The curve's height at a non-null value: linear between knots and level outside them."""
+def interpolate(curve: Curve, score: str) -> str:
+    """The curve's height at a score in [0, 1]: linear between knots and level outside them."""
     xs, ys = zip(*curve)
-    # One more knot, level with the last, gives the last knot a segment of its own.
-    x, y = sql.doubles([*xs, xs[-1] + 1]), sql.doubles([*ys, ys[-1]])
-    inside = clamp(value, xs[0], xs[-1])
-    line = f"{y}[i] + ({inside} - {x}[i]) / ({x}[i + 1] - {x}[i]) * ({y}[i + 1] - {y}[i])"
-    return sql.let("i", floor_position(x, inside, len(xs)), f"least({line}, {y}[i + 1])")
+    # A level knot beyond each end puts every score on some segment.
+    x, y = sql.doubles([min(xs[0], 0) - 1, *xs, max(xs[-1], 1) + 1]), sql.doubles([ys[0], *ys, ys[-1]])
+    line = f"{y}[i] + ({score} - {x}[i]) / ({x}[i + 1] - {x}[i]) * ({y}[i + 1] - {y}[i])"
+    height = sql.let("i", floor_position(x, score, len(xs) + 1), f"least({line}, {y}[i + 1])")
+    return f"IF({score} IS NULL, NULL, {height})"

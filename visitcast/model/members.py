@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 # Raw scores of these members are kept this far away from 0 and 1 before they are calibrated.
 CLAMPED_MEMBERS = ("xgb", "lgb")
 EPSILON = 1e-9
@@ -81,3 +83,9 @@ def tree_from_lists(node: list) -> Tree:
 def curve_from_knots(knots: Iterable[Iterable[float]]) -> Curve:
     """A curve from (raw score, calibrated) pairs in any order."""
     return tuple(sorted({float(raw): float(calibrated) for raw, calibrated in knots}.items()))
+
+
+def limit_curve(curve: Curve, low: float, high: float) -> Curve:
+    """The curve that gives the same as first limiting a score to [low, high] and then applying this one."""
+    ends = zip((low, high), np.interp((low, high), *zip(*curve)))
+    return curve_from_knots([*ends, *(knot for knot in curve if low < knot[0] < high)])

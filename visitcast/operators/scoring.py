@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions import models, sql
-from visitcast.model.members import CLAMPED_MEMBERS, EPSILON, Curve, Member, depth, node_count
+from visitcast.model.members import CLAMPED_MEMBERS, EPSILON, Curve, Member, depth, limit_curve, node_count
 from visitcast.model.release import Release
 from visitcast.operators import vectorized
 from visitcast.operators.encoding import encode
@@ -58,9 +58,10 @@ def raw_scores_by_member(rows: DataFrame, release: Release, *keep: str) -> DataF
 
 def calibrated(raw_score: str, member_name: str, curve: Curve, clamp: bool = True) -> str:
     """SQL for a member's probability, given its non-null raw score. Without ``clamp``, the bare curve."""
-    if clamp and member_name in CLAMPED_MEMBERS:
-        raw_score = models.clamp(raw_score, EPSILON, 1 - EPSILON)
-    return models.interpolate(curve, raw_score) if curve else raw_score
+    limits = (EPSILON, 1 - EPSILON) if clamp and member_name in CLAMPED_MEMBERS else None
+    if curve:
+        return models.interpolate(limit_curve(curve, *limits) if limits else curve, raw_score)
+    return models.clamp(raw_score, *limits) if limits else raw_score
 
 
 def with_calibrated(scores: DataFrame, curves: Mapping[str, Curve], clamp: bool = True) -> DataFrame:

@@ -83,10 +83,10 @@ def _evaluate(rows: DataFrame, inputs: Sequence[str], candidates: Sequence[np.nd
     )
     # Each member's probability of the true label, relative to the blend's.
     ratios = [f"(IF(converted = 1, {name}, 1 - {name}) / likelihood)" for name in inputs]
-    likelihood = models.clamp("IF(converted = 1, blend, 1 - blend)", EPSILON, 1 - EPSILON)
+    limited = models.clamp("blend", EPSILON, 1 - EPSILON)
     sums = (
         rows.selectExpr("*", f"posexplode(array({blends})) AS (candidate, blend)")
-        .selectExpr("*", f"{likelihood} AS likelihood")
+        .selectExpr("*", f"IF(converted = 1, {limited}, 1 - {limited}) AS likelihood")
         .groupBy("candidate")
         .agg(
             *sql.columns(

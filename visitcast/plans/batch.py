@@ -52,8 +52,10 @@ def write_feature_table(sessions: DataFrame, hits: DataFrame, output_path: str)
 
 
 def prepare_features(spark: SparkSession, sessions_path: str, hits_path: str, output_path: str) -> DataFrame:
-    """``write_feature_table`` for two Parquet tables. The sessions need their export order in ``line_no``."""
+    """``write_feature_table`` for two Parquet tables. Sessions without a ``line_no`` count in stored order."""
     sessions, hits = map_concurrently(spark, spark.read.parquet, [sessions_path, hits_path])
+    if "line_no" not in sessions.columns:
+        sessions = sessions.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS line_no")
     return write_feature_table(sessions, hits, output_path)
 
 

@@ -11,7 +11,6 @@ from visitcast.model.release import Release
 from visitcast.operators import activity, features, pooling, scoring
 from visitcast.operators.frames import keep_last, union_all
 from visitcast.operators.joins import join_lookup
-from visitcast.session import concurrently
 from visitcast.sources import predictions, releases
 from visitcast.sources.keyed_table import KeyedTable
 from visitcast.sources.storage import child, list_names, materialize, new_folder, safe_name

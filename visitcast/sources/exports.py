@@ -11,24 +11,18 @@ from visitcast.operators.exports import LANDED, QUARANTINED, parse_lines
 from visitcast.operators.joins import join_lookup
 from visitcast.sources.storage import materialize
 
-# A large file may be delivered in parts, in a folder named file_name=<name>. File paths are URI-encoded,
-# and a folder name is escaped once more.
-_DECODE = "url_decode(replace({}, '+', '%2B'))"
-_FOLDER_NAME = "nullif(regexp_extract(_metadata.file_path, '/file_name=([^/]+)/[^/]+$', 1), '')"
-FILE_NAME = (
-    f"coalesce({_DECODE.format(_DECODE.format(_FOLDER_NAME))}, {_DECODE.format('_metadata.file_name')}) AS file_name"
-)
+_PARTS_FOLDER = "file_name="
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in a file, or in all files under a folder."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(FILE_NAME, "value AS line_text")
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(_file_name(), "value AS line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like ``read_lines``, as a stream that picks up each new file once."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(FILE_NAME, "value AS line_text")
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(_file_name(), "value AS line_text")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     so the lines themselves are never sorted or shuffled.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        FILE_NAME,
+        _file_name(),
         "value AS line_text",
         "struct(_metadata.file_path, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS position",
@@ -101,3 +95,19 @@ class Landing:
     def _read(self, status: str) -> DataFrame:
         columns = {**self.origin, **self.layout, "line_text": "string", "reason": "string", "status": "string"}
         return self.spark.read.schema(schemas.ddl(columns)).parquet(self.folder).where(f"status = '{status}'")
+
+
+def _file_name() -> str:
+    """SQL for the name of a line's file. A large file may come in parts, in a folder ``file_name=<name>``."""
+
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    path, name = "_metadata.file_path", "_metadata.file_name"
+    folder = f"substring_index(substring_index({path}, '/{_PARTS_FOLDER}', -1), '/', 1)"
+    # Paths are URI-encoded, and a folder's name is escaped once more.
+    return f"""IF(
+        contains({path}, '/{_PARTS_FOLDER}'),
+        IF(contains({path}, '%'), {decoded(decoded(folder))}, {folder}),
+        IF(contains({name}, '%'), {decoded(name)}, {name})
+    ) AS file_name"""
