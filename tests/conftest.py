@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import WRITERS
 from tests.support import sql_views
 from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT
 from visitcast.session import build_session
 from visitcast.sources.tables import Tables
 
-# The folders under TEST_DATA_DIR on which whole queries are checked.
+# Whole queries are checked on these: folders under TEST_DATA_DIR, or the "awkward" and "empty" copies.
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01").split(",")
 
 
@@ -17,6 +18,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any dependence on the session's zone.
@@ -33,8 +36,12 @@ def data_root():
 
 
 @pytest.fixture(scope="session", params=DATA_SETS)
-def data_dir(request, data_root):
-    return str(data_root / request.param)
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param not in WRITERS:
+        return str(data_root / request.param)
+    folder = tmp_path_factory.mktemp(request.param)
+    WRITERS[request.param](data_root / "sf0.01", folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import by_key, frame, roc_auc, settings
-from visitcast.operators import evaluation
-from visitcast.operators.cumulative import exact_quantiles
+from visitcast.operators import cumulative, evaluation
 
 SCORES = "segment string, score double, converted int"
 
@@ -77,14 +76,16 @@ def test_headline_metrics_without_rows(spark):
     assert list(metrics.values()) == [0, 0, None, None, None, None]
 
 
-def test_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("fetched", [20_000, 10], ids=["fetched", "ranked on the cluster"])
+def test_quantiles_equal_numpy(spark, monkeypatch, fetched):
+    monkeypatch.setattr(cumulative, "MAX_FETCHED_VALUES", fetched)
     generator = np.random.default_rng(5)
     columns = {"skewed": generator.zipf(1.5, 500).astype(float), "spread": generator.normal(0, 1e6, 500)}
     records = [dict(zip(columns, values)) for values in zip(*columns.values())] + [{"skewed": math.nan, "single": 4.0}]
     rows = frame(spark, "skewed double, spread double, single double, empty double", records)
-    levels = {"lowest": 0.0, "lo": 0.01, "median": 0.5, "hi": 0.99, "highest": 1.0}
-    found = by_key(exact_quantiles(rows, rows.columns, levels), "feature")
-    assert {name: row[1:] for name, row in found.items()} == {
-        name: pytest.approx((len(values), *np.quantile(values, list(levels.values()))), rel=1e-12)
+    levels = [0.0, 0.01, 0.5, 0.99, 1.0]
+    found = cumulative.exact_quantiles(rows, rows.columns, levels)
+    assert {name: (n_values, *values) for name, (n_values, values) in found.items()} == {
+        name: pytest.approx((len(values), *np.quantile(values, levels)), rel=1e-12)
         for name, values in (columns | {"single": [4.0]}).items()
     }

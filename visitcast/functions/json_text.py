@@ -10,7 +10,8 @@ from collections.abc import Iterable
 
 from visitcast.functions import sql
 
-TAG = "_"
+# A space, because one may also follow a closing quote or precede a number without changing its meaning.
+TAG = " "
 
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = (
@@ -24,7 +25,12 @@ def entries(document: str) -> str:
 
     Null unless the text is exactly one strictly valid JSON object.
     """
-    tagged = f"regexp_replace({document}, {sql.string(_STRING_TOKEN)}, {sql.string(chr(34) + TAG + '$1')})"
+    # Without escapes every quote opens or closes a string, and the slower pattern is not needed.
+    tagged = rf"""IF(
+        contains({document}, '\\'),
+        regexp_replace({document}, {sql.string(_STRING_TOKEN)}, '"{TAG}$1'),
+        replace({document}, '"', '"{TAG}')
+    )"""
     wrapped = f"""concat('{{"parts":[', {tagged}, ',{{"end":1}}]}}')"""
     return sql.let(
         "parsed",
@@ -81,10 +87,5 @@ def as_number(value: str) -> str:
 
 
 def as_number_text(value: str) -> str:
-    """Text from which a number may be read: strings without their tag, booleans as 1 and 0."""
-    return f"""CASE
-        WHEN {is_string(value)} THEN substr({value}, 2)
-        WHEN {value} = 'true' THEN '1'
-        WHEN {value} = 'false' THEN '0'
-        ELSE {value}
-    END"""
+    """Text from which a number may be read: numbers and strings as they are, booleans as 1 and 0."""
+    return f"CASE {value} WHEN 'true' THEN '1' WHEN 'false' THEN '0' ELSE {value} END"

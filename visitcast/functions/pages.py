@@ -13,7 +13,7 @@ def page_path(url: str) -> str:
 
 
 def car_slug(path: str) -> str:
-    """ "brand/model" or "brand" for a catalogue page; null or empty for any other page."""
+    """The slug "brand/model" or "brand" of a catalogue page; null or empty for any other page."""
     model_page = f"nullif(regexp_extract({path}, {sql.string(MODEL_PAGE)}, 1), '')"
     brand_page = f"regexp_extract({path}, {sql.string(BRAND_PAGE)}, 1)"
     return f"coalesce({model_page}, {brand_page})"
@@ -29,6 +29,15 @@ def single_hyphens(slug: str) -> str:
     return f"IF(contains({slug}, '--'), regexp_replace({slug}, '-+', '-'), {slug})"
 
 
-def slug_part(slug: str, position: int) -> str:
-    """The brand (1) or model (2) of a slug without outer hyphens; null if nothing is left."""
-    return f"nullif(btrim(split_part({slug}, '/', {position}), '-'), '')"
+def slug_brand(slug: str) -> str:
+    """The slug's brand without outer hyphens; null if nothing is left."""
+    return _name(f"substring_index({slug}, '/', 1)")
+
+
+def slug_model(slug: str) -> str:
+    """The slug's model without outer hyphens; null if it has none."""
+    return _name(f"IF(contains({slug}, '/'), substring_index({slug}, '/', -1), NULL)")
+
+
+def _name(part: str) -> str:
+    return f"nullif(btrim({part}, '-'), '')"

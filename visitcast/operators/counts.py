@@ -13,7 +13,7 @@ COUNT_FEATURES = tuple(name for count in COUNTS for name in (f"log1p_{count}", f
 
 def fit_caps(visits: DataFrame, level: float = 0.99) -> dict[str, float]:
     """The exact quantile of each count that has any value."""
-    return {row.feature: row.cap for row in exact_quantiles(visits, COUNTS, {"cap": level}).collect()}
+    return {count: found.values[0] for count, found in exact_quantiles(visits, COUNTS, [level]).items()}
 
 
 def with_count_features(visits: DataFrame, caps: Mapping[str, float]) -> DataFrame:

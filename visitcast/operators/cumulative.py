@@ -1,13 +1,27 @@
 """Running totals and exact quantiles over groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions import sql
 from visitcast.sources.storage import materialize
 
+# Counts have few distinct values. A histogram up to this size is simply fetched; a longer one is ranked
+# on the cluster.
+MAX_FETCHED_VALUES = 20_000
+
+
+class Quantiles(NamedTuple):
+    """How many values a feature has, and their quantiles at the levels asked for."""
+
+    n_values: int
+    values: tuple[float, ...]
+
 
 def running_totals(
     counts: DataFrame, keys: Sequence[str], order: str, measures: Sequence[str], descending: bool = False
@@ -44,8 +58,8 @@ def running_totals(
     )
 
 
-def exact_quantiles(rows: DataFrame, features: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Per feature that has values: ``n_values`` and one column per named quantile level.
+def exact_quantiles(rows: DataFrame, features: Sequence[str], levels: Sequence[float]) -> dict[str, Quantiles]:
+    """The quantiles of each feature that has any value.
 
     Level q lies at position q * (n - 1) among the sorted non-null values, interpolated linearly. Only
     the counts of distinct values are shuffled.
@@ -56,13 +70,27 @@ def exact_quantiles(rows: DataFrame, features: Sequence[str], levels: Mapping[st
         .groupBy("feature", "value")
         .agg(*sql.columns("count(*) AS n"))
     )
+    bars = histogram.limit(MAX_FETCHED_VALUES + 1).collect()
+    is_whole = len(bars) <= MAX_FETCHED_VALUES
+    if not is_whole:
+        bars = _bars_around(histogram, levels).collect()
+    quantiles = {}
+    for feature, own_bars in groupby(sorted(bars), key=lambda bar: bar.feature):
+        _, values, counts = zip(*own_bars)
+        quantiles[feature] = _interpolate(np.array(values), np.cumsum(counts) if is_whole else counts, levels)
+    return quantiles
+
+
+def _bars_around(histogram: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """The values on either side of each level, and the largest, each with its running count."""
+    near = " OR ".join(
+        f"{sql.double(level)} * (n_total - 1) BETWEEN n_running - n - 1 AND n_running" for level in (*levels, 1)
+    )
+    return running_totals(histogram, ["feature"], "value", ["n"]).where(near).select("feature", "value", "n_running")
 
-    def quantile(level: float) -> str:
-        position = f"{sql.double(level)} * (n_total - 1)"
-        below = f"min(IF(n_running > floor({position}), value, NULL))"
-        above = f"min(IF(n_running > ceil({position}), value, NULL))"
-        return f"{below} + max({position} - floor({position})) * ({above} - {below})"
 
-    quantiles = (f"{quantile(level)} AS {name}" for name, level in levels.items())
-    ranked = running_totals(histogram, ["feature"], "value", ["n"])
-    return ranked.groupBy("feature").agg(*sql.columns("sum(n) AS n_values", *quantiles))
+def _interpolate(values: np.ndarray, running_counts: Sequence[int], levels: Sequence[float]) -> Quantiles:
+    n_values = int(running_counts[-1])
+    positions = np.array(levels) * (n_values - 1)
+    below, above = (values[np.searchsorted(running_counts, side(positions), "right")] for side in (np.floor, np.ceil))
+    return Quantiles(n_values, tuple((below + positions % 1 * (above - below)).tolist()))

@@ -45,7 +45,7 @@ def with_car(rows: DataFrame) -> DataFrame:
         rows.withColumns(sql.named({"_car": pages.catalogue_path("page_path")}))
         .withColumns(sql.named({"_car": pages.car_slug("_car")}))
         .withColumns(sql.named({"_car": pages.single_hyphens("_car")}))
-        .withColumns(sql.named({"car_brand": pages.slug_part("_car", 1), "car_model": pages.slug_part("_car", 2)}))
+        .withColumns(sql.named({"car_brand": pages.slug_brand("_car"), "car_model": pages.slug_model("_car")}))
         .drop("_car")
     )
 

@@ -17,18 +17,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed: bool = True) -> DataFrame:
     """Join ``rows`` with a table that has one row per ``key``; ``how`` is inner, left or left_semi.
 
     A lookup that is measured to be small is broadcast, and ``rows`` are not shuffled. Otherwise the
-    heaviest keys are spread over many tasks, and only their lookup rows are copied. Null matches null.
+    heaviest keys are spread over many tasks, and only their lookup rows are copied; pass ``skewed=False``
+    to skip the search for them where keys are even by construction. Null matches null.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     same_key = F.col(key).eqNullSafe(F.col("_lookup_key"))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), same_key, how).drop("_lookup_key")
-    if rows.isStreaming:
-        # A stream's keys are not known in advance; the size of a micro-batch bounds its groups instead.
+    # A stream's keys are not known in advance; the size of a micro-batch bounds its groups instead.
+    if rows.isStreaming or not skewed:
         return rows.join(lookup, same_key, how).drop("_lookup_key")
 
     heaviest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()

@@ -13,13 +13,13 @@ from visitcast.operators.frames import keep_last, union_all
 from visitcast.operators.joins import join_lookup
 from visitcast.sources import predictions, releases
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import child, list_names, materialize, new_folder, safe_name
+from visitcast.sources.storage import child, list_names, materialize, safe_name, scratch_folder
 
 
 def monthly_loads(rows: DataFrame) -> dict[str, DataFrame]:
     """Landed rows as one load per month of ``loaded_at``, oldest first. The input is scanned once."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "loads")
+    folder = scratch_folder(spark, "loads")
     rows.selectExpr("*", f"{calendar.month_name('loaded_at')} AS load").write.partitionBy("load").parquet(folder)
     return {
         name.removeprefix("load="): spark.read.schema(rows.schema).parquet(child(folder, name))

@@ -40,9 +40,9 @@ def fit_release(
     encoder, cut = concurrently(
         spark,
         lambda: fitting.fit_encoder(rows),
-        lambda: exact_quantiles(rows, ["day_number"], {"day": 1 - withheld_share}).first(),
+        lambda: exact_quantiles(rows, ["day_number"], [1 - withheld_share]).get("day_number"),
     )
-    withheld = f"day_number > {sql.double(cut.day)}" if cut else "false"
+    withheld = f"day_number > {sql.double(cut.values[0])}" if cut else "false"
     release = Release(version, encoder, training.train_members(rows.where(f"NOT {withheld}"), encoder, settings))
 
     raw_columns = {name: scoring.raw_column(name) for name in release.member_names}

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # HotSpot does not compile longer methods, and projections of 28 features easily exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lines and bodies compress to a few bytes each but are costly to parse, so small tasks still pay.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets a task write landed and quarantined rows without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Keeps one sketch per day or feature in a hash table instead of sorting the input.

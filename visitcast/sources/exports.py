@@ -44,11 +44,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(*sql.columns("count(*) AS n", "max(position) AS last_position"))
         .selectExpr(
             "split",
-            "sum(n) OVER (PARTITION BY n > 0 ORDER BY split) - last_position AS line_offset",
+            "sum(n) OVER (ORDER BY split) - last_position AS line_offset",
             "sum(n) OVER (PARTITION BY split.file_path ORDER BY split) - last_position AS row_offset",
         )
     )
-    return join_lookup(lines, materialize(splits, "export-splits"), "split").selectExpr(
+    return join_lookup(lines, materialize(splits, "export-splits"), "split", skewed=False).selectExpr(
         "position + line_offset AS line_no", "position + row_offset AS row_no", "file_name", "line_text"
     )
 

@@ -53,7 +53,7 @@ class KeyedTable:
         live = _live(self._commits())
         versions = self._versions(live)
         if live and keys is not None:
-            versions = join_lookup(versions, keys.select(self.key), self.key, "left_semi")
+            versions = join_lookup(versions, keys.select(self.key), self.key, "left_semi", skewed=False)
         return (self._newest(versions) if len(live) > 1 else versions).drop("_commit")
 
     def upsert(self, changes: DataFrame, label: str) -> None:

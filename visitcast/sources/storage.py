@@ -3,6 +3,7 @@
 import json
 import re
 import tempfile
+import threading
 import uuid
 from contextlib import closing
 from typing import Any
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The characters that Spark escapes in the names of partition folders.
 _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+# The one folder per application that this module makes for itself and later removes.
+_scratch_roots: dict[str, str] = {}
+_scratch_lock = threading.Lock()
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -90,18 +95,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "visitcast", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, for data that is removed when the application ends."""
+    application = spark.sparkContext.applicationId
+    with _scratch_lock:
+        if application not in _scratch_roots:
+            root = new_folder(spark, "scratch")
+            system, location = _locate(spark, root)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            _scratch_roots[application] = root
+    return child(_scratch_roots[application], f"{purpose}-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into a Parquet table in the shared folder, and read them from there.
+    """Compute rows once, into a Parquet table in a ``scratch_folder``, and read them from there.
 
     Unlike a cache, the table outlives lost executors, lets each reader prune columns, and tells the
-    optimiser its true size. The new folder is removed when the application ends.
+    optimiser its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
