@@ -115,7 +115,7 @@ def test_exported_trees_give_the_probabilities_of_the_spark_ml_model(spark):
     ]
     data = training.training_set(frame(spark, "visit_number int, visit_hour int, target int", records), TOY_ENCODER)
     assert (data.n_sessions, data.n_converted) == (400, sum(record["target"] for record in records))
-    trees = training.train_trees(data, training.MemberSettings(trees=3, depth=2, step=0.5, min_leaf_share=0.0))
+    trees = training.train_trees(data, training.MemberSettings(trees=3, depth=2, step=0.5, min_leaf_conversions=0))
     model = GBTClassifier(maxIter=3, maxDepth=2, stepSize=0.5, weightCol="weight", seed=1).fit(data.rows)
     for row in model.transform(data.rows).collect():
         log_odds = sum(walk(tree, row.features) for tree in trees)

@@ -161,6 +161,6 @@ def tune(
     return small_frame(
         spark,
         ((name, *astuple(settings), *rating[label], label in best) for label, (name, settings) in candidates.items()),
-        "member_name string, trees int, depth int, step double, feature_share double, min_leaf_share double, "
+        "member_name string, trees int, depth int, step double, feature_share double, min_leaf_conversions int, "
         "seed int, n_folds int, mean_average_precision double, is_best boolean",
     )
