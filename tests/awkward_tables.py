@@ -17,7 +17,8 @@ IDS = [*TEXTS, *["hot"] * 40]
 DATES = [None, "0001-01-01", "0999-05-05", "1582-10-10", "2021-03-14", "2022-01-01", "2021-6-01", "2021-06-01 "]
 NUMBERS = [None, "-0", "2.5", "-2.5", "1e9", "1e10", "1e-400", "+.5", "inf", "0x10", "\t1"]
 PATHS = [None, "", "/cars/", "/cars/-/-", "/CARS/all/", "/cars/a--b/c-?/cars/x/y", "/cars/a/cars/b", "/cars/x5/q7"]
-LINES = ["", " ", ",", '"', '""', BYTE_ORDER_MARK, BYTE_ORDER_MARK + '"hot",1', '"a""",\\",x', " hot ", "#x", *["hot"] * 9]
+LINES = ["", " ", ",", '"', '""', BYTE_ORDER_MARK, BYTE_ORDER_MARK + '"hot",1', '"a""",\\",x', " hot ", "#x"]
+LINES += ["hot"] * 9
 BODIES = [
     None,
     "null",

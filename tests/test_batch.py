@@ -104,3 +104,10 @@ def test_a_run_never_archives_another_runs_predictions(spark, tmp_path):
     assert predictions.read_archive(spark, archive).count() == 0
     assert batch.archive(spark, latest, archive, "001")
     assert predictions.read_archive(spark, archive).collect() == [("001", "a", None, None)]
+
+
+def test_a_folder_that_is_no_table_is_never_replaced(spark, raw_exports):
+    before = file_versions(raw_exports)
+    with pytest.raises(FileExistsError, match="hits.csv"):
+        batch.ingest_hits(spark, str(raw_exports / batch.HITS_EXPORT), str(raw_exports))
+    assert file_versions(raw_exports) == before

@@ -44,7 +44,8 @@ def test_ranking_metrics_equal_their_definitions(groups, swept):
     for name in ("tied", None):
         scores, labels = groups[name]
         precisions = [labels[scores >= score].mean() for score in scores[labels == 1]]
-        assert found[name][1:] == pytest.approx((len(scores), labels.sum(), roc_auc(labels, scores), np.mean(precisions)))
+        expected = (len(scores), labels.sum(), roc_auc(labels, scores), np.mean(precisions))
+        assert found[name][1:] == pytest.approx(expected)
     assert found["no conversions"][1:] == (2, 0, None, None)
     assert found["only conversions"][1:] == (2, 2, None, 1.0)
 

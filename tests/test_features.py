@@ -115,8 +115,7 @@ def test_group_and_normalised_medium_differ_on_purpose(spark):
         None: ("other", "other", 1),
     }
     rows = sessions.with_traffic_features(sessions_frame(spark, ({"utm_medium": medium} for medium in cases)))
-    found = {key: (row.traffic_group, row.utm_medium_norm, row.is_paid) for key, row in by_key(rows, "utm_medium").items()}
-    assert found == cases
+    assert {row.utm_medium: (row.traffic_group, row.utm_medium_norm, row.is_paid) for row in rows.collect()} == cases
 
 
 @pytest.mark.parametrize("inline_limit", [2000, 1], ids=["inline", "table"])
@@ -125,7 +124,8 @@ def test_pooling_rules(spark, monkeypatch, inline_limit):
     cities = [None] * 3 + ["(not set)"] * 2 + ["Kazan", "Moscow"]
     cars = [("x5", "rio")] * 3 + [("kia", "rav4")] * 3 + [(None, "rare")]
     visits = visits_frame(
-        spark, ({"geo_city": city, "car_brand": brand, "car_model": model} for city, (brand, model) in zip(cities, cars))
+        spark,
+        ({"geo_city": city, "car_brand": brand, "car_model": model} for city, (brand, model) in zip(cities, cars)),
     )
     pooled = pooling.apply_pools(visits, pooling.fit_pools(visits, top=2, min_model_sessions=3))
     assert set(pooled.columns) == {"id", "month", *pooling.PLACE_FEATURES, *pooling.CAR_FEATURES}
@@ -165,7 +165,8 @@ def test_stored_statistics_are_read_back_unchanged(spark, tmp_path):
 
 
 def test_split_boundaries_are_inclusive(spark):
-    days = {"2021-10-31": "train", "2021-11-01": "holdout", "2021-12-31": "holdout", "2022-01-01": "unused", "": "unused"}
+    days = {"2021-10-31": "train", "2021-11-01": "holdout", "2021-12-31": "holdout"}
+    days |= {"2022-01-01": "unused", "": "unused"}
     rows = sessions_frame(spark, ({"session_id": day, "visit_date": day, "visit_time": "23:59:59"} for day in days))
     labelled = by_key(features.Holdout().label(features.kept_sessions(rows)), "session_id")
     assert {day: row.split_name for day, row in labelled.items()} == days
@@ -176,9 +177,11 @@ def test_empty_input_gives_an_empty_feature_table(spark, tmp_path):
     assert (tuple(table.columns), table.count()) == (features.FEATURE_TABLE_COLUMNS, 0)
 
 
-def test_parquet_sessions_without_line_numbers_count_in_stored_order(spark, tmp_path):
+def test_parquet_sessions_without_line_numbers_count_in_stored_order_and_keep_extra_columns(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("sessions", "hits", "features")]
     rows = sessions_frame(spark, ({"session_id": "a", "visit_number": number} for number in (5, 9, 2)))
-    rows.coalesce(1).sortWithinPartitions("line_no").drop("line_no").write.parquet(paths[0])
+    ordered = rows.coalesce(1).sortWithinPartitions("line_no")
+    ordered.selectExpr("* EXCEPT (line_no)", "'b' AS `test.arm`").write.parquet(paths[0])
     hits_frame(spark, [{"session_id": "a"}]).write.parquet(paths[1])
-    assert batch.prepare_features(spark, *paths).first().visit_number == 2
+    (row,) = batch.prepare_features(spark, *paths).collect()
+    assert (row.visit_number, row["test.arm"]) == (2, "b")

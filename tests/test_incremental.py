@@ -55,7 +55,8 @@ def test_late_rows_lose_and_a_repeated_load_changes_nothing(spark, tmp_path):
 
 def test_only_touched_sessions_are_rescored(spark, tmp_path):
     def visits(**line_numbers):
-        return sessions_frame(spark, ({"session_id": k, "line_no": n, "visit_number": n} for k, n in line_numbers.items()))
+        rows = ({"session_id": key, "line_no": n, "visit_number": n} for key, n in line_numbers.items())
+        return sessions_frame(spark, rows)
 
     def events(*keys):
         return hits_frame(spark, ({"session_id": key, "event_action": "view"} for key in keys))

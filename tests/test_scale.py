@@ -24,7 +24,9 @@ def shuffles(plan):
 
 def test_the_hit_log_is_read_once_narrowly_and_combined_before_each_shuffle(tables):
     plan = physical_plan(activity.summarise(activity.tally(tables["web_hits"])))
-    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<session_id:string,hit_page_path:string,event_action:string>"]
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<session_id:string,hit_page_path:string,event_action:string>"
+    ]
     assert shuffles(plan) == len(re.findall(r"Exchange .*\n.*functions=\[partial_", plan)) == 2
     assert "ObjectHashAggregate" not in plan
 

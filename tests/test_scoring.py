@@ -13,6 +13,7 @@ from visitcast.model.members import Leaf, Member, Split
 from visitcast.model.release import Release, ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights, share_out
 from visitcast.operators import encoding, monitoring, scoring
+from visitcast.operators.frames import small_frame
 from visitcast.schemas import FEATURES, MEMBERS
 from visitcast.sources import releases
 from visitcast.sources.tables import Tables
@@ -68,7 +69,7 @@ def test_small_and_large_ensembles_agree_with_a_plain_walk(spark, trees, depth,
     # Whole numbers land exactly on the thresholds.
     vectors = generator.integers(0, 4, (300, 28)).astype(float).tolist()
     schema = ", ".join(["id int", *(f"{name} double" for name in TOY_ENCODER.outputs)])
-    rows = frame(spark, schema, ({"id": n, **dict(zip(TOY_ENCODER.outputs, vector))} for n, vector in enumerate(vectors)))
+    rows = small_frame(spark, ((number, *vector) for number, vector in enumerate(vectors)), schema)
     scored = scoring.score_encoded(rows, release).select("id", "proba")
     assert [proba for _, proba in sorted(scored.collect())] == pytest.approx(
         [blended_probability(release, vector) for vector in vectors], abs=1e-12
@@ -78,7 +79,7 @@ def test_small_and_large_ensembles_agree_with_a_plain_walk(spark, trees, depth,
 
 def test_only_two_members_are_kept_away_from_zero_and_one(spark):
     records = [("cat", 0.0), ("xgb", 0.0), ("lgb", 1.0), ("forest", 1.0)]
-    rows = frame(spark, "member_name string, raw_score double", ({"member_name": m, "raw_score": s} for m, s in records))
+    rows = small_frame(spark, records, "member_name string, raw_score double")
     result = scoring.with_calibrated(rows, {"xgb": ((0.0, 0.0), (1e-8, 1.0))}).select("member_name", "calibrated")
     assert_same_rows(result.collect(), [("cat", 0.0), ("xgb", 0.1), ("lgb", 1 - 1e-9), ("forest", 1.0)])
 

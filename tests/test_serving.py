@@ -25,7 +25,7 @@ def json_lines(folder):
 @pytest.fixture
 def uploaded(spark):
     headers = {1: f'{BYTE_ORDER_MARK}"a, b",visit_number,Utm_Medium,visit_number', 2: 'x"', 3: None, 4: "note"}
-    files = ({"upload_id": key, "header_line": header, "threshold_mode": "hi-recall"} for key, header in headers.items())
+    files = ({"upload_id": key, "header_line": text, "threshold_mode": "hi-recall"} for key, text in headers.items())
     texts = [(1, '"x, ""y""",5,cpc,1'), (1, ""), (1, "only"), (1, "1,2,3,4,5"), (1, '"open'), (2, "1"), (9, "1")]
     lines = ({"upload_id": key, "row_no": 10 * n, "line_text": text} for n, (key, text) in enumerate(texts))
     return frame(spark, schemas.UPLOADS, files), frame(spark, schemas.UPLOAD_LINES, lines)
@@ -61,7 +61,8 @@ def test_a_long_upload_is_written_in_parts_with_a_header_each(uploaded, tmp_path
 
 
 def test_rejected_and_empty_lines_take_no_place_in_the_preview(uploaded):
-    assert sorted(row[:3] for row in uploads.preview(*uploaded, TOY_RELEASE, size=2).collect()) == [(1, 0, 1), (1, 20, 2)]
+    preview = uploads.preview(*uploaded, TOY_RELEASE, size=2)
+    assert sorted(row[:3] for row in preview.collect()) == [(1, 0, 1), (1, 20, 2)]
 
 
 def request_frame(spark, bodies, url_mode=None):

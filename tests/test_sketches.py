@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.support import by_key, frame, hits_frame, roc_auc
+from tests.support import by_key, hits_frame, roc_auc
 from visitcast.operators import sketches
+from visitcast.operators.frames import small_frame
 from visitcast.queries import evaluation, quality
 from visitcast.queries.definitions import definition
 
@@ -47,7 +48,8 @@ def test_empty_strings_are_distinct_values_and_nulls_are_not(spark):
 
 def test_all_frequent_values_and_no_rare_ones_are_reported(spark, data_dir, database):
     rows = quality.approx_frequent_values(spark, data_dir).collect()
-    columns = {"geo_country": "web_sessions", "geo_city": "web_sessions", "session_id": "web_hits", "hit_page_path": "web_hits"}
+    columns = dict.fromkeys(["geo_country", "geo_city"], "web_sessions")
+    columns |= dict.fromkeys(["session_id", "hit_page_path"], "web_hits")
     for column, table in columns.items():
         counts = dict(database.sql(f"SELECT {column}, count({column}) FROM {table} GROUP BY 1").fetchall())
         total, reported = sum(counts.values()), {row.frequent_value: row for row in rows if row.column_name == column}
@@ -81,7 +83,8 @@ def test_ranking_estimates_with_crowded_and_tied_scores(spark):
     generator = np.random.default_rng(4)
     chance = np.where(generator.random(20_000) < 0.33, 0.5, generator.random(20_000))
     scores, labels = 0.5 + chance * 1e-7, (generator.random(20_000) < chance**2).astype(int)
-    records = [{"name": "both", "score": score, "converted": label} for score, label in zip(scores.tolist(), labels.tolist())]
-    records += [{"name": "one label", "score": 0.1, "converted": 1}, {"name": "other label", "score": 0.1, "converted": 0}]
-    (row,) = sketches.ranking_metrics(frame(spark, "name string, score double, converted int", records), "name", "score").collect()
+    records = [("both", score, label) for score, label in zip(scores.tolist(), labels.tolist())]
+    records += [("one label", 0.1, 1), ("other label", 0.1, 0)]
+    rows = small_frame(spark, records, "name string, score double, converted int")
+    (row,) = sketches.ranking_metrics(rows, "name", "score").collect()
     assert_close_to_exact(row, scores, labels)

@@ -25,11 +25,12 @@ def few_state_stores(spark):
 
 def random_hits(spark, seed):
     generator = random.Random(seed)
+    paths = [None, "/", "/cars/kia", "/cars/kia/rio", "/cars/vw/polo", "/cars/vw/t5"]
     records = (
         {
             "session_id": generator.choice(["crawler"] * 8 + [None, *"abcdefghijklmno"]),
             "event_action": generator.choice([None, "", "view", "scroll", "sub_submit_success"]),
-            "hit_page_path": generator.choice([None, "/", "/cars/kia", "/cars/kia/rio", "/cars/vw/polo", "/cars/vw/t5"]),
+            "hit_page_path": generator.choice(paths),
             "loaded_at": datetime(2021, 6, 1) + timedelta(days=generator.randrange(300)),
         }
         for _ in range(50)
@@ -51,7 +52,8 @@ def test_each_hit_file_is_landed_once(spark, tmp_path):
     os.utime(parts / "part-0", (1e9, 1e9))
     for _ in range(2):
         job.start(str(inbox)).awaitTermination()
-    assert sorted(row[:2] for row in job.landing.rows().collect()) == [("a.csv", "x"), ("a.csv", "x"), ("b: 1.csv", "x")]
+    landed = job.landing.rows().select("file_name", "session_id")
+    assert sorted(landed.collect()) == [("a.csv", "x"), ("a.csv", "x"), ("b: 1.csv", "x")]
     assert job.landing.quarantined().collect() == [("a.csv", 'y,"cut', "bad_quoting")]
 
 
@@ -75,7 +77,8 @@ def test_activity_is_exact_even_if_a_batch_is_repeated_after_a_crash(spark, tmp_
 
     hits = spark.read.parquet(str(inbox))
     latest = hits.groupBy("session_id").agg({"loaded_at": "max"})
-    assert_same_rows(job.read().collect(), activity.summarise(activity.tally(hits)).join(latest, "session_id").collect())
+    expected = activity.summarise(activity.tally(hits)).join(latest, "session_id")
+    assert_same_rows(job.read().collect(), expected.collect())
     assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
@@ -87,8 +90,8 @@ def test_scores_follow_late_hits_and_corrections(spark, tmp_path):
         rows = ({"session_id": key, "line_no": n, "visit_number": n} for key, n in line_numbers.items())
         deliver(sessions_frame(spark, rows), session_inbox)
         deliver(random_hits(spark, seed), hit_inbox)
-        streams = read_stream(spark, str(session_inbox), schemas.SESSIONS), read_stream(spark, str(hit_inbox), schemas.HITS)
-        job.start(*streams, TOY_RELEASE).awaitTermination()
+        sessions = read_stream(spark, str(session_inbox), schemas.SESSIONS)
+        job.start(sessions, read_stream(spark, str(hit_inbox), schemas.HITS), TOY_RELEASE).awaitTermination()
 
     kept = features.kept_sessions(spark.read.parquet(str(session_inbox)))
     visits = activity.with_activity(kept, activity.summarise(activity.tally(spark.read.parquet(str(hit_inbox)))))

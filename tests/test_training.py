@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, roc_auc, settings, walk
 from visitcast.model.settings import Thresholds, parse_weights
-from visitcast.operators import fitting, scoring, training, weights
+from visitcast.operators import scoring, training, weights
 from visitcast.plans.training import tune
 from visitcast.queries import evaluation
 from visitcast.queries import training as queries
@@ -150,7 +150,8 @@ def test_a_trained_release_is_complete_calibrated_and_ranks_well(spark, data_dir
     assert release.member_names == list(MEMBERS) and all(member.curve for member in release.members)
     for row in rows:
         assert Thresholds(row.thr_best_f1, row.thr_hi_recall) == release.thresholds
-        assert (row.y_hat_best_f1, row.y_hat_hi_recall) == (row.proba >= row.thr_best_f1, row.proba >= row.thr_hi_recall)
+        assert row.y_hat_best_f1 == (row.proba >= row.thr_best_f1)
+        assert row.y_hat_hi_recall == (row.proba >= row.thr_hi_recall)
     card = json.loads((tmp_path / releases.MODEL_CARD_FILE).read_text())
     assert card["holdout_period"] == {"first_day": "2021-11-01", "last_day": "2021-12-31"}
     expected = roc_auc([row.target for row in rows], [round(row.proba, 9) for row in rows])

@@ -19,7 +19,7 @@ from visitcast.session import build_session
 from visitcast.sources import releases
 from visitcast.sources.boosters import read_native_release
 from visitcast.sources.requests import read_request_bodies, read_request_log
-from visitcast.sources.storage import child, exists
+from visitcast.sources.storage import child, exists, write_table
 from visitcast.sources.tables import Tables
 from visitcast.sources.uploads import read_upload_files
 from visitcast.streaming.ingest import HitIngest
@@ -61,17 +61,20 @@ def score_files(spark: SparkSession, options: Namespace) -> None:
     """Add proba and y_hat to CSV files that have any of the features, in any order."""
     uploads, lines = read_upload_files(spark, options.input, options.mode)
     serving.serve_uploads(uploads, lines, _release(spark, options), options.output, child(options.output, "logs"))
-    uploads.select("upload_id", "file_name").write.mode("overwrite").json(child(options.output, "files"))
+    write_table(uploads.select("upload_id", "file_name"), child(options.output, "files"), "json")
 
 
 def score_requests(spark: SparkSession, options: Namespace) -> None:
     """Answer JSON requests, given as one body per file or, with --log, as JSON lines."""
     release = _release(spark, options)
-    sent = read_request_log(spark, options.input) if options.log else read_request_bodies(spark, options.input, options.mode)
+    if options.log:
+        sent = read_request_log(spark, options.input)
+    else:
+        sent = read_request_bodies(spark, options.input, options.mode)
     answers = serving.serve_requests(sent, release, child(options.output, "logs"))
-    answers.write.mode("overwrite").json(child(options.output, "answers"))
+    write_table(answers, child(options.output, "answers"), "json")
     if options.explain:
-        requests.explain(sent, release).write.mode("overwrite").json(child(options.output, "explanations"))
+        write_table(requests.explain(sent, release), child(options.output, "explanations"), "json")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +123,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
     writes_files = options.output and "output_dir" in inspect.signature(function).parameters
     result = function(spark, options.input, *([child(options.output, "files")] if writes_files else []))
     if options.output:
-        result.write.mode("overwrite").parquet(child(options.output, "result"))
+        write_table(result, child(options.output, "result"))
     else:
         _show(result)
 

@@ -37,7 +37,8 @@ def observations(hits: DataFrame, tallied: tuple[str, ...] = TALLIED) -> DataFra
 
     The first kind is kept even where it is null, so that every session with a hit appears.
     """
-    described = with_car(with_page_path(hits.where("session_id IS NOT NULL")))
+    identified = hits.where("session_id IS NOT NULL").withColumns(sql.named({"session_id": "string(session_id)"}))
+    described = with_car(with_page_path(identified))
     values = f"posexplode(array({', '.join(tallied)})) AS (kind, value)"
     return described.selectExpr("*", values).where("kind = 0 OR value IS NOT NULL")
 

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from visitcast.functions import sql
 from visitcast.model.categories import CategoryMap
 from visitcast.operators import activity, counts, pooling, sessions
+from visitcast.schemas import SESSION_EXPORT
 from visitcast.session import concurrently
 from visitcast.sources.storage import materialize
 
@@ -15,6 +17,9 @@ from visitcast.sources.storage import materialize
 SESSION_ATTRIBUTES = ("visit_number", "utm_medium", "device_category", "geo_country", "geo_city")
 SESSION_ORDER = ("line_no", "visit_date", "visit_time")
 
+# What landing adds to the exported columns.
+BOOKKEEPING = ("line_no", "loaded_at", "file_name", "line_text", "reason", "status")
+
 FEATURE_TABLE_COLUMNS = (
     "session_id",
     *SESSION_ATTRIBUTES,
@@ -83,15 +88,22 @@ class Holdout:
         return f"NOT {self._before} AND date(visit_datetime) <= DATE '{self.last_day}'"
 
 
+def extra_columns(session_rows: DataFrame) -> tuple[str, ...]:
+    """The columns that a team has added to its sessions. They pass into the feature table unchanged."""
+    known = {*SESSION_EXPORT, *BOOKKEEPING, *FEATURE_TABLE_COLUMNS}
+    return tuple(column for column in session_rows.columns if column not in known)
+
+
 def kept_sessions(session_rows: DataFrame, attributes: tuple[str, ...] = SESSION_ATTRIBUTES) -> DataFrame:
     """Each session's last row with its ``visit_datetime``, narrowed before it is shuffled."""
-    narrow = session_rows.selectExpr("string(session_id) AS session_id", *SESSION_ORDER, *attributes)
+    narrow = session_rows.selectExpr("string(session_id) AS session_id", *SESSION_ORDER, *map(sql.column, attributes))
     return sessions.with_visit_datetime(sessions.deduplicate(narrow))
 
 
-def stored_visits(session_rows: DataFrame, hits: DataFrame) -> DataFrame:
+def stored_visits(session_rows: DataFrame, hits: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
     """One narrow row per session with its activity, stored so that the hit log is read only once."""
-    visits = activity.with_activity(kept_sessions(session_rows), activity.summarise(activity.tally(hits)))
+    kept = kept_sessions(session_rows, SESSION_ATTRIBUTES + extras)
+    visits = activity.with_activity(kept, activity.summarise(activity.tally(hits)))
     return materialize(visits.drop(*SESSION_ORDER), "visits")
 
 
@@ -114,7 +126,7 @@ def model_features(session_rows: DataFrame, hits: DataFrame) -> DataFrame:
     return with_model_features(visits, pooling.fit_pools(visits))
 
 
-def feature_table(visits: DataFrame, statistics: BatchStatistics) -> DataFrame:
+def feature_table(visits: DataFrame, statistics: BatchStatistics, extras: tuple[str, ...] = ()) -> DataFrame:
     """The full feature table of ``stored_visits`` under statistics from this batch or an earlier one."""
     features = counts.with_count_features(with_model_features(visits, statistics.kept), statistics.caps)
-    return features.selectExpr(*FEATURE_TABLE_COLUMNS)
+    return features.selectExpr(*FEATURE_TABLE_COLUMNS, *map(sql.column, extras))

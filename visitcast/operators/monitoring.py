@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from visitcast.functions import calendar, sql
 from visitcast.model.release import Encoder, Release
 from visitcast.operators import encoding, scoring
+from visitcast.operators.features import Holdout
 from visitcast.operators.frames import first_per_group
 from visitcast.schemas import CATEGORICAL_FEATURES
+from visitcast.sources.storage import materialize
 
 SEGMENT_DIMENSIONS = (*CATEGORICAL_FEATURES, "utm_medium_norm", "visit_hour", "visit_dow")
 
+# Edges between score bands. Most visits score low, so the bands are narrow there.
+SCORE_BANDS = (0.005, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32)
+
 _VISIT_MONTH = f"{calendar.month_name('visit_datetime')} AS visit_month"
 
 
@@ -122,6 +127,34 @@ def numeric_drift(features: DataFrame, encoder: Encoder) -> DataFrame:
     )
 
 
+def score_drift(features: DataFrame, release: Release, holdout: Holdout = Holdout()) -> DataFrame:
+    """Per month, how far the spread of scores has moved from that of the training period.
+
+    ``stability_index`` is the population stability index over ``SCORE_BANDS``; above about 0.25, thresholds
+    chosen on the training period no longer flag the share of visits that they were chosen for.
+    """
+    band = " + ".join(f"int(proba >= {sql.double(edge)})" for edge in SCORE_BANDS)
+    counts = ", ".join(f"count_if(band = {number})" for number in range(len(SCORE_BANDS) + 1))
+    scored = holdout.label(scoring.score(features.where("visit_datetime IS NOT NULL"), release))
+    months = materialize(
+        scored.selectExpr(_VISIT_MONTH, "split_name", "proba", f"{band} AS band")
+        .selectExpr("*", "explode(array(visit_month, split_name)) AS period")
+        .groupBy("period")
+        .agg(*sql.columns("count(*) AS n_sessions", "avg(proba) AS mean_proba", f"array({counts}) AS counts")),
+        "score-bands",
+    )
+    # Half a session is added to every band, so that an empty one has a logarithm.
+    shares = "transform(counts, n -> (n + 0.5D) / (n_sessions + size(counts) / 2))"
+    baseline = months.where("period = 'train'").selectExpr(shares).first()
+    index = "double(NULL)"
+    if baseline:
+        terms = f"zip_with({shares}, {sql.doubles(baseline[0])}, (p, q) -> (p - q) * ln(p / q))"
+        index = f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+    return months.where("period NOT IN ('train', 'holdout', 'unused')").selectExpr(
+        "period AS visit_month", "n_sessions", "mean_proba", f"{index} AS stability_index"
+    )
+
+
 def compare_releases(features: DataFrame, releases: Sequence[Release], live_version: str) -> DataFrame:
     """Per release and traffic group: its scores, and where it disagrees with the live release.
 

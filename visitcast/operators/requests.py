@@ -7,6 +7,7 @@ from visitcast.model.release import Encoder, Release
 from visitcast.model.settings import BEST_F1
 from visitcast.operators import encoding, scoring
 from visitcast.operators.frames import keep_parsed, labels, union_all
+from visitcast.operators.monitoring import top_categories
 from visitcast.sources.storage import materialize
 
 ANSWER = ("proba", "y_hat", "threshold_used", "threshold_mode")
@@ -102,6 +103,26 @@ def unseen_categories(requests: DataFrame, encoder: Encoder) -> DataFrame:
     )
 
 
+def top_category_usage(requests: DataFrame, encoder: Encoder, size: int = 10) -> DataFrame:
+    """Each feature's most frequent categories in training, beside their share of what callers send."""
+    keys = {name: sql.column(name) for name in encoder.categorical}
+    top = top_categories(encoder.shares.frame(requests.sparkSession), size)
+    sent = (
+        accepted(requests, encoder)
+        .selectExpr(sql.unpivot(keys, "feature", "category"))
+        .where("category IS NOT NULL")
+        .groupBy("feature", "category")
+        .agg(*sql.columns("count(*) AS n"))
+    )
+    sent = materialize(sent, "sent-categories")
+    totals = sent.groupBy("feature").agg(*sql.columns("sum(n) AS n_values"))
+    return (
+        top.join(sent, ["feature", "category"], "left")
+        .join(totals, "feature", "left")
+        .selectExpr(*top.columns, "coalesce(n, 0) AS n_requests", "coalesce(n, 0) / n_values AS request_share")
+    )
+
+
 def missing_feature_impact(requests: DataFrame, release: Release) -> DataFrame:
     """Per feature, how far probabilities and classes move when only that feature is left out.
 

@@ -15,7 +15,7 @@ from visitcast.operators.frames import union_all
 from visitcast.session import map_concurrently
 from visitcast.sources import predictions
 from visitcast.sources.exports import Landing, read_lines, read_numbered_lines
-from visitcast.sources.storage import child, list_names, read_text, safe_name, write_bytes, write_json
+from visitcast.sources.storage import child, list_names, read_text, safe_name, write_bytes, write_json, write_table
 
 # Names of the two exports in an input folder; each is a CSV file or a folder of CSV files.
 SESSIONS_EXPORT = "sessions.csv"
@@ -45,9 +45,10 @@ def ingest_hits(spark: SparkSession, csv_path: str, landing_dir: str) -> Landing
 
 def write_feature_table(sessions: DataFrame, hits: DataFrame, output_path: str) -> DataFrame:
     """Build the feature table with this batch's own statistics, store it and read it back."""
-    visits = features.stored_visits(sessions, hits)
-    table = features.feature_table(visits, features.fit_statistics(visits))
-    table.write.mode("overwrite").parquet(output_path)
+    extras = features.extra_columns(sessions)
+    visits = features.stored_visits(sessions, hits, extras)
+    table = features.feature_table(visits, features.fit_statistics(visits), extras)
+    write_table(table, output_path)
     return table.sparkSession.read.schema(table.schema).parquet(output_path)
 
 
@@ -133,7 +134,8 @@ class BatchRun:
             newest_input = max(finished.values(), default=1)
             for stage in step:
                 attempt = attempts.get(stage, 0)
-                if attempt >= newest_input and read_stamp(self.spark, self.outputs[stage]) == self._stamp(stage, attempt):
+                is_own = read_stamp(self.spark, self.outputs[stage]) == self._stamp(stage, attempt)
+                if is_own and attempt >= newest_input:
                     finished[stage] = attempt
             if not all(stage in finished for stage in step):
                 break

@@ -13,7 +13,7 @@ from visitcast.operators.frames import keep_last, union_all
 from visitcast.operators.joins import join_lookup
 from visitcast.sources import predictions, releases
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import child, list_names, materialize, safe_name, scratch_folder
+from visitcast.sources.storage import child, list_names, materialize, safe_name, scratch_folder, write_table
 
 
 def monthly_loads(rows: DataFrame) -> dict[str, DataFrame]:
@@ -31,7 +31,9 @@ def monthly_loads(rows: DataFrame) -> dict[str, DataFrame]:
 class SessionStore:
     """A stored sessions table in which the last exported row wins, however late it arrives."""
 
-    SCHEMA = f"line_no bigint, {schemas.ddl(schemas.SESSION_EXPORT)}, first_load string, last_load string, n_updates int"
+    SCHEMA = (
+        f"line_no bigint, {schemas.ddl(schemas.SESSION_EXPORT)}, first_load string, last_load string, n_updates int"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, folder, "session_id", self.SCHEMA)
@@ -83,7 +85,7 @@ class PredictionStore:
         earlier_loads = self.table.labels()
         if load_name in earlier_loads:
             return
-        activity.tally(hits).write.mode("overwrite").parquet(self._tally_folder(load_name))
+        write_table(activity.tally(hits), self._tally_folder(load_name))
         touched, tallies = features.kept_sessions(sessions), self._tallies([load_name])
         if earlier_loads:
             touched = materialize(self._touched_sessions(touched, tallies), "touched-sessions")

@@ -6,7 +6,7 @@ from visitcast.model.release import Release
 from visitcast.operators import requests, uploads
 from visitcast.session import concurrently
 from visitcast.sources import audit
-from visitcast.sources.storage import child, materialize
+from visitcast.sources.storage import child, materialize, write_table
 from visitcast.sources.uploads import write_scored_files
 
 
@@ -23,7 +23,7 @@ def serve_uploads(
     concurrently(
         scored.sparkSession,
         lambda: write_scored_files(upload_rows, scored, child(output_dir, "scored")),
-        lambda: rejected.write.mode("overwrite").parquet(child(output_dir, "quarantine")),
+        lambda: write_table(rejected, child(output_dir, "quarantine")),
         lambda: audit.log_uploads(uploads.audit_records(upload_rows, scored, release), log_dir),
     )
     return scored.where("reason IS NULL").select("upload_id", "row_no", "line_text", "proba", "y_hat")

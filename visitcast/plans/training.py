@@ -17,7 +17,7 @@ from visitcast.operators.frames import small_frame, union_all
 from visitcast.operators.training import DEFAULT_SETTINGS, MemberSettings
 from visitcast.session import concurrently, map_concurrently
 from visitcast.sources import releases
-from visitcast.sources.storage import child, materialize, write_json
+from visitcast.sources.storage import child, materialize, write_json, write_table
 
 DEFAULT_GRID = {
     name: (settings, replace(settings, depth=settings.depth - 1)) for name, settings in DEFAULT_SETTINGS.items()
@@ -120,7 +120,7 @@ def backtest(
 
     scored = union_all(map_concurrently(rows.sparkSession, score_month, months))
     swept = evaluation.sweep(scored.withColumnRenamed("target", "converted"), ["visit_month"], "proba")
-    evaluation.ranking_metrics(swept, ["visit_month"]).write.mode("overwrite").json(metrics_dir)
+    write_table(evaluation.ranking_metrics(swept, ["visit_month"]), metrics_dir, "json")
     return scored
 
 

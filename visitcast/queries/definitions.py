@@ -28,8 +28,8 @@ def definition(name: str, *more_folders: Path) -> str:
             for source in _RECORDS.findall(texts[relation]):
                 texts.setdefault("records", f"SELECT * FROM {source}\n")
                 pending.append(source)
-    needs = {relation: sorted(set(_READS.findall(text)) & texts.keys() - {relation}) for relation, text in texts.items()}
-    steps = (f"{relation} AS MATERIALIZED (\n{texts[relation]})" for relation in TopologicalSorter(needs).static_order())
+    needs = {step: sorted(set(_READS.findall(text)) & texts.keys() - {step}) for step, text in texts.items()}
+    steps = (f"{step} AS MATERIALIZED (\n{texts[step]})" for step in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.operators import activity, counts, features, hits, pooling, sessions
+from visitcast.operators import activity, counts, hits, pooling, sessions
 from visitcast.plans import batch
 from visitcast.sources.exports import Landing
 from visitcast.sources.storage import materialize, new_folder

@@ -33,6 +33,11 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.numeric_drift(*features_and_model(spark, data_dir, Tables.encoder))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the live release's scores have moved from those of the training period."""
+    return monitoring.score_drift(*features_and_model(spark, data_dir))
+
+
 def compare_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per traffic group, where each release disagrees with the live one."""
     return monitoring.compare_releases(*features_and_model(spark, data_dir, Tables.releases), LIVE_VERSION)

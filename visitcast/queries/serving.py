@@ -87,6 +87,12 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.unseen_categories(tables["api_requests"], tables.encoder())
 
 
+def top_category_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live release's ten most frequent categories per feature, and how often requests name them."""
+    tables = Tables(spark, data_dir)
+    return requests.top_category_usage(tables["api_requests"], tables.encoder())
+
+
 def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features callers should not leave out: all requests rescored without each in turn."""
     tables = Tables(spark, data_dir)

@@ -1,14 +1,14 @@
 WITH RECURSIVE walk AS (
-    SELECT record_id, tree_nodes.* FROM records JOIN tree_nodes USING (model_version) WHERE node_no = 0
+    SELECT model_version, record_id, vector, member_name, tree_no, 0::BIGINT AS node_no
+    FROM (SELECT model_version, record_id, list(encoded ORDER BY feature_no) AS vector FROM encoded_values GROUP BY ALL)
+    JOIN (SELECT DISTINCT model_version, member_name, tree_no FROM tree_nodes) USING (model_version)
     UNION ALL
-    SELECT record_id, child.*
-    FROM walk
-    JOIN encoded_values USING (model_version, record_id, feature_no)
-    JOIN tree_nodes child
-        ON child.model_version = walk.model_version AND child.member_name = walk.member_name
-        AND child.tree_no = walk.tree_no
-        AND child.node_no = CASE WHEN encoded < walk.split_value THEN walk.below_node ELSE walk.other_node END
+    SELECT model_version, record_id, vector, member_name, tree_no,
+        CASE WHEN vector[feature_no + 1] < split_value THEN below_node ELSE other_node END
+    FROM walk JOIN tree_nodes USING (model_version, member_name, tree_no, node_no)
+    WHERE feature_no != -1
 )
 SELECT model_version, record_id, member_name, 1 / (1 + exp(-fsum(leaf_value))) AS raw_score
-FROM walk WHERE feature_no = -1
+FROM walk JOIN tree_nodes USING (model_version, member_name, tree_no, node_no)
+WHERE feature_no = -1
 GROUP BY ALL

@@ -1,6 +1,6 @@
 SELECT model_version, e.entry_id AS record_id,
     list(
-        coalesce(number_value, CASE WHEN regexp_full_match(text_value, feature_number) THEN trim(text_value)::DOUBLE END)
+        CASE WHEN regexp_full_match(text_value, feature_number) THEN trim(text_value)::DOUBLE ELSE number_value END
         ORDER BY feature_no
     ) FILTER (feature_no < 20) AS numbers,
     list(text_value ORDER BY feature_no) FILTER (feature_no >= 20) AS categories

@@ -4,7 +4,8 @@ WITH boxes AS (
     FROM form_entries
 ), read AS (
     SELECT entry_id, field_name,
-        CASE WHEN list_contains(numeric_features, field_name) AND regexp_full_match(replace(typed, ',', '.'), decimal_number)
+        CASE WHEN list_contains(numeric_features, field_name)
+            AND regexp_full_match(replace(typed, ',', '.'), decimal_number)
             THEN replace(typed, ',', '.')::DOUBLE END AS number_value,
         CASE WHEN NOT list_contains(numeric_features, field_name) THEN nullif(typed, '') END AS text_value
     FROM boxes JOIN text_rules ON true

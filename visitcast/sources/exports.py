@@ -9,7 +9,7 @@ from visitcast import schemas
 from visitcast.functions import sql
 from visitcast.operators.exports import LANDED, QUARANTINED, parse_lines
 from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import materialize
+from visitcast.sources.storage import materialize, write_table
 
 _PARTS_FOLDER = "file_name="
 
@@ -82,7 +82,7 @@ class Landing:
 
     def replace(self, lines: DataFrame) -> None:
         """Land export lines in place of whatever was landed before."""
-        self.parse(lines).write.mode("overwrite").partitionBy("status").parquet(self.folder)
+        write_table(self.parse(lines), self.folder, partition_by=["status"])
 
     def rows(self) -> DataFrame:
         """The landed rows, with the columns that tell where each came from."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from visitcast.operators.frames import keep_last, small_frame
 from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import child, list_names, write_bytes
+from visitcast.sources.storage import child, list_names, write_bytes, write_table
 
 COMMIT_LOG = "_commits"
 
@@ -68,7 +68,7 @@ class KeyedTable:
         absorbed = [older for older in live if older.first >= commit.first]
         if absorbed:
             rows = self._newest(rows.unionByName(self._versions(absorbed)))
-        rows.write.mode("overwrite").parquet(child(self.folder, commit.name))
+        write_table(rows, child(self.folder, commit.name))
         write_bytes(self.spark, child(self.folder, COMMIT_LOG, commit.name), b"")
 
     def superseded_folders(self) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.operators.frames import small_frame
 from visitcast.schemas import PREDICTIONS
-from visitcast.sources.storage import child, exists, safe_name
+from visitcast.sources.storage import child, exists, safe_name, write_table
 
 # RFC 4180 quoting and no trimming, so that any session id comes back as it was written.
 _WRITE_OPTIONS = {
@@ -27,7 +27,7 @@ _READ_OPTIONS = {
 
 def write_predictions(predictions: DataFrame, folder: str) -> None:
     """Write predictions in place of earlier ones, one CSV file per task."""
-    predictions.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(folder)
+    write_table(predictions, folder, "csv", **_WRITE_OPTIONS)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +42,7 @@ def run_folder(archive: str, run_id: str) -> str:
 
 def archive_runs(predictions: DataFrame, archive: str) -> None:
     """Archive predictions under their ``run_id`` column, replacing only the runs that occur in it."""
-    writer = predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**_WRITE_OPTIONS).partitionBy("run_id").csv(archive)
+    write_table(predictions, archive, "csv", ["run_id"], partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -13,7 +13,7 @@ from visitcast.model.release import Encoder, Release, ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights
 from visitcast.schemas import MEMBERS
 from visitcast.session import concurrently
-from visitcast.sources.storage import child, is_folder, read_text, write_json
+from visitcast.sources.storage import child, read_text, write_json, write_table
 
 PARAMS_FILE = "prep_params.json"
 SHARES_FILE = "freq_maps.json"
@@ -73,19 +73,24 @@ def category_entries(documents: DataFrame, column: str, *keep: str) -> DataFrame
 
 
 def write_category_map(spark: SparkSession, path: str, categories: CategoryMap) -> None:
-    """Write a small map as one JSON file, and a large one as a folder of JSON lines of the same shape."""
-    if isinstance(categories, InlineMap) and not is_folder(spark, path):
+    """Write a map as one JSON file.
+
+    Spark writes a large map as JSON lines of the same shape into ``<path>.parts``, and the file holds null.
+    """
+    if isinstance(categories, InlineMap):
         write_json(spark, path, categories.entries)
     else:
         lines = categories.frame(spark).selectExpr("to_json(map(feature, map(category, value)))")
-        lines.write.mode("overwrite").text(path)
+        write_table(lines, f"{path}.parts", "text")
+        write_json(spark, path, None)
 
 
 def read_category_map(spark: SparkSession, path: str) -> CategoryMap:
     """Read what ``write_category_map`` wrote."""
-    if is_folder(spark, path):
-        return map_from_frame(category_entries(spark.read.text(path), "value"))
-    return map_from_dict(spark, _required_json(spark, path))
+    entries = _required_json(spark, path)
+    if entries is None:
+        return map_from_frame(category_entries(spark.read.text(f"{path}.parts"), "value"))
+    return map_from_dict(spark, entries)
 
 
 def write_encoder(spark: SparkSession, folder: str, encoder: Encoder) -> None:

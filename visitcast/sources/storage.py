@@ -5,7 +5,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 # The characters that Spark escapes in the names of partition folders.
 _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+# What Spark leaves in an output folder: part files, partition folders and hidden bookkeeping.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+_ENTRIES_INSPECTED = 50
+
 # The one folder per application that this module makes for itself and later removes.
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -34,18 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at the path."""
-    system, location = _locate(spark, path)
-    return system.isDirectory(location)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; empty if it does not exist."""
+def list_names(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
+    """The sorted names in a folder, or any ``limit`` of them; empty if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(status.getPath().getName() for status in islice(system.listStatus(location), limit))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
@@ -75,6 +75,20 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     write_bytes(spark, path, (json.dumps(document, indent=indent) + "\n").encode())
 
 
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: Any
+) -> None:
+    """Write rows in place of an earlier table at ``path``; a path that holds anything else is refused.
+
+    Spark's overwrite mode would empty whatever folder a mistyped argument names.
+    """
+    for name in list_names(rows.sparkSession, path, _ENTRIES_INSPECTED):
+        if not _TABLE_ENTRY.match(name):
+            raise FileExistsError(f"{path} is not a table written by Spark: it holds {name}")
+    writer = rows.write.option("partitionOverwriteMode", "static").options(**options)
+    writer.save(path, file_format, "overwrite", list(partition_by) or None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

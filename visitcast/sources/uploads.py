@@ -6,6 +6,7 @@ from visitcast.functions import sql
 from visitcast.operators.frames import union_all
 from visitcast.operators.uploads import with_header
 from visitcast.sources.exports import read_numbered_lines
+from visitcast.sources.storage import write_table
 
 # A long upload is written in parts, so that no single task has to write all of it.
 ROWS_PER_PART = 1_000_000
@@ -50,4 +51,4 @@ def write_scored_files(
         .repartition(tasks, "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", "row_no")
     )
-    ordered.drop("row_no").write.mode("overwrite").partitionBy("upload_id", "part").text(folder)
+    write_table(ordered.drop("row_no"), folder, "text", ["upload_id", "part"])

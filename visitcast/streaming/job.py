@@ -42,7 +42,8 @@ class StreamJob:
 
     def _append(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append rows to the output; the file sink's own log makes this exactly-once."""
-        return self._start(rows.writeStream.format("parquet").option("path", self.output_dir).partitionBy(*partition_by))
+        writer = rows.writeStream.format("parquet").option("path", self.output_dir)
+        return self._start(writer.partitionBy(*partition_by))
 
     def _upsert(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Upsert the aggregates that each batch changes. They are totals, so a repeated batch does no harm."""
