@@ -5,8 +5,8 @@ import pytest
 
 from tests.awkward_tables import WRITERS
 from tests.support import sql_views
+from visitcast.core.session import build_session
 from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT
-from visitcast.session import build_session
 from visitcast.sources.tables import Tables
 
 # Whole queries are checked on these: folders under TEST_DATA_DIR, or the "awkward" and "empty" copies.

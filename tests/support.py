@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql.types import StructType
 
 from visitcast import schemas
+from visitcast.core.frames import small_frame
 from visitcast.model.categories import InlineMap
 from visitcast.model.members import Leaf, Member, Split
 from visitcast.model.release import Encoder, Release
 from visitcast.model.settings import Thresholds
-from visitcast.operators.frames import small_frame
 from visitcast.sources.tables import TABLE_SCHEMAS
 
 LANDED = datetime(2021, 7, 1)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.support import by_key, frame, roc_auc, settings
-from visitcast.operators import cumulative, evaluation
+from visitcast.core import cumulative
+from visitcast.operators import evaluation
 
 SCORES = "segment string, score double, converted int"
 

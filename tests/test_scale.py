@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, physical_plan, settings
-from visitcast.operators import activity, joins, requests
+from visitcast.core import joins, storage
+from visitcast.operators import activity, requests
 from visitcast.queries import features, monitoring, serving
-from visitcast.sources import storage
 from visitcast.sources.exports import Landing
 from visitcast.sources.tables import Tables
 

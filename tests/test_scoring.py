@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from tests.support import TOY_ENCODER, TOY_RELEASE, assert_same_rows, blended_probability, frame, physical_plan
+from visitcast.core.frames import small_frame
 from visitcast.model import categories
 from visitcast.model.members import Leaf, Member, Split
 from visitcast.model.release import Release, ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights, share_out
 from visitcast.operators import encoding, monitoring, scoring
-from visitcast.operators.frames import small_frame
 from visitcast.schemas import FEATURES, MEMBERS
 from visitcast.sources import releases
 from visitcast.sources.tables import Tables

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tests.support import by_key, hits_frame, roc_auc
+from visitcast.core.frames import small_frame
 from visitcast.operators import sketches
-from visitcast.operators.frames import small_frame
 from visitcast.queries import evaluation, quality
 from visitcast.queries.definitions import definition
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import TOY_RELEASE, assert_same_rows, frame, hits_frame, sessions_frame, settings
 from visitcast import schemas
+from visitcast.model.members import Leaf, Member, Split
 from visitcast.operators import activity, features, requests, scoring
 from visitcast.sources.keyed_table import KeyedTable
 from visitcast.streaming.ingest import HitIngest
-from visitcast.streaming.job import STATE_DEFAULTS, read_stream
+from visitcast.streaming.job import STREAM_DEFAULTS, read_stream
 from visitcast.streaming.requests import RequestMonitor, RequestScoring
 from visitcast.streaming.sessions import SessionActivity, SessionScores
 
@@ -79,7 +81,20 @@ def test_activity_is_exact_even_if_a_batch_is_repeated_after_a_crash(spark, tmp_
     latest = hits.groupBy("session_id").agg({"loaded_at": "max"})
     expected = activity.summarise(activity.tally(hits)).join(latest, "session_id")
     assert_same_rows(job.read().collect(), expected.collect())
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+    assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
+
+
+def test_the_score_stream_can_restart_with_another_release(spark, tmp_path):
+    session_inbox, hit_inbox = tmp_path / "sessions", tmp_path / "hits"
+    job = SessionScores(spark, str(tmp_path / "job"))
+    constant = replace(TOY_RELEASE, members=(Member("cat", (Leaf(0.0),)),))
+    likes_two_brands = replace(TOY_RELEASE, members=(Member("cat", (Split(13, 2.0, Leaf(-99.0), Leaf(99.0)),)),))
+    deliver(sessions_frame(spark, [{"session_id": "a"}]), session_inbox)
+    for brand, release, proba in (("kia", constant, 0.5), ("vw", likes_two_brands, 1.0)):
+        deliver(hits_frame(spark, [{"session_id": "a", "hit_page_path": f"/cars/{brand}"}]), hit_inbox)
+        sessions = read_stream(spark, str(session_inbox), schemas.SESSIONS)
+        job.start(sessions, read_stream(spark, str(hit_inbox), schemas.HITS), release).awaitTermination()
+        assert job.read().first().proba == proba
 
 
 def test_scores_follow_late_hits_and_corrections(spark, tmp_path):
@@ -115,5 +130,5 @@ def test_late_and_redelivered_requests_count_once(spark, tmp_path, job_type, in_
         deliver(frame(spark, schemas.REQUESTS, delivery), inbox)
         job.start(read_stream(spark, str(inbox), schemas.REQUESTS), TOY_RELEASE).awaitTermination()
     result = job.read()
-    expected = in_batch(requests.answer(spark.read.parquet(str(inbox)), TOY_RELEASE))
+    expected = in_batch(requests.answer(requests.distinct(spark.read.parquet(str(inbox))), TOY_RELEASE))
     assert_same_rows(result.collect(), expected.select(result.columns).collect())

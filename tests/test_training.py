@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, roc_auc, settings, walk
+from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, roc_auc, walk
 from visitcast.model.settings import Thresholds, parse_weights
-from visitcast.operators import scoring, training, weights
+from visitcast.operators import fitting, scoring, training, weights
 from visitcast.plans.training import tune
 from visitcast.queries import evaluation
 from visitcast.queries import training as queries
@@ -47,9 +47,9 @@ def isotonic_by_slopes(counts, conversions):
     return fitted
 
 
-def test_fitted_curves_are_the_least_squares_solution(spark, data_dir, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = sorted(queries.fit_isotonic_calibrators(spark, data_dir, str(tmp_path)).collect())
+def test_fitted_curves_are_the_least_squares_solution(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fitting, "SCORES_PER_TASK", 100)
+    rows = sorted(queries.fit_isotonic_calibrators(spark, data_dir, str(tmp_path)).collect())
     curves = releases.read_curves(spark, str(tmp_path))
     assert set(curves) == {row.member_name for row in rows}
     for name, curve in curves.items():

@@ -9,17 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
+from visitcast.core.session import build_session
+from visitcast.core.storage import child, exists, write_table
 from visitcast.model.release import Release
 from visitcast.model.settings import BEST_F1
 from visitcast.operators import monitoring, quality, requests
 from visitcast.operators.features import Holdout
 from visitcast.plans import batch, incremental, serving, training
 from visitcast.queries.catalog import all_queries
-from visitcast.session import build_session
 from visitcast.sources import releases
 from visitcast.sources.boosters import read_native_release
 from visitcast.sources.requests import read_request_bodies, read_request_log
-from visitcast.sources.storage import child, exists, write_table
 from visitcast.sources.tables import Tables
 from visitcast.sources.uploads import read_upload_files
 from visitcast.streaming.ingest import HitIngest

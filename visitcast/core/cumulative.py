@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.core.storage import materialize
 from visitcast.functions import sql
-from visitcast.sources.storage import materialize
 
 # Counts have few distinct values. A histogram up to this size is simply fetched; a longer one is ranked
 # on the cluster.

@@ -27,8 +27,8 @@ def strings(values: Iterable[str]) -> str:
 
 
 def doubles(values: Iterable[float]) -> str:
-    """An array of double literals."""
-    return f"array({', '.join(map(double, values))})"
+    """A constant array of one or more doubles. Written as one string, it is quick to parse at any length."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS ARRAY<DOUBLE>)"
 
 
 def column(name: str) -> str:

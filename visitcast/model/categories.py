@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.frames import small_frame
+from visitcast.core.joins import join_lookup
+from visitcast.core.storage import materialize
 from visitcast.functions import sql
-from visitcast.operators.frames import small_frame
-from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import materialize
 
 MAX_INLINE_CATEGORIES = 2000
 

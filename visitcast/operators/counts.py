@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.cumulative import exact_quantiles
 from visitcast.functions import sql
-from visitcast.operators.cumulative import exact_quantiles
 
 COUNTS = ("visit_number", "events_in_session", "unique_event_types")
 COUNT_FEATURES = tuple(name for count in COUNTS for name in (f"log1p_{count}", f"{count}_clip"))

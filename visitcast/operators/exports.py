@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import keep_parsed
 from visitcast.functions import csv_text, parsing, sql
-from visitcast.operators.frames import keep_parsed
 
 LANDED = "landed"
 QUARANTINED = "quarantined"

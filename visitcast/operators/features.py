@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.session import concurrently
+from visitcast.core.storage import materialize
 from visitcast.functions import sql
 from visitcast.model.categories import CategoryMap
 from visitcast.operators import activity, counts, pooling, sessions
 from visitcast.schemas import SESSION_EXPORT
-from visitcast.session import concurrently
-from visitcast.sources.storage import materialize
 
 # The columns of a session's own row that reach the feature table, and those that only place it in time.
 SESSION_ATTRIBUTES = ("visit_number", "utm_medium", "device_category", "geo_country", "geo_city")

@@ -5,13 +5,13 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import first_per_group
+from visitcast.core.storage import materialize
 from visitcast.functions import calendar, sql
 from visitcast.model.release import Encoder, Release
 from visitcast.operators import encoding, scoring
 from visitcast.operators.features import Holdout
-from visitcast.operators.frames import first_per_group
 from visitcast.schemas import CATEGORICAL_FEATURES
-from visitcast.sources.storage import materialize
 
 SEGMENT_DIMENSIONS = (*CATEGORICAL_FEATURES, "utm_medium_norm", "visit_hour", "visit_dow")
 

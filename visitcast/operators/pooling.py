@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import first_per_group
 from visitcast.functions import sql
 from visitcast.model.categories import CategoryMap, map_from_frame
-from visitcast.operators.frames import first_per_group
 
 # Each pooled column, and the value that stands for everything that is not kept.
 POOL_NAMES = {

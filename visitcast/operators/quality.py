@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import labels, union_all
 from visitcast.functions import sql
 from visitcast.operators.activity import TARGET_ACTIONS
-from visitcast.operators.frames import labels, union_all
 from visitcast.operators.scoring import SCORE_PROFILE
 from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import keep_parsed, labels, union_all
+from visitcast.core.storage import materialize
 from visitcast.functions import calendar, json_text, parsing, sql
 from visitcast.model.release import Encoder, Release
 from visitcast.model.settings import BEST_F1
 from visitcast.operators import encoding, scoring
-from visitcast.operators.frames import keep_parsed, labels, union_all
 from visitcast.operators.monitoring import top_categories
-from visitcast.sources.storage import materialize
 
 ANSWER = ("proba", "y_hat", "threshold_used", "threshold_mode")
 
@@ -16,12 +16,16 @@ ANSWER = ("proba", "y_hat", "threshold_used", "threshold_mode")
 NEGLIGIBLE_CHANGE = 1e-12
 
 
+def distinct(requests: DataFrame) -> DataFrame:
+    """One row per request; rows with the same id are redelivered copies."""
+    return requests.dropDuplicates(["request_id"])
+
+
 def parse(requests: DataFrame, encoder: Encoder) -> DataFrame:
-    """One row per distinct request, with a text column per feature, its ``threshold_mode`` and ``error``.
+    """Each request with a text column per feature, its ``threshold_mode`` and ``error``.
 
     A body is accepted, and ``error`` is null, if it is one strictly valid JSON object whose "features"
-    is an object and whose "mode" is absent, null or a string. Of repeated keys the last counts. On a
-    stream, request ids are remembered for good, so that a redelivery is recognised however late it is.
+    is an object and whose "mode" is absent, null or a string. Of repeated keys the last counts.
     """
     error = f"""CASE
         WHEN _body IS NULL THEN 'the body is not a JSON object'
@@ -35,8 +39,7 @@ def parse(requests: DataFrame, encoder: Encoder) -> DataFrame:
         **{name: json_text.as_string(json_text.field("_values", name)) for name in encoder.categorical},
     }
     return (
-        requests.dropDuplicates(["request_id"])
-        .selectExpr("*", f"{json_text.entries(parsing.without_bom('body_json'))} AS _body")
+        requests.selectExpr("*", f"{json_text.entries(parsing.without_bom('body_json'))} AS _body")
         .selectExpr(
             "*",
             f"{json_text.last_entry('_body', 'features')}.value AS _features",
@@ -53,12 +56,12 @@ def parse(requests: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 def accepted(requests: DataFrame, encoder: Encoder) -> DataFrame:
-    """The rows of ``parse`` without an error."""
-    return keep_parsed(parse(requests, encoder), "error IS NULL")
+    """The distinct requests that ``parse`` finds no error in."""
+    return keep_parsed(parse(distinct(requests), encoder), "error IS NULL")
 
 
 def answer(requests: DataFrame, release: Release) -> DataFrame:
-    """Each distinct request with ``status`` 'ok' and its ``ANSWER``, or 'rejected' and its ``error``."""
+    """Each row with ``status`` 'ok' and its ``ANSWER``, or 'rejected' and its ``error``."""
     return scoring.score(parse(requests, release.encoder), release, "threshold_mode").selectExpr(
         *requests.columns,
         "IF(error IS NULL, 'ok', 'rejected') AS status",

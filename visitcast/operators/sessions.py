@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import keep_last
 from visitcast.functions import calendar, sql, traffic
-from visitcast.operators.frames import keep_last
 
 TIME_FEATURES = ("visit_hour", "visit_dow", "is_weekend")
 CYCLIC_FEATURES = ("hour_sin", "hour_cos", "dow_sin", "dow_cos")

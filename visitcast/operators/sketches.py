@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import labels, union_all
+from visitcast.core.joins import join_lookup
+from visitcast.core.storage import materialize
 from visitcast.functions import calendar, models, sql
 from visitcast.operators.evaluation import RANKING_MEASURES
-from visitcast.operators.frames import labels, union_all
-from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import materialize
 
 QUANTILE_LEVELS = {"lo": 0.01, "median": 0.5, "hi": 0.99}
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import first_per_group, keep_parsed
+from visitcast.core.joins import join_lookup
 from visitcast.functions import csv_text, parsing, sql, traffic
 from visitcast.model.release import Encoder, Release
 from visitcast.model.settings import BEST_F1
 from visitcast.operators import encoding, scoring
-from visitcast.operators.frames import first_per_group, keep_parsed
-from visitcast.operators.joins import join_lookup
 from visitcast.schemas import FEATURES, NUMERIC_FEATURES
 
 # How the training features relate to each other: the features that a rule needs, and its condition.

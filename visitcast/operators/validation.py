@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.frames import labels, union_all
 from visitcast.functions import sql
 from visitcast.model.release import Release
 from visitcast.operators import scoring
 from visitcast.operators.evaluation import CONFUSION, F1, F1_MACRO
-from visitcast.operators.frames import labels, union_all
 from visitcast.schemas import MEMBERS
 
 # NaN is above every number in Spark, so it fails the first test.

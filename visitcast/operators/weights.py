@@ -11,10 +11,10 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from visitcast.core.storage import materialize
 from visitcast.functions import models, sql
 from visitcast.model.members import EPSILON
 from visitcast.operators.scoring import proba_column
-from visitcast.sources.storage import materialize
 
 # How far to go towards each Newton target; all are tried in one pass. Stopping short of the target keeps
 # every weight positive, where the loss is smooth.

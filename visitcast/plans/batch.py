@@ -8,14 +8,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.frames import union_all
+from visitcast.core.session import map_concurrently
+from visitcast.core.storage import child, list_names, read_text, safe_name, write_bytes, write_json, write_table
 from visitcast.functions import sql
 from visitcast.model.release import Release
 from visitcast.operators import features, scoring
-from visitcast.operators.frames import union_all
-from visitcast.session import map_concurrently
 from visitcast.sources import predictions
 from visitcast.sources.exports import Landing, read_lines, read_numbered_lines
-from visitcast.sources.storage import child, list_names, read_text, safe_name, write_bytes, write_json, write_table
 
 # Names of the two exports in an input folder; each is a CSV file or a folder of CSV files.
 SESSIONS_EXPORT = "sessions.csv"

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
+from visitcast.core.frames import keep_last, union_all
+from visitcast.core.joins import join_lookup
+from visitcast.core.storage import child, list_names, materialize, safe_name, scratch_folder, write_table
 from visitcast.functions import calendar, sql
 from visitcast.model.categories import CategoryMap
 from visitcast.model.release import Release
 from visitcast.operators import activity, features, pooling, scoring
-from visitcast.operators.frames import keep_last, union_all
-from visitcast.operators.joins import join_lookup
 from visitcast.sources import predictions, releases
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import child, list_names, materialize, safe_name, scratch_folder, write_table
 
 
 def monthly_loads(rows: DataFrame) -> dict[str, DataFrame]:

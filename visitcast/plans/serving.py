@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.session import concurrently
+from visitcast.core.storage import child, materialize, write_table
 from visitcast.model.release import Release
 from visitcast.operators import requests, uploads
-from visitcast.session import concurrently
 from visitcast.sources import audit
-from visitcast.sources.storage import child, materialize, write_table
 from visitcast.sources.uploads import write_scored_files
 
 
@@ -39,7 +39,7 @@ def audit_uploads(upload_rows: DataFrame, lines: DataFrame, release: Release, lo
 
 def serve_requests(request_rows: DataFrame, release: Release, log_dir: str) -> DataFrame:
     """Answer each distinct request, and append a request and a response record for it to the logs."""
-    answers = materialize(requests.answer(request_rows, release), "answers")
+    answers = materialize(requests.answer(requests.distinct(request_rows), release), "answers")
     concurrently(
         answers.sparkSession,
         lambda: audit.log_requests(answers, log_dir),

@@ -5,19 +5,19 @@ from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.cumulative import exact_quantiles
+from visitcast.core.frames import small_frame, union_all
+from visitcast.core.session import concurrently, map_concurrently
+from visitcast.core.storage import child, materialize, write_json, write_table
 from visitcast.functions import sql
 from visitcast.model.members import Member
 from visitcast.model.release import Release
 from visitcast.model.settings import DEFAULT_THRESHOLD, Thresholds
 from visitcast.operators import evaluation, fitting, scoring, training, weights
-from visitcast.operators.cumulative import exact_quantiles
 from visitcast.operators.encoding import encode
 from visitcast.operators.features import Holdout, model_features
-from visitcast.operators.frames import small_frame, union_all
 from visitcast.operators.training import DEFAULT_SETTINGS, MemberSettings
-from visitcast.session import concurrently, map_concurrently
 from visitcast.sources import releases
-from visitcast.sources.storage import child, materialize, write_json, write_table
 
 DEFAULT_GRID = {
     name: (settings, replace(settings, depth=settings.depth - 1)) for name, settings in DEFAULT_SETTINGS.items()

@@ -5,15 +5,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.frames import small_frame
+from visitcast.core.storage import child, materialize, new_folder, read_text, safe_name, write_json
 from visitcast.functions import calendar
 from visitcast.model.settings import BEST_F1, HIGH_RECALL, Thresholds
 from visitcast.operators import evaluation, scoring, sketches, validation
 from visitcast.operators.features import Holdout
-from visitcast.operators.frames import small_frame
 from visitcast.plans import training
 from visitcast.queries.inputs import features_and_model
 from visitcast.sources.releases import MODEL_CARD_FILE, THRESHOLDS_FILE
-from visitcast.sources.storage import child, materialize, new_folder, read_text, safe_name, write_json
 from visitcast.sources.tables import Tables
 
 # The two modes, another spelling and an unknown one, as callers send them.

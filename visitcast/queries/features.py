@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.storage import materialize, new_folder
 from visitcast.operators import activity, counts, hits, pooling, sessions
 from visitcast.plans import batch
 from visitcast.sources.exports import Landing
-from visitcast.sources.storage import materialize, new_folder
 from visitcast.sources.tables import Tables
 
 

@@ -5,8 +5,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.session import concurrently
 from visitcast.operators.features import model_features
-from visitcast.session import concurrently
 from visitcast.sources.tables import Tables
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.frames import union_all
 from visitcast.operators import exports, quality, sketches
 from visitcast.operators.counts import COUNTS
-from visitcast.operators.frames import union_all
 from visitcast.queries.features import sessions_with_activity
 from visitcast.queries.scoring import score_feature_table
 from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT

@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.session import concurrently
+from visitcast.core.storage import child, new_folder
 from visitcast.model.release import ReleaseError
 from visitcast.operators import encoding
 from visitcast.plans import batch, incremental
 from visitcast.queries.features import build_feature_table
 from visitcast.queries.inputs import features_and_model
-from visitcast.session import concurrently
 from visitcast.sources.predictions import read_archive
-from visitcast.sources.storage import child, new_folder
 from visitcast.sources.tables import Tables
 
 logger = logging.getLogger(__name__)

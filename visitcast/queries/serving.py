@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.storage import child, new_folder
 from visitcast.operators import encoding, forms, requests, scoring, uploads
 from visitcast.plans import serving
 from visitcast.schemas import FEATURES
-from visitcast.sources.storage import child, new_folder
 from visitcast.sources.tables import Tables
 
 

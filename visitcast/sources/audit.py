@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from visitcast.core.storage import child
 from visitcast.functions import sql
 from visitcast.model.release import Release
 from visitcast.operators.requests import ANSWER
-from visitcast.sources.storage import child
 
 REQUEST_LOG = "requests"
 RESPONSE_LOG = "responses"

@@ -16,12 +16,12 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
+from visitcast.core.storage import child, read_bytes
 from visitcast.model.members import Curve, Leaf, Member, Split, Tree, curve_from_knots
 from visitcast.model.release import Release
 from visitcast.operators.vectorized import load_pickle
 from visitcast.schemas import MEMBERS
 from visitcast.sources.releases import release_around
-from visitcast.sources.storage import child, read_bytes
 
 logger = logging.getLogger(__name__)
 

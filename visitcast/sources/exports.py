@@ -6,23 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
+from visitcast.core.joins import join_lookup
+from visitcast.core.storage import materialize, write_table
 from visitcast.functions import sql
 from visitcast.operators.exports import LANDED, QUARANTINED, parse_lines
-from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import materialize, write_table
 
 _PARTS_FOLDER = "file_name="
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in a file, or in all files under a folder."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(_file_name(), "value AS line_text")
+def named_lines(text: DataFrame) -> DataFrame:
+    """The rows of a text file source, batch or stream, as ``file_name`` and ``line_text``."""
+    return text.selectExpr(_file_name(), "value AS line_text")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_lines``, as a stream that picks up each new file once."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(_file_name(), "value AS line_text")
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``named_lines`` of a file, or of all files under a folder."""
+    return named_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,9 +6,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from visitcast.operators.frames import keep_last, small_frame
-from visitcast.operators.joins import join_lookup
-from visitcast.sources.storage import child, list_names, write_bytes, write_table
+from visitcast.core.frames import keep_last, small_frame
+from visitcast.core.joins import join_lookup
+from visitcast.core.storage import child, list_names, write_bytes, write_table
 
 COMMIT_LOG = "_commits"
 

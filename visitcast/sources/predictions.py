@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.operators.frames import small_frame
+from visitcast.core.frames import small_frame
+from visitcast.core.storage import child, exists, safe_name, write_table
 from visitcast.schemas import PREDICTIONS
-from visitcast.sources.storage import child, exists, safe_name, write_table
 
 # RFC 4180 quoting and no trimming, so that any session id comes back as it was written.
 _WRITE_OPTIONS = {

@@ -6,14 +6,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from visitcast.core.session import concurrently
+from visitcast.core.storage import child, read_text, write_json, write_table
 from visitcast.functions import sql
 from visitcast.model.categories import CategoryMap, InlineMap, map_from_dict, map_from_frame
 from visitcast.model.members import Curve, Member, curve_from_knots, tree_from_lists, trees_from_nodes
 from visitcast.model.release import Encoder, Release, ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights
 from visitcast.schemas import MEMBERS
-from visitcast.session import concurrently
-from visitcast.sources.storage import child, read_text, write_json, write_table
 
 PARAMS_FILE = "prep_params.json"
 SHARES_FILE = "freq_maps.json"

@@ -4,9 +4,9 @@ import json
 
 from pyspark.sql import SparkSession
 
+from visitcast.core.storage import child, read_text, write_json
 from visitcast.operators.features import BatchStatistics
 from visitcast.sources.releases import read_category_map, write_category_map
-from visitcast.sources.storage import child, read_text, write_json
 
 KEPT_FILE = "kept_categories.json"
 CAPS_FILE = "count_caps.json"

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
+from visitcast.core.session import apply_defaults
+from visitcast.core.storage import child
 from visitcast.model.members import Curve
 from visitcast.model.release import Encoder, Release, ReleaseError
-from visitcast.session import apply_defaults
 from visitcast.sources import releases
-from visitcast.sources.storage import child
 
 LIVE_VERSION = "v4"
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.frames import union_all
+from visitcast.core.storage import write_table
 from visitcast.functions import sql
-from visitcast.operators.frames import union_all
 from visitcast.operators.uploads import with_header
 from visitcast.sources.exports import read_numbered_lines
-from visitcast.sources.storage import write_table
 
 # A long upload is written in parts, so that no single task has to write all of it.
 ROWS_PER_PART = 1_000_000

@@ -2,8 +2,8 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from visitcast.sources.exports import Landing, stream_lines
-from visitcast.streaming.job import FILES_PER_BATCH, StreamJob
+from visitcast.sources.exports import Landing, named_lines
+from visitcast.streaming.job import FILES_PER_BATCH, StreamJob, read_stream
 
 
 class HitIngest(StreamJob):
@@ -16,4 +16,6 @@ class HitIngest(StreamJob):
 
     def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Watch a folder for files."""
-        return self._append(self.landing.parse(stream_lines(self.spark, inbox, files_per_batch)), "status")
+        lines = named_lines(read_stream(self.spark, inbox, "value string", "text", files_per_batch))
+        writer = self.landing.parse(lines).writeStream.format("parquet").partitionBy("status")
+        return self._start(writer.option("path", self.output_dir))

@@ -1,23 +1,27 @@
-"""What the streaming jobs share: their input, their sinks and how they are started."""
+"""What the streaming jobs share: their input, their state, their sinks and how they are started."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitcast.core.storage import child
+from visitcast.functions import sql
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import child
 
 FILES_PER_BATCH = 1000
 
-# State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses to aggregate the output of ``running_groups`` again unless it is told that repeated
+    # rows are expected.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -29,6 +33,17 @@ def read_stream(
     return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def running_groups(stream: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """A group's aggregates over all batches so far, handed on in every batch that adds to the group.
+
+    ``is_new`` is true only the first time, so a later step can count each group once. Rows are combined
+    before the shuffle, which makes a key that dominates a batch harmless.
+    """
+    # In a stream, current_timestamp() is the batch's own time, and stays the same when it is retried.
+    stamped = stream.selectExpr("*", "current_timestamp() AS _batch")
+    return stamped.groupBy(*keys).agg(*sql.columns(*measures, "min(_batch) = max(_batch) AS is_new"))
+
+
 class StreamJob:
     """A stream with its checkpoint and output in ``folder``.
 
@@ -40,24 +55,38 @@ class StreamJob:
         self.spark, self.every = spark, every
         self.checkpoint_dir, self.output_dir = child(folder, "checkpoint"), child(folder, "table")
 
-    def _append(self, rows: DataFrame, *partition_by: str) -> StreamingQuery:
-        """Append rows to the output; the file sink's own log makes this exactly-once."""
-        writer = rows.writeStream.format("parquet").option("path", self.output_dir)
-        return self._start(writer.partitionBy(*partition_by))
-
-    def _upsert(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Upsert the aggregates that each batch changes. They are totals, so a repeated batch does no harm."""
-        writer = aggregates.writeStream.outputMode("update")
-        return self._start(writer.foreachBatch(lambda changed, number: table.upsert(changed, f"batch{number}")))
-
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with settings_unless_set(self.spark, STATE_DEFAULTS):
+        with _settings_unless_set(self.spark, STREAM_DEFAULTS):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_dir).start()
 
+    def _on_change(self, groups: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Hand each batch's changed groups to ``write``, which after a crash gets the same batch again."""
+        return self._start(groups.writeStream.outputMode("update").foreachBatch(write))
+
+
+class UpsertJob(StreamJob):
+    """A stream whose output is a table of ``SCHEMA`` with one current row per ``KEY``."""
+
+    KEY: str
+    SCHEMA: str
+
+    @property
+    def table(self) -> KeyedTable:
+        """The stored output."""
+        return KeyedTable(self.spark, self.output_dir, self.KEY, self.SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
+
+    def _upsert(self, changed: DataFrame, batch: int) -> None:
+        """The rows are totals, not increments, so a repeated batch does no harm."""
+        self.table.upsert(changed, f"batch{batch}")
+
 
 @contextmanager
-def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings while a stream starts. The stream keeps a copy, and the session is left as it was."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

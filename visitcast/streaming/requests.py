@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from visitcast.core.frames import small_frame
+from visitcast.core.storage import child, exists, write_table
 from visitcast.model.release import Release
 from visitcast.operators.requests import ANSWER, answer, hourly_profile
-from visitcast.sources.keyed_table import KeyedTable
-from visitcast.streaming.job import StreamJob
+from visitcast.streaming.job import StreamJob, UpsertJob, running_groups
 
 
 class RequestScoring(StreamJob):
@@ -19,30 +20,37 @@ class RequestScoring(StreamJob):
 
     def start(self, requests: DataFrame, release: Release) -> StreamingQuery:
         """Answer a stream of requests."""
-        return self._append(answer(requests, release).select("request_id", "received_at", "status", *ANSWER))
+        return self._on_change(_first_answers(requests, release), self._append)
 
     def read(self) -> DataFrame:
         """The answers so far."""
-        return self.spark.read.schema(self.SCHEMA).parquet(self.output_dir)
+        if not exists(self.spark, self.output_dir):
+            return small_frame(self.spark, [], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.output_dir).drop("batch")
 
+    def _append(self, answers: DataFrame, batch: int) -> None:
+        """Each batch has a folder of its own, so one that is repeated replaces only itself."""
+        write_table(answers, child(self.output_dir, f"batch={batch}"))
 
-class RequestMonitor(StreamJob):
+
+class RequestMonitor(UpsertJob):
     """Keeps one row per clock hour with its volume, rejections and scores."""
 
+    KEY = "hour_start"
     SCHEMA = (
         "hour_start timestamp_ntz, n_requests bigint, n_rejected bigint, n_flagged bigint, "
         "proba_min double, proba_mean double, proba_max double"
     )
 
-    @property
-    def table(self) -> KeyedTable:
-        """The stored hours."""
-        return KeyedTable(self.spark, self.output_dir, "hour_start", self.SCHEMA)
-
     def start(self, requests: DataFrame, release: Release) -> StreamingQuery:
         """Profile a stream of requests."""
-        return self._upsert(hourly_profile(answer(requests, release)), self.table)
+        return self._on_change(hourly_profile(_first_answers(requests, release)), self._upsert)
 
-    def read(self) -> DataFrame:
-        """The current profile of every hour with requests."""
-        return self.table.read()
+
+def _first_answers(requests: DataFrame, release: Release) -> DataFrame:
+    """Each request's answer, only in the batch that first delivers it.
+
+    Requests are scored where they are read, so only short answers are shuffled and remembered.
+    """
+    fields = (f"first({name}) AS {name}" for name in ("received_at", "status", *ANSWER))
+    return running_groups(answer(requests, release), ["request_id"], *fields).where("is_new").drop("is_new")

@@ -1,104 +1,79 @@
 """Keeping each session's activity and score current while hits stream in.
 
 As in the batch job, hits are first tallied per session and value, and the tallies are then summarised per
-session. Both steps keep a small row of fixed size per key in Spark's state store. A micro-batch therefore
-touches only its own keys: it never reads history, and a crawler's session is no larger than any other.
+session. Both steps keep one short row per key in Spark's state store. A micro-batch therefore touches only
+its own keys: it never reads history, and a crawler's row is no larger than any other.
 
 The first step hands on a tally's new total whenever it changes, so the second sees a tally many times.
-It stays exact because totals only grow: it takes maxima, and counts a value only in its first batch.
+It stays exact because totals only grow: it takes maxima, and counts a value only while it is new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from visitcast.core.frames import union_all
 from visitcast.functions import sql
 from visitcast.model.release import Release
 from visitcast.operators import activity, features, scoring
-from visitcast.operators.frames import union_all
 from visitcast.operators.sessions import with_visit_datetime
-from visitcast.sources.keyed_table import KeyedTable
-from visitcast.streaming.job import StreamJob, settings_unless_set
-
-# Spark refuses a second aggregation in update mode unless it is told that repeated rows are expected.
-_CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+from visitcast.streaming.job import UpsertJob, running_groups
 
 # One more tally per session, shared by all its actions, carries the total number of events.
 _TALLIED = (*activity.TALLIED, "IF(event_action IS NULL, NULL, '')")
 _EVENT_TOTAL = f"kind = {len(activity.TALLIED)}"
 
 _MEASURES = {
-    **activity.summary_measures(is_new="first_batch = last_batch"),
+    **activity.summary_measures(is_new="is_new"),
     "events_in_session": f"max(IF({_EVENT_TOTAL}, n, 0))",
-    "last_loaded_at": "max(last_loaded_at)",
 }
 
 
-class SessionActivity(StreamJob):
+class SessionActivity(UpsertJob):
     """Keeps the conversion label, event counts and car interest of every session that has hits."""
 
+    KEY = "session_id"
     SCHEMA = (
         "session_id string, target int, events_in_session bigint, unique_event_types bigint, car_brand string, "
         "car_model string, n_brands bigint, n_models bigint, any_car_detail int, last_loaded_at timestamp_ntz"
     )
 
-    @property
-    def table(self) -> KeyedTable:
-        """The stored sessions."""
-        return KeyedTable(self.spark, self.output_dir, "session_id", self.SCHEMA)
-
     def start(self, hits: DataFrame) -> StreamingQuery:
         """Follow a stream of hits."""
-        with settings_unless_set(self.spark, _CHAINED_AGGREGATIONS):
-            return self._upsert(_summarise(_changed_tallies(hits), _MEASURES), self.table)
+        measures = {**_MEASURES, "last_loaded_at": "max(last_loaded_at)"}
+        return self._on_change(_summarise(_changed_tallies(hits), measures), self._upsert)
 
-    def read(self) -> DataFrame:
-        """The current activity of every session."""
-        return self.table.read()
 
-
-class SessionScores(StreamJob):
+class SessionScores(UpsertJob):
     """Keeps a conversion score per session, from its last exported row and all its hits so far.
 
     A stream has no batch in which to count top places and cars, so those that the release's encoder
     knows are kept. Hits may arrive first; their session is scored as soon as its row follows.
     """
 
+    KEY = "session_id"
     SCHEMA = "session_id string, line_no bigint, events_in_session bigint, proba double, y_hat int"
 
-    @property
-    def table(self) -> KeyedTable:
-        """The stored scores."""
-        return KeyedTable(self.spark, self.output_dir, "session_id", self.SCHEMA)
-
     def start(self, sessions: DataFrame, hits: DataFrame, release: Release) -> StreamingQuery:
-        """Follow a stream of session rows and a stream of hits."""
-        session_rows = sessions.where("session_id IS NOT NULL").selectExpr(
-            "session_id", f"struct({', '.join(features.SESSION_ORDER + features.SESSION_ATTRIBUTES)}) AS visit"
-        )
+        """Follow a stream of session rows and a stream of hits.
+
+        The state does not depend on the release. After a restart with a new one, a session gets that
+        release's score when it next changes.
+        """
+        visit = f"struct({', '.join(features.SESSION_ORDER + features.SESSION_ATTRIBUTES)}) AS visit"
+        session_rows = sessions.where("session_id IS NOT NULL").selectExpr("session_id", visit)
         null_without_hits = {name: f"IF(count(kind) > 0, {_MEASURES[name]}, NULL)" for name in activity.CAR_INTEREST}
         measures = {**_MEASURES, **null_without_hits, "visit": "max_by(visit, visit.line_no)"}
-        visits = _summarise(union_all([_changed_tallies(hits), session_rows]), measures)
-        dated = with_visit_datetime(visits.where("visit IS NOT NULL").select("*", "visit.*"))
-        scored = scoring.score(features.with_model_features(dated, release.encoder.shares), release)
-        with settings_unless_set(self.spark, _CHAINED_AGGREGATIONS):
-            return self._upsert(scored, self.table)
 
-    def read(self) -> DataFrame:
-        """The current score of every session whose row has arrived."""
-        return self.table.read()
+        def rescore(changed: DataFrame, batch: int) -> None:
+            visits = with_visit_datetime(changed.where("visit IS NOT NULL").select("*", "visit.*"))
+            self._upsert(scoring.score(features.with_model_features(visits, release.encoder.shares), release), batch)
+
+        return self._on_change(_summarise(union_all([_changed_tallies(hits), session_rows]), measures), rescore)
 
 
 def _changed_tallies(hits: DataFrame) -> DataFrame:
-    # In a stream, current_timestamp() is the batch's own time, which stays the same when it is retried.
-    observations = activity.observations(hits, _TALLIED).selectExpr("*", "current_timestamp() AS batch")
-    return observations.groupBy(*activity.TALLY_KEY).agg(
-        *sql.columns(
-            "count(*) AS n",
-            "max(loaded_at) AS last_loaded_at",
-            "min(batch) AS first_batch",
-            "max(batch) AS last_batch",
-        )
-    )
+    observations = activity.observations(hits, _TALLIED)
+    return running_groups(observations, activity.TALLY_KEY, "count(*) AS n", "max(loaded_at) AS last_loaded_at")
 
 
 def _summarise(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
