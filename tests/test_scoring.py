@@ -134,9 +134,7 @@ def test_a_release_without_members_or_files_is_an_error(spark, small_data_dir, t
 
 def test_a_stored_release_is_read_back_and_may_be_edited_by_hand(spark, live_release, tmp_path):
     releases.write_release(spark, str(tmp_path), live_release)
-    stored = releases.read_release(spark, str(tmp_path))
-    assert replace(stored, stored_weights={}) == replace(live_release, stored_weights={})
-    assert stored.weights == pytest.approx(live_release.weights)
+    assert releases.read_release(spark, str(tmp_path)) == live_release
     (tmp_path / releases.THRESHOLDS_FILE).write_text(json.dumps({"bestF1": 0.3}), encoding="utf-8-sig")
     assert releases.read_release(spark, str(tmp_path)).thresholds == Thresholds(0.3, 0.5)
 

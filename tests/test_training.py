@@ -1,6 +1,7 @@
 """Fitted curves and weights against brute force, and trained models by their accuracy on held-out months."""
 
 import json
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, roc_auc, walk
 from visitcast.model.settings import Thresholds, parse_weights
 from visitcast.operators import fitting, scoring, training, weights
-from visitcast.plans.training import tune
+from visitcast.plans.backtesting import tune
 from visitcast.queries import evaluation
 from visitcast.queries import training as queries
 from visitcast.queries.definitions import definition
@@ -58,6 +59,32 @@ def test_fitted_curves_are_the_least_squares_solution(spark, data_dir, tmp_path,
         assert fitted == pytest.approx(np.interp(scores, *zip(*curve)), abs=1e-12)
 
 
+def log_loss(scores, labels, mix):
+    blend = np.clip(scores @ mix, 1e-9, 1 - 1e-9)
+    return -np.mean(np.log(np.where(labels == 1, blend, 1 - blend)))
+
+
+def assert_best_weights(scores, labels, mix, blend_loss, member_losses):
+    loss = partial(log_loss, scores, labels)
+    assert min(mix) >= 0 and sum(mix) == pytest.approx(1, abs=1e-12)
+    assert [blend_loss, *member_losses] == pytest.approx([loss(mix), *map(loss, np.eye(3))], rel=1e-12)
+    grid = (np.array([a, b, 100 - a - b]) / 100 for a in range(101) for b in range(101 - a))
+    assert blend_loss <= min(map(loss, grid)) + 1e-6
+
+
+def test_weights_fitted_on_validation_scores_are_the_best_and_are_written(spark, data_dir, database, tmp_path):
+    probabilities = ", ".join(f"max(calibrated) FILTER (member_name = '{name}')" for name in MEMBERS)
+    sessions = database.sql(f"""
+        SELECT max(converted), {probabilities} FROM ({definition("calibrated_validation_scores")})
+        WHERE model_version = 'v4' AND session_id IS NOT NULL AND converted IN (0, 1) GROUP BY session_id
+    """).fetchall()
+    complete = np.array([session for session in sessions if None not in session])
+    names, sizes, member_losses, mix, losses = zip(*queries.fit_blend_weights(spark, data_dir, str(tmp_path)).collect())
+    assert (names, set(sizes), len(set(losses))) == (MEMBERS, {len(complete)}, 1)
+    assert_best_weights(complete[:, 1:], complete[:, 0], mix, losses[0], member_losses)
+    assert parse_weights((tmp_path / releases.WEIGHTS_FILE).read_text()) == dict(zip(names, mix))
+
+
 @pytest.mark.parametrize("case", ["mixed", "one useless", "identical", "sure and wrong", "one perfect"])
 def test_no_weights_on_a_fine_grid_are_better(spark, case):
     generator = np.random.default_rng(11)
@@ -73,22 +100,14 @@ def test_no_weights_on_a_fine_grid_are_better(spark, case):
     elif case == "one perfect":
         scores[:, 2] = labels
 
-    def loss(mix):
-        blend = np.clip(scores @ mix, 1e-9, 1 - 1e-9)
-        return -np.mean(np.log(np.where(labels == 1, blend, 1 - blend)))
-
     columns = [scoring.proba_column(name) for name in MEMBERS]
     records = ({"converted": int(label), **dict(zip(columns, row))} for label, row in zip(labels, scores.tolist()))
     schema = ", ".join(["converted int", *(f"{column} double" for column in columns)])
     fit = weights.fit_weights(frame(spark, schema, records), MEMBERS)
-    mix = np.array(list(fit.weights.values()))
-    assert mix.min() >= 0 and mix.sum() == pytest.approx(1, abs=1e-12)
-    assert [fit.loss, *fit.member_losses.values()] == pytest.approx([loss(mix), *map(loss, np.eye(3))], rel=1e-12)
-    grid = (np.array([a, b, 100 - a - b]) / 100 for a in range(101) for b in range(101 - a))
-    assert fit.loss <= min(map(loss, grid)) + 1e-6
+    assert_best_weights(scores, labels, list(fit.weights.values()), fit.loss, fit.member_losses.values())
 
 
-def test_fitted_files_make_up_a_loadable_encoder_weights_and_thresholds(spark, data_dir, tmp_path):
+def test_fitted_files_make_up_a_loadable_encoder_and_thresholds(spark, data_dir, tmp_path):
     folder = str(tmp_path)
     params = by_key(queries.fit_numeric_params(spark, data_dir, folder), "feature")
     shares = queries.fit_frequency_maps(spark, data_dir, folder).drop("n_rows")
@@ -97,10 +116,6 @@ def test_fitted_files_make_up_a_loadable_encoder_weights_and_thresholds(spark, d
     assert encoder.bounds == {name: (row.lo, row.hi) for name, row in params.items() if row.lo is not None}
     assert_same_rows(encoder.shares.frame(spark).collect(), shares.collect())
 
-    fitted = queries.fit_blend_weights(spark, data_dir, folder).collect()
-    assert parse_weights((tmp_path / releases.WEIGHTS_FILE).read_text()) == {row[0]: row.weight for row in fitted}
-    assert all(row.blend_loss <= row.member_loss for row in fitted)
-
     best = by_key(evaluation.best_f1_threshold(spark, data_dir, folder), "model_version")["v4"]
     careful = by_key(evaluation.high_recall_threshold(spark, data_dir, folder), "model_version")["v4"]
     written = Thresholds.parse((tmp_path / "v4" / releases.THRESHOLDS_FILE).read_text())

@@ -1,11 +1,12 @@
 """Stored member scores of labelled visits: cleaning them and blending them under releases."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from visitcast.core.frames import labels, union_all
 from visitcast.functions import sql
+from visitcast.model.members import Curve
 from visitcast.model.release import Release
 from visitcast.operators import scoring
 from visitcast.operators.evaluation import CONFUSION, F1, F1_MACRO
@@ -39,6 +40,15 @@ def has_scores(member_names: Sequence[str]) -> str:
     return " AND ".join(f"{scoring.raw_column(name)} IS NOT NULL" for name in member_names)
 
 
+def calibrated_sessions(scores: DataFrame, curves: Mapping[str, Curve]) -> DataFrame:
+    """The sessions that have a usable row from every member, with each member's probability."""
+    probabilities = {
+        scoring.proba_column(name): scoring.calibrated(scoring.raw_column(name), name, curves.get(name, ()))
+        for name in MEMBERS
+    }
+    return per_session(usable(scores)).where(has_scores(MEMBERS)).withColumns(sql.named(probabilities))
+
+
 def blend_under(sessions: DataFrame, releases: Sequence[Release]) -> DataFrame:
     """The rows of ``per_session`` with ``proba``, once per release whose members all scored them."""
     blends = []

@@ -1,67 +1,22 @@
-"""Producing and judging models: whole releases, model cards, backtests and the search for settings."""
+"""Producing a whole model release, and the model card that says how good one is."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, replace
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from visitcast.core.cumulative import exact_quantiles
-from visitcast.core.frames import small_frame, union_all
-from visitcast.core.session import concurrently, map_concurrently
-from visitcast.core.storage import child, materialize, write_json, write_table
+from visitcast.core.session import concurrently
+from visitcast.core.storage import child, materialize, write_json
 from visitcast.functions import sql
-from visitcast.model.members import Member
 from visitcast.model.release import Release
-from visitcast.model.settings import DEFAULT_THRESHOLD, Thresholds
-from visitcast.operators import evaluation, fitting, scoring, training, weights
+from visitcast.model.settings import Thresholds
+from visitcast.operators import evaluation, fitting, scoring, weights
 from visitcast.operators.encoding import encode
 from visitcast.operators.features import Holdout, model_features
-from visitcast.operators.training import DEFAULT_SETTINGS, MemberSettings
+from visitcast.operators.training import DEFAULT_SETTINGS, MemberSettings, train_members
 from visitcast.sources import releases
 
-DEFAULT_GRID = {
-    name: (settings, replace(settings, depth=settings.depth - 1)) for name, settings in DEFAULT_SETTINGS.items()
-}
-
-
-def fit_release(
-    rows: DataFrame,
-    version: str,
-    settings: Mapping[str, MemberSettings] = DEFAULT_SETTINGS,
-    withheld_share: float = 0.25,
-) -> Release:
-    """Learn a whole release from labelled feature rows.
-
-    The members learn from the earlier days. The last days, about ``withheld_share`` of the rows, give
-    the curves, weights and thresholds, which would be too optimistic on rows that the members have seen.
-    """
-    spark = rows.sparkSession
-    rows = rows.selectExpr("*", "unix_date(date(visit_datetime)) AS day_number")
-    encoder, cut = concurrently(
-        spark,
-        lambda: fitting.fit_encoder(rows),
-        lambda: exact_quantiles(rows, ["day_number"], [1 - withheld_share]).get("day_number"),
-    )
-    withheld = f"day_number > {sql.double(cut.values[0])}" if cut else "false"
-    release = Release(version, encoder, training.train_members(rows.where(f"NOT {withheld}"), encoder, settings))
-
-    raw_columns = {name: scoring.raw_column(name) for name in release.member_names}
-    raw = scoring.with_raw_scores(encode(rows.where(withheld), encoder), release)
-    raw = materialize(raw.selectExpr("target AS converted", *raw_columns.values()), "withheld-scores")
-    by_member = raw.selectExpr("converted", sql.unpivot(raw_columns, "member_name", "raw_score"))
-    curves = fitting.fit_curves(fitting.score_histogram(by_member))
-    members = tuple(replace(member, curve=curves.get(member.name, ())) for member in release.members)
-    release = replace(release, members=members)
-
-    blend = weights.fit_weights(scoring.with_blend(raw, release), release.member_names)
-    release = replace(release, stored_weights=blend.weights if blend else {})
-
-    swept = evaluation.sweep(scoring.with_blend(raw, release), [], "proba")
-    chosen = concurrently(
-        spark, evaluation.best_f1_threshold(swept, []).first, evaluation.high_recall_threshold(swept, []).first
-    )
-    return replace(release, thresholds=Thresholds(*(row.threshold if row else DEFAULT_THRESHOLD for row in chosen)))
-
 
 def train_release(
     sessions: DataFrame, hits: DataFrame, release_dir: str, version: str, holdout: Holdout = Holdout()
@@ -73,16 +28,40 @@ def train_release(
     release = releases.read_release(spark, release_dir)
     scored = score_holdout(rows, release, holdout)
     write_model_card(scored, release, holdout, child(release_dir, releases.MODEL_CARD_FILE))
-    best_f1, high_recall = map(sql.double, astuple(release.thresholds))
+    high_recall = sql.double(release.thresholds.high_recall)
     return scored.selectExpr(
         "session_id",
         "target",
         "proba",
-        f"{best_f1} AS thr_best_f1",
+        f"{sql.double(release.thresholds.best_f1)} AS thr_best_f1",
         f"{high_recall} AS thr_hi_recall",
         "y_hat AS y_hat_best_f1",
-        f"{sql.flag(f'proba >= {high_recall}')} AS y_hat_hi_recall",
+        f"int(proba >= {high_recall}) AS y_hat_hi_recall",
+    )
+
+
+def fit_release(
+    rows: DataFrame,
+    version: str,
+    settings: Mapping[str, MemberSettings] = DEFAULT_SETTINGS,
+    withheld_share: float = 0.25,
+) -> Release:
+    """Learn a whole release from labelled feature rows.
+
+    The members learn from the earlier days. The last days, about ``withheld_share`` of the rows, give
+    the curves, weights and thresholds, which would be too optimistic on rows that the members have seen.
+    """
+    encoder, (earlier, withheld) = concurrently(
+        rows.sparkSession, lambda: fitting.fit_encoder(rows), lambda: _split_off_last_days(rows, withheld_share)
+    )
+    release = Release(version, encoder, train_members(earlier, encoder, settings))
+    raw_scores = scoring.with_raw_scores(encode(withheld, encoder), release).selectExpr(
+        "target AS converted", *map(scoring.raw_column, release.member_names)
     )
+    raw_scores = materialize(raw_scores, "withheld-scores")
+    for complete in (_with_curves, _with_weights, _with_thresholds):
+        release = complete(release, raw_scores)
+    return release
 
 
 def score_holdout(rows: DataFrame, release: Release, holdout: Holdout) -> DataFrame:
@@ -99,68 +78,31 @@ def write_model_card(scored: DataFrame, release: Release, holdout: Holdout, path
     return metrics
 
 
-def backtest(
-    rows: DataFrame, months: Sequence[str], metrics_dir: str, settings: MemberSettings = DEFAULT_SETTINGS["lgb"]
-) -> DataFrame:
-    """Score each yyyy-MM month with a model and an encoder that know only the days before it.
+def _split_off_last_days(rows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    numbered = rows.selectExpr("*", "unix_date(date(visit_datetime)) AS day")
+    cut = exact_quantiles(numbered, ["day"], [1 - share]).get("day")
+    is_late = f"day > {sql.double(cut.values[0])}" if cut else "false"
+    return numbered.where(f"NOT {is_late}"), numbered.where(is_late)
 
-    ROC-AUC and average precision per month are written to ``metrics_dir`` as JSON lines.
-    """
 
-    def score_month(month: str) -> DataFrame:
-        period = Holdout.of_month(month)
-        history = period.training_rows(rows)
-        encoder = fitting.fit_encoder(history)
-        data = training.training_set(history, encoder)
-        release = Release(month, encoder, (Member("model", training.train_trees(data, settings)),))
-        scored = scoring.score(period.holdout_rows(rows), release).selectExpr(
-            f"{sql.string(month)} AS visit_month", "session_id", f"{data.n_sessions}L AS n_train", "target", "proba"
-        )
-        return materialize(scored, "backtest-scores")
-
-    scored = union_all(map_concurrently(rows.sparkSession, score_month, months))
-    swept = evaluation.sweep(scored.withColumnRenamed("target", "converted"), ["visit_month"], "proba")
-    write_table(evaluation.ranking_metrics(swept, ["visit_month"]), metrics_dir, "json")
-    return scored
-
-
-def tune(
-    rows: DataFrame, months: Sequence[str], grid: Mapping[str, Sequence[MemberSettings]] = DEFAULT_GRID
-) -> DataFrame:
-    """Rate each member's candidate settings by mean average precision over time-ordered folds.
+def _with_curves(release: Release, raw_scores: DataFrame) -> Release:
+    columns = {name: scoring.raw_column(name) for name in release.member_names}
+    by_member = raw_scores.selectExpr("converted", sql.unpivot(columns, "member_name", "raw_score"))
+    curves = fitting.fit_curves(fitting.score_histogram(by_member))
+    members = (replace(member, curve=curves.get(member.name, ())) for member in release.members)
+    return replace(release, members=tuple(members))
 
-    Each yyyy-MM month is one fold, validated with models that know only the days before it. Folds
-    without a conversion do not count. ``is_best`` marks one candidate per member, the first on ties.
-    """
-    spark = rows.sparkSession
-    candidates = {
-        f"{name}_{number}": (name, settings)
-        for name, choices in grid.items()
-        for number, settings in enumerate(choices)
-    }
-    every_setting = {label: settings for label, (_, settings) in candidates.items()}
-
-    def score_fold(month: str) -> DataFrame:
-        period = Holdout.of_month(month)
-        history = period.training_rows(rows)
-        encoder = fitting.fit_encoder(history)
-        release = Release(month, encoder, training.train_members(history, encoder, every_setting))
-        labels = (f"{sql.string(month)} AS fold", "target AS converted")
-        return materialize(scoring.raw_scores_by_member(period.holdout_rows(rows), release, *labels), "fold-scores")
-
-    keys = ["member_name", "fold"]
-    swept = evaluation.sweep(union_all(map_concurrently(spark, score_fold, months)), keys, "raw_score")
-    means = evaluation.ranking_metrics(swept, keys).groupBy("member_name").agg(
-        *sql.columns("count(average_precision)", "avg(average_precision)")
-    )
-    rating = dict.fromkeys(candidates, (0, None)) | {label: (n, mean) for label, n, mean in means.collect()}
-    best = {
-        max((label for label in candidates if candidates[label][0] == name), key=lambda label: rating[label][1] or 0)
-        for name in grid
-    }
-    return small_frame(
-        spark,
-        ((name, *astuple(settings), *rating[label], label in best) for label, (name, settings) in candidates.items()),
-        "member_name string, trees int, depth int, step double, feature_share double, min_leaf_conversions int, "
-        "seed int, n_folds int, mean_average_precision double, is_best boolean",
+
+def _with_weights(release: Release, raw_scores: DataFrame) -> Release:
+    fit = weights.fit_weights(scoring.with_blend(raw_scores, release), release.member_names)
+    return replace(release, stored_weights=fit.weights) if fit else release
+
+
+def _with_thresholds(release: Release, raw_scores: DataFrame) -> Release:
+    swept = evaluation.sweep(scoring.with_blend(raw_scores, release), [], "proba")
+    best_f1, high_recall = concurrently(
+        swept.sparkSession,
+        evaluation.best_f1_threshold(swept, []).first,
+        evaluation.high_recall_threshold(swept, []).first,
     )
+    return replace(release, thresholds=Thresholds(best_f1.threshold, high_recall.threshold)) if best_f1 else release

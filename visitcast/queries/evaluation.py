@@ -1,19 +1,18 @@
 """Judging members and releases on labelled scores, and choosing their thresholds."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.core.frames import small_frame
-from visitcast.core.storage import child, materialize, new_folder, read_text, safe_name, write_json
+from visitcast.core.storage import child, materialize, new_folder, safe_name
 from visitcast.functions import calendar
-from visitcast.model.settings import BEST_F1, HIGH_RECALL, Thresholds
+from visitcast.model.settings import BEST_F1, HIGH_RECALL
 from visitcast.operators import evaluation, scoring, sketches, validation
 from visitcast.operators.features import Holdout
 from visitcast.plans import training
 from visitcast.queries.inputs import features_and_model
-from visitcast.sources.releases import MODEL_CARD_FILE, THRESHOLDS_FILE
+from visitcast.sources.releases import MODEL_CARD_FILE, update_thresholds
 from visitcast.sources.tables import Tables
 
 # The two modes, another spelling and an unknown one, as callers send them.
@@ -126,8 +125,6 @@ def _choose_threshold(tables: Tables, choose: Callable, mode: str, output_dir: s
     chosen = materialize(choose(evaluation.sweep(blends, _RELEASE, scoring.RANKING_SCORE), _RELEASE), "chosen")
     registered = {release.version: release.thresholds for release in releases}
     for row in chosen.collect():
-        path = child(output_dir, safe_name(row.model_version), THRESHOLDS_FILE)
-        written = read_text(spark, path)
-        current = Thresholds.parse(written) if written else registered[row.model_version]
-        write_json(spark, path, replace(current, **{mode: row.threshold}).as_dict())
+        folder = child(output_dir, safe_name(row.model_version))
+        update_thresholds(spark, folder, registered[row.model_version], **{mode: row.threshold})
     return chosen

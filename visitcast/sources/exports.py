@@ -1,11 +1,13 @@
 """CSV export files, and the landing tables that they become."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
+from visitcast.core.frames import small_frame
 from visitcast.core.joins import join_lookup
 from visitcast.core.storage import materialize, write_table
 from visitcast.functions import sql
@@ -27,27 +29,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with each line's number from 1: ``line_no`` over all files by path, ``row_no`` in its file.
 
-    Tasks count the lines of their own file splits. Only those counts, one per split, are put in order,
-    so the lines themselves are never sorted or shuffled.
+    The lines are never sorted or shuffled. Only one count per file split is fetched, which is no more
+    than the list of splits that Spark keeps for the scan anyway.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         _file_name(),
         "value AS line_text",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
         "monotonically_increasing_id() AS position",
     )
     # Positions depend on how splits are dealt to tasks, so they are fixed before they are read twice.
     lines = materialize(lines, "export-lines")
-    splits = (
-        lines.groupBy("split")
-        .agg(*sql.columns("count(*) AS n", "max(position) AS last_position"))
-        .selectExpr(
-            "split",
-            "sum(n) OVER (ORDER BY split) - last_position AS line_offset",
-            "sum(n) OVER (PARTITION BY split.file_path ORDER BY split) - last_position AS row_offset",
-        )
-    )
-    return join_lookup(lines, materialize(splits, "export-splits"), "split", skewed=False).selectExpr(
+    splits = lines.groupBy("split").agg(*sql.columns("count(*)", "max(position)")).collect()
+
+    offsets, lines_so_far, rows_so_far = [], 0, Counter()
+    for split, size, last_position in sorted(splits):
+        lines_so_far += size
+        rows_so_far[split.path] += size
+        offsets.append((split.asDict(), lines_so_far - last_position, rows_so_far[split.path] - last_position))
+    schema = "split struct<path: string, start: bigint>, line_offset bigint, row_offset bigint"
+    return join_lookup(lines, small_frame(spark, offsets, schema), "split", skewed=False).selectExpr(
         "position + line_offset AS line_no", "position + row_offset AS row_no", "file_name", "line_text"
     )
 

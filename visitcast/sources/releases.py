@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -116,13 +117,20 @@ def read_curves(spark: SparkSession, folder: str) -> dict[str, Curve]:
     return {name: curve_from_knots(knots) for name, knots in stored.items()}
 
 
+def update_thresholds(spark: SparkSession, folder: str, initial: Thresholds, **changes: float) -> None:
+    """Change some thresholds in a release folder. The others keep their stored value, or get ``initial``."""
+    path = child(folder, THRESHOLDS_FILE)
+    stored = read_text(spark, path)
+    write_json(spark, path, replace(Thresholds.parse(stored) if stored else initial, **changes).as_dict())
+
+
 def write_release(spark: SparkSession, folder: str, release: Release) -> None:
     """Write a release as a folder. The trees come last, so a new folder loads only once it is whole."""
     if any(member.pickled for member in release.members):
         raise ReleaseError("pickled members cannot be written as trees")
     write_encoder(spark, folder, release.encoder)
     write_curves(spark, folder, {member.name: member.curve for member in release.members})
-    write_json(spark, child(folder, WEIGHTS_FILE), {"weights": release.weights})
+    write_json(spark, child(folder, WEIGHTS_FILE), {"weights": release.stored_weights or release.weights})
     write_json(spark, child(folder, THRESHOLDS_FILE), release.thresholds.as_dict())
     trees = {"version": release.version, "members": {member.name: member.trees for member in release.members}}
     write_json(spark, child(folder, TREES_FILE), trees, indent=None)
