@@ -54,3 +54,22 @@ def test_describe_and_query(spark, small_data_dir, tmp_path, capsys):
     command("query", "time_holdout_split", small_data_dir, "--output", tmp_path)
     assert (tmp_path / "files" / "split_name=train").is_dir()
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+
+
+def test_a_stream_of_json_lines_is_answered(spark, release_options, tmp_path):
+    request = {"request_id": "r", "received_at": "2022-01-10T08:30:00", "body_json": '{"features": {}}'}
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "log.json").write_text(f"{json.dumps(request)}\n" * 2)
+    command("stream", "requests", tmp_path / "inbox", tmp_path / "out", "--format", "json", *release_options)
+    command("score-requests", tmp_path / "inbox", tmp_path / "bulk", "--log", *release_options)
+    (streamed,) = spark.read.parquet(str(tmp_path / "out" / "table")).collect()
+    assert streamed.proba == spark.read.json(str(tmp_path / "bulk" / "answers")).first().proba
+
+
+def test_a_freshly_trained_release_can_backfill_a_month(spark, small_data_dir, tmp_path):
+    tables = [f"{small_data_dir}/web_sessions.parquet", f"{small_data_dir}/web_hits.parquet"]
+    command("train", *tables, tmp_path / "v9", "--version", "v9", "--holdout", "2021-12-01", "2021-12-31")
+    command("backfill", *tables, tmp_path / "archive", "--release", tmp_path / "v9", "--months", "2021-12")
+    card = json.loads((tmp_path / "v9" / releases.MODEL_CARD_FILE).read_text())
+    archived = read_archive(spark, str(tmp_path / "archive"))
+    assert (card["version"], card["metrics"]["n_sessions"]) == ("v9", archived.count())

@@ -42,6 +42,12 @@ def test_row_wise_jobs_need_no_shuffle_and_no_python(spark, small_data_dir, quer
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_only_text_tables_of_middling_size_are_dealt_out(tables, monkeypatch):
+    for sizes, expected in ((range(1, 1 << 30), 1), (range(1, 2), 0), (range(1 << 29, 1 << 30), 0)):
+        monkeypatch.setattr("visitcast.sources.tables.SPREAD_SIZES", sizes)
+        assert [shuffles(physical_plan(tables[name])) for name in ("upload_lines", "web_hits")] == [expected, 0]
+
+
 def test_lines_and_bodies_are_parsed_once(spark, tables, live_release):
     ingest = physical_plan(Landing.of_hits(spark, "unused").parse(tables["hit_csv"]))
     assert (shuffles(ingest), ingest.count("RLIKE")) == (0, 1)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 # The characters that Spark escapes in the names of partition folders.
 _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-# What Spark leaves in an output folder: part files, partition folders and hidden bookkeeping.
-_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+# What Spark leaves in an output folder besides partitions: part files, checksums and markers.
+_TABLE_ENTRY = re.compile(r"\.?(part-|_)|\.spark-staging")
 _ENTRIES_INSPECTED = 50
 
 # The one folder per application that this module makes for itself and later removes.
@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
     """The sorted names in a folder, or any ``limit`` of them; empty if it does not exist."""
     system, location = _locate(spark, folder)
@@ -83,8 +89,8 @@ def write_table(
     Spark's overwrite mode would empty whatever folder a mistyped argument names.
     """
     for name in list_names(rows.sparkSession, path, _ENTRIES_INSPECTED):
-        if not _TABLE_ENTRY.match(name):
-            raise FileExistsError(f"{path} is not a table written by Spark: it holds {name}")
+        if not _TABLE_ENTRY.match(name) and name.partition("=")[0] not in partition_by:
+            raise FileExistsError(f"{path} is not an earlier version of this table: it holds {name}")
     writer = rows.write.option("partitionOverwriteMode", "static").options(**options)
     writer.save(path, file_format, "overwrite", list(partition_by) or None)
 

@@ -9,11 +9,11 @@ from visitcast.core.frames import keep_last, union_all
 from visitcast.core.joins import join_lookup
 from visitcast.core.storage import child, list_names, materialize, safe_name, scratch_folder, write_table
 from visitcast.functions import calendar, sql
-from visitcast.model.categories import CategoryMap
 from visitcast.model.release import Release
 from visitcast.operators import activity, features, pooling, scoring
 from visitcast.sources import predictions, releases
 from visitcast.sources.keyed_table import KeyedTable
+from visitcast.sources.statistics import KEPT_FILE
 
 
 def monthly_loads(rows: DataFrame) -> dict[str, DataFrame]:
@@ -86,17 +86,13 @@ class PredictionStore:
         if load_name in earlier_loads:
             return
         write_table(activity.tally(hits), self._tally_folder(load_name))
-        touched, tallies = features.kept_sessions(sessions), self._tallies([load_name])
+        offered = features.kept_sessions(sessions)
         if earlier_loads:
-            touched = materialize(self._touched_sessions(touched, tallies), "touched-sessions")
-            history = join_lookup(
-                self._tallies([*earlier_loads, load_name]), touched.select("session_id"), "session_id", "left_semi"
-            )
-            tallies = history.groupBy(*activity.TALLY_KEY).agg(*sql.columns("sum(n) AS n"))
+            visits = self._touched_visits(offered, load_name, earlier_loads)
         else:
-            touched = touched.selectExpr("*", "string(NULL) AS first_load")
-        visits = materialize(activity.with_activity(touched, activity.summarise(tallies)), "visits")
-        kept = self._kept_categories(fit_on=None if earlier_loads else visits)
+            visits = self._first_visits(offered, load_name)
+            releases.write_category_map(self.spark, child(self.folder, KEPT_FILE), pooling.fit_pools(visits))
+        kept = releases.read_category_map(self.spark, child(self.folder, KEPT_FILE))
         name = sql.string(load_name)
         scored = scoring.score(features.with_model_features(visits, kept), self.release).withColumns(
             sql.named({"first_load": f"coalesce(first_load, {name})", "last_load": name})
@@ -109,6 +105,18 @@ class PredictionStore:
         outcome = f"CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'untouched' END"
         return self.table.read().selectExpr("session_id", "proba", "y_hat", f"{outcome} AS outcome")
 
+    def _first_visits(self, offered: DataFrame, load_name: str) -> DataFrame:
+        visits = activity.with_activity(offered, activity.summarise(self._tallies([load_name])))
+        return materialize(visits, "visits").selectExpr("*", "string(NULL) AS first_load")
+
+    def _touched_visits(self, offered: DataFrame, load_name: str, earlier_loads: Sequence[str]) -> DataFrame:
+        """The sessions that a load touches, with their activity over all loads."""
+        touched = materialize(self._touched_sessions(offered, self._tallies([load_name])), "touched-sessions")
+        tallies = self._tallies([*earlier_loads, load_name])
+        history = join_lookup(tallies, touched.select("session_id"), "session_id", "left_semi")
+        totals = history.groupBy(*activity.TALLY_KEY).agg(*sql.columns("sum(n) AS n"))
+        return activity.with_activity(touched, activity.summarise(totals))
+
     def _touched_sessions(self, offered: DataFrame, new_tallies: DataFrame) -> DataFrame:
         """The current row of each session that gets a later row or new hits."""
         visit = f"struct({', '.join(self.VISIT)}) AS visit"
@@ -128,12 +136,6 @@ class PredictionStore:
             .select("session_id", "visit.*", "first_load")
         )
 
-    def _kept_categories(self, fit_on: DataFrame | None) -> CategoryMap:
-        path = child(self.folder, "kept_categories.json")
-        if fit_on is not None:
-            releases.write_category_map(self.spark, path, pooling.fit_pools(fit_on))
-        return releases.read_category_map(self.spark, path)
-
     def _tally_folder(self, load_name: str) -> str:
         return child(self.folder, "tallies", f"load={safe_name(load_name)}")
 

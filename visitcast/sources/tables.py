@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import schemas
 from visitcast.core.session import apply_defaults
-from visitcast.core.storage import child
+from visitcast.core.storage import child, stored_bytes
 from visitcast.model.members import Curve
 from visitcast.model.release import Encoder, Release, ReleaseError
 from visitcast.sources import releases
@@ -26,6 +26,11 @@ TABLE_SCHEMAS = {
     "calibration_knots": schemas.CALIBRATION_KNOTS,
 }
 
+# Rows of these tables take a few bytes on disk but much work to parse. Between these sizes a table keeps
+# one core busy for long, yet gives too few scan tasks for the others, so it is dealt out first.
+_COSTLY_TO_PARSE = ("upload_lines", "form_entries")
+SPREAD_SIZES = range(1 << 20, 64 << 20)
+
 
 class Tables:
     """Reads the tables of a data folder with their declared schemas: ``tables["web_hits"]``."""
@@ -35,7 +40,10 @@ class Tables:
         self.data_dir = data_dir
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        if table in _COSTLY_TO_PARSE and stored_bytes(self.spark, self.path(table)) in SPREAD_SIZES:
+            return rows.hint("rebalance")
+        return rows
 
     def path(self, table: str) -> str:
         """Where a table is stored."""

@@ -9,7 +9,7 @@ from visitcast.operators.uploads import with_header
 from visitcast.sources.exports import read_numbered_lines
 
 # A long upload is written in parts, so that no single task has to write all of it.
-ROWS_PER_PART = 1_000_000
+ROWS_PER_PART = 100_000
 
 
 def read_upload_files(spark: SparkSession, path: str, mode: str) -> tuple[DataFrame, DataFrame]:
