@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import TOY_RELEASE, assert_same_rows, file_versions, frame, settings
+from tests.support import TOY_RELEASE, assert_same_rows, file_versions, frame
 from visitcast import schemas
+from visitcast.core.session import temporary_settings
 from visitcast.functions.parsing import BYTE_ORDER_MARK
 from visitcast.plans import batch
 from visitcast.sources import exports, predictions
@@ -24,7 +25,8 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "a b+%.csv").write_text("\r\n".join(lines[:400]) + "\r\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(lines[400:500]).encode()))
     (tmp_path / "c.csv").write_text("\n".join(lines[500:]) + "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"}
+    with temporary_settings(spark, tiny_splits):
         numbered = sorted(exports.read_numbered_lines(spark, str(tmp_path)).collect())
     assert [(row.line_no, row.line_text) for row in numbered] == list(enumerate(lines, 1))
     assert [row.row_no for row in numbered] == [*range(1, 401), *range(1, 101), *range(1, 401)]

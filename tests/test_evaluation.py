@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import by_key, frame, roc_auc, settings
+from tests.support import by_key, frame, roc_auc
 from visitcast.core import cumulative
+from visitcast.core.session import temporary_settings
 from visitcast.operators import evaluation
 
 SCORES = "segment string, score double, converted int"
@@ -14,7 +15,7 @@ SCORES = "segment string, score double, converted int"
 
 @pytest.fixture(autouse=True, scope="module")
 def many_ranges(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -11,7 +11,8 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from tests.support import evaluate, settings
+from tests.support import evaluate
+from visitcast.core.session import temporary_settings
 from visitcast.functions import calendar, csv_text, json_text, models, parsing, sql
 from visitcast.functions.parsing import BYTE_ORDER_MARK
 
@@ -22,7 +23,7 @@ def check(spark, expression, cases, kind="string"):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
 def either_mode(request, spark):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 

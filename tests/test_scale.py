@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, physical_plan
 from visitcast.core import joins, storage
+from visitcast.core.session import temporary_settings
 from visitcast.operators import activity, requests
 from visitcast.queries import features, monitoring, serving
 from visitcast.sources.exports import Landing
@@ -32,7 +33,7 @@ def test_the_hit_log_is_read_once_narrowly_and_combined_before_each_shuffle(tabl
 
 
 def test_the_join_and_the_uniqueness_check_reuse_earlier_shuffles(spark, small_data_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles(physical_plan(features.sessions_with_activity(spark, small_data_dir))) == 3
 
 
@@ -69,7 +70,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, monkeypatch,
 
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     monkeypatch.setattr(joins, "SALTED_KEYS", 5)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         salted = joins.join_lookup(rows, lookup, "key", how)
         assert "Broadcast" not in physical_plan(salted)
         placed = salted.selectExpr("*", "spark_partition_id() AS task").collect()

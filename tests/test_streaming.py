@@ -8,20 +8,21 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import TOY_RELEASE, assert_same_rows, frame, hits_frame, sessions_frame, settings
+from tests.support import TOY_RELEASE, assert_same_rows, frame, hits_frame, sessions_frame
 from visitcast import schemas
+from visitcast.core.session import temporary_settings
 from visitcast.model.members import Leaf, Member, Split
 from visitcast.operators import activity, features, requests, scoring
 from visitcast.sources.keyed_table import KeyedTable
 from visitcast.streaming.ingest import HitIngest
-from visitcast.streaming.job import STREAM_DEFAULTS, read_stream
+from visitcast.streaming.job import CHAINED_AGGREGATIONS, STREAM_DEFAULTS, read_stream
 from visitcast.streaming.requests import RequestMonitor, RequestScoring
 from visitcast.streaming.sessions import SessionActivity, SessionScores
 
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -81,7 +82,7 @@ def test_activity_is_exact_even_if_a_batch_is_repeated_after_a_crash(spark, tmp_
     latest = hits.groupBy("session_id").agg({"loaded_at": "max"})
     expected = activity.summarise(activity.tally(hits)).join(latest, "session_id")
     assert_same_rows(job.read().collect(), expected.collect())
-    assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
+    assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS | CHAINED_AGGREGATIONS)
 
 
 def test_the_score_stream_can_restart_with_another_release(spark, tmp_path):

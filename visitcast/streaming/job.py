@@ -1,29 +1,33 @@
 """What the streaming jobs share: their input, their state, their sinks and how they are started."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitcast.core.session import temporary_settings, unless_set
 from visitcast.core.storage import child
 from visitcast.functions import sql
 from visitcast.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1000
 
+# State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
 STREAM_DEFAULTS = {
-    # State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Spark refuses to aggregate the output of ``running_groups`` again unless it is told that repeated
-    # rows are expected.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
+# Spark refuses to aggregate the output of ``running_groups`` again unless told that repeated rows are expected.
+CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_starting = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
@@ -57,7 +61,7 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _settings_unless_set(self.spark, STREAM_DEFAULTS):
+        with _starting, temporary_settings(self.spark, unless_set(self.spark, STREAM_DEFAULTS) | CHAINED_AGGREGATIONS):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_dir).start()
 
     def _on_change(self, groups: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
@@ -83,16 +87,3 @@ class UpsertJob(StreamJob):
     def _upsert(self, changed: DataFrame, batch: int) -> None:
         """The rows are totals, not increments, so a repeated batch does no harm."""
         self.table.upsert(changed, f"batch{batch}")
-
-
-@contextmanager
-def _settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a stream starts. The stream keeps a copy, and the session is left as it was."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
