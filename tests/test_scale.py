@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, physical_plan
 from visitcast.core import joins, storage
 from visitcast.core.session import temporary_settings
 from visitcast.operators import activity, requests
-from visitcast.queries import features, monitoring, serving
+from visitcast.queries import evaluation, features, monitoring, serving
 from visitcast.sources.exports import Landing
 from visitcast.sources.tables import Tables
 
@@ -32,6 +32,21 @@ def test_the_hit_log_is_read_once_narrowly_and_combined_before_each_shuffle(tabl
     assert "ObjectHashAggregate" not in plan
 
 
+def test_a_crawler_with_countless_values_is_spread_and_counted_in_full(spark):
+    hits = spark.range(0, 90_000, numPartitions=6).selectExpr(
+        "IF(id % 3 = 0, 'crawler', string(id DIV 9)) AS session_id",
+        "string(id) AS event_action",
+        "concat('/cars/kia/m', IF(id < 6, 'odel', string(id))) AS hit_page_path",
+    )
+    tallies = activity.tally(hits)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = tallies.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    sizes = [size for _, size in per_task]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+    crawler = activity.summarise(tallies).where("session_id = 'crawler'").first()
+    assert crawler == ("crawler", 0, 30_000, 30_000, "kia", "model", 1, 29_999, 1)
+
+
 def test_the_join_and_the_uniqueness_check_reuse_earlier_shuffles(spark, small_data_dir):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles(physical_plan(features.sessions_with_activity(spark, small_data_dir))) == 3
@@ -43,6 +58,11 @@ def test_row_wise_jobs_need_no_shuffle_and_no_python(spark, small_data_dir, quer
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_calibration_knots_are_constants_in_the_plan(spark, small_data_dir):
+    plan = physical_plan(evaluation.calibrate_scores(spark, small_data_dir))
+    assert "aggregate(" in plan and "split(" not in plan
+
+
 def test_only_text_tables_of_middling_size_are_dealt_out(tables, monkeypatch):
     for sizes, expected in ((range(1, 1 << 30), 1), (range(1, 2), 0), (range(1 << 29, 1 << 30), 0)):
         monkeypatch.setattr("visitcast.sources.tables.SPREAD_SIZES", sizes)
