@@ -80,7 +80,7 @@ class SpanTagger:
         for size in np.unique(sizes):
             stretches = firsts[sizes == size]
             scores = cores[stretches[:, None] + np.arange(size)].reshape(len(stretches), size * CORE, -1)
-            for first, tags in zip(stretches, self.network.best_tags(scores.transpose(1, 2, 0).copy()).T):
+            for first, tags in zip(stretches, self._decode_stretches(scores)):
                 owner = owners[first]
                 origin = (numbers[first] - first_windows[owner]) * CORE - MARGIN
                 spans[owner] += self._spans(tags, int(origin), len(texts[owner]))
@@ -93,6 +93,12 @@ class SpanTagger:
             eventful = np.flatnonzero(self.network.has_span(scores))
             yield start + eventful, scores[MARGIN:-MARGIN, :, eventful].transpose(2, 0, 1)
 
+    def _decode_stretches(self, scores: np.ndarray) -> np.ndarray:
+        """The tags by stretch and position. The windows on both sides found nothing, so paths enter and leave outside."""
+        bordered = np.pad(scores.transpose(1, 2, 0), ((1, 1), (0, 0), (0, 0)))
+        bordered[[0, -1], 1:] = -np.inf
+        return self.network.best_tags(bordered)[1:-1].T
+
     def _spans(self, tags: np.ndarray, origin: int, text_length: int) -> Iterator[Span]:
         kinds = (tags + 1) // 2
         cuts = np.append(np.flatnonzero(changes(kinds) | (tags % 2 == 1)), len(tags)).tolist()

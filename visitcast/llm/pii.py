@@ -21,7 +21,7 @@ from visitcast.llm.tasks import expand_texts
 MAX_EXAMPLES = 4000
 SNIPPET_CHARS = 200
 
-_LABELLED = "text string, spans array<struct<kind string, start long, end long>>"
+LABELLED_SCHEMA = "text string, spans array<struct<kind string, start long, end long>>"
 _FOUND = "spans array<struct<kind string, start long, end long, is_standard boolean>>"
 
 
@@ -40,15 +40,15 @@ def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, seed: in
     prose = sorted(row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect())
 
     chance = Random(seed)
-    prose += [made_up("* *, * * *. * * * * *.", chance) for _ in range(n_examples // 20)]
-    return small_frame(docs.sparkSession, [_plant(prose, chance) for _ in range(n_examples)], _LABELLED)
+    prose += [made_up("* *, * * *. * * * * *.", chance) for _ in range(1 + n_examples // 20)]
+    return small_frame(docs.sparkSession, [_plant(prose, chance) for _ in range(n_examples)], LABELLED_SCHEMA)
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> SpanTagger:
     """Train on at most ``max_examples`` short texts, chosen by a hash, and their spans (kind, start, end) of any kinds."""
     usable = labelled.select("text", "spans").where("text IS NOT NULL")
     sample = usable.orderBy(F.xxhash64("text", "spans"), "text").limit(max_examples).collect()
-    examples = [(text, [Span(*span) for span in spans or () if span and None not in span]) for text, spans in sample]
+    examples = [(text, [Span(*span) for span in spans or () if span and None not in tuple(span)]) for text, spans in sample]
     return SpanTagger.train(examples, steps)
 
 
