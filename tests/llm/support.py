@@ -10,9 +10,11 @@ TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 
 # Besides the usual columns, some whose names the operators use for their own purposes, with other types.
 CLASHING = ("id", "doc", "key", "keys", "shard", "score", "place", "row", "queue", "fingerprint", "leaking_id", "_salt")
-DOCUMENTS = ", ".join(["doc_id long, text string, source string, n_chars long", *(f"{name} string" for name in CLASHING)])
+DOCUMENTS = ", ".join(
+    ["doc_id long, text string, source string, n_chars long", *(f"{name} string" for name in CLASHING)]
+)
 
-ODD_TEXTS = [None, "", " ", "\n", "\r\n\t\x0b\x0c", "a", "\x00", "É İ ß ǅ", "🚗   x", "日本語のテキスト", "1.5"]
+ODD_TEXTS = [None, "", " ", "\n", "\r\n\t\x0b\x0c", "a", "\x00", "É İ ß ǅ", "🚗 \u00a0\u2003x", "日本語のテキスト", "1.5"]
 
 
 def docs_frame(spark, rows):

@@ -32,7 +32,16 @@ CLEAN = {
     "only slots": " ".join(map(str, range(100, 120))),
     "too short an item": "yes",
 }
-ITEMS = [ORIGINAL, ORIGINAL, "Name the largest inland sea.", LEAKING["ideographs"], " ".join(map(str, range(20))), "Yes", "", None]
+ITEMS = [
+    ORIGINAL,
+    ORIGINAL,
+    "Name the largest inland sea.",
+    LEAKING["ideographs"],
+    " ".join(map(str, range(20))),
+    "Yes",
+    "",
+    None,
+]
 
 
 def benchmark_frame(spark, texts):
@@ -56,8 +65,12 @@ def test_consistent_variants_leak_and_others_do_not(spark):
 def test_odd_long_and_repeated_rows(spark):
     halves = ORIGINAL.split()[:10], ORIGINAL.split()[10:20]
     clean = [*enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (21, " ".join(halves[0])), (22, " ".join(halves[1]))]
-    leaking = [(30, f"{prose(1, 100_000)} {'x' * 100_000} {ORIGINAL}"), (31, ORIGINAL), (31, ORIGINAL), (None, ORIGINAL)]
-    kept = decontamination.drop_contaminated(docs_frame(spark, clean + leaking).coalesce(1), benchmark_frame(spark, ITEMS))
+    leaking = [
+        (30, f"{prose(1, 100_000)} {'x' * 100_000} {ORIGINAL}"), (31, ORIGINAL), (31, ORIGINAL), (None, ORIGINAL)
+    ]
+    kept = decontamination.drop_contaminated(
+        docs_frame(spark, clean + leaking).coalesce(1), benchmark_frame(spark, ITEMS)
+    )
     assert_same_rows(kept.collect(), docs_frame(spark, clean).collect())
 
 

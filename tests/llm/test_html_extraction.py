@@ -31,8 +31,8 @@ def extracted(tree, page):
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Site</header><nav>{LINKS}</nav><article>{ARTICLE}</article><aside>{OTHER}</aside><footer>Bye</footer>",
-        f'<div id="cookieBar">{OTHER}</div><div class="post">{ARTICLE}</div><div class="comments"><p>{SECOND}</p></div>',
+        f"<header>Site</header><nav>{LINKS}</nav><article>{ARTICLE}</article><aside>{OTHER}</aside><footer>Bye",
+        f'<div id="cookieBar">{OTHER}</div><div class="post">{ARTICLE}</div><div class="comments"><p>{SECOND}</div>',
         f"<main>{ARTICLE}<form><p>{OTHER}</p><button>Go</button></form><div class='ad-slot'>{OTHER}</div></main>",
         f"<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div><ul>{LINKS}</ul></div><div>Copyright some site</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<td>Buy this now</table>",
@@ -48,10 +48,13 @@ def test_the_article_is_found_in_unseen_layouts(tree, page):
     ("page", "blocks"),
     [
         ("<p>a &amp;lt; b&#33; &eacute;\n\t c&nbsp;d<p>e<b>f</b> g", ["a &lt; b! é c d", "ef g"]),
-        ('<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>c -->one<br>two<br> <br>3', ["one two", "3"]),
+        (
+            '<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>c -->one<br>two<br> <br>3',
+            ["one two", "3"],
+        ),
         ('<p hidden>a</p><div style="display: none"><p>b</div>c<svg><text>d</text></svg>', ["c"]),
         ("</div></p>a < b<![bogus[ c ]]><div>d</span>", ["a < b", "d"]),
-        ("a&#" + "9" * 5000 + ";", ["a�"]),
+        ("a&#" + "9" * 5000 + ";", ["a\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=["references", "code and breaks", "hidden", "broken", "endless reference", "deep nesting"],

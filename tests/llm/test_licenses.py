@@ -15,10 +15,10 @@ def assert_base_columns(rows, texts):
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        found = [(n, label) for phrase, label in BASE.items() for n in range(len(words)) if tuple(words[n : n + len(phrase)]) == phrase]
-        places, labels = [place for place, _ in found], {label for _, label in found}
-        expected = len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted(labels))
-        assert rows[doc_id][1:6] == expected
+        found = [(n, phrase) for phrase in BASE for n in range(len(words)) if (*words[n : n + len(phrase)],) == phrase]
+        places, labels = [place for place, _ in found], {BASE[phrase] for _, phrase in found}
+        ends = min(places, default=None), max(places, default=None)
+        assert rows[doc_id][1:6] == (len(words), len(found), *ends, ",".join(sorted(labels)))
         assert labels <= set(rows[doc_id].labels.split(",")) and 0 <= rows[doc_id].score <= 1
 
 
@@ -27,7 +27,13 @@ def test_the_query_finds_every_base_phrase(spark, corpus_dir, corpus_texts):
 
 
 def test_odd_and_long_texts(spark, tmp_path):
-    texts = [*ODD_TEXTS, "CC-BY cc_by\ncc cc by", "écc by cc byé cc by", "ALL RIGHTS RESERVED", "Lesser General Public License"]
+    texts = [
+        *ODD_TEXTS,
+        "CC-BY cc_by\ncc cc by",
+        "écc by cc byé cc\u00a0by",
+        "ALL RIGHTS RESERVED",
+        "Lesser General Public License",
+    ]
     texts.append(f"{prose(1, 50_000)} general public license")
     docs_frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     assert_base_columns(by_key(queries.license_report(spark, str(tmp_path)), "doc_id"), dict(enumerate(texts)))

@@ -50,7 +50,9 @@ def test_insertions_and_deletions_are_reversible_and_survive_storing(spark, tmp_
 def test_odd_long_and_repeated_rows(spark):
     long_text = prose(1, 50_000).replace(" ", " x\n")
     staying = [*enumerate(ODD_TEXTS), (20, "twice\ntwice"), (20, "twice\ntwice"), (21, "É\n\n"), (22, "é\n\n")]
-    changing = {(30, " Menu\t\r\nkeep\nmenu"): "keep", (None, "MENU"): "", (31, f"{long_text}\nmenu\n"): f"{long_text}\n"}
+    changing = {
+        (30, " Menu\t\r\nkeep\nmenu"): "keep", (None, "MENU"): "", (31, f"{long_text}\nmenu\n"): f"{long_text}\n"
+    }
     docs = docs_frame(spark, [*staying, *changing])
     expected = docs_frame(spark, [*staying, *((doc_id, text) for (doc_id, _), text in changing.items())])
     assert_same_rows(line_dedup.drop_frequent_lines(docs, 2).collect(), expected.collect())

@@ -49,7 +49,9 @@ def test_standard_formats_match_the_plain_patterns_on_random_text():
         assert list(pii_formats.standard_spans(symbols_of(text))) == list(plain_spans(text))
 
 
-def test_the_query_keeps_all_standard_spans_and_leaves_other_documents_alone(spark, corpus_dir, corpus_texts, tagger, monkeypatch):
+def test_the_query_keeps_all_standard_spans_and_leaves_other_documents_alone(
+    spark, corpus_dir, corpus_texts, tagger, monkeypatch
+):
     monkeypatch.setattr(pii, "fit_tagger", lambda _: tagger)
     rows = by_key(queries.personal_data(spark, corpus_dir), "doc_id")
     assert rows.keys() == corpus_texts.keys()
@@ -119,6 +121,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     network.transitions += chance.normal(0, 1, (3, 3))
     scores = chance.normal(0, 1, (5, 3, 40)) + np.array([1.5, 0, 0])[:, None]
     paths = np.array([path for path in np.ndindex(*[3] * 5) if (0, 2) not in zip(path, path[1:])])
-    totals = scores[np.arange(5), paths].sum(axis=1) + network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
+    moves = network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    totals = scores[np.arange(5), paths].sum(axis=1) + moves[:, None]
     best = paths[totals.argmax(axis=0)]
     assert (network.best_tags(scores).T == best).all() and (network.has_span(scores) == best.any(axis=1)).all()

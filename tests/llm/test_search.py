@@ -11,7 +11,9 @@ from visitcast.llm import queries, search
 
 def vectors_frame(spark, rows):
     records = ({"vec_id": vec_id, "embedding": vector, "id": "mine"} for vec_id, vector in rows)
-    return search.quantize(frame(spark, "vec_id long, embedding array<float>, id string, terms int, score int", records))
+    return search.quantize(
+        frame(spark, "vec_id long, embedding array<float>, id string, terms int, score int", records)
+    )
 
 
 def brute_force(rows, k):
@@ -33,7 +35,9 @@ def test_ties_and_a_dominant_vector_across_many_shards(spark):
     coarse[::3] = coarse[0]
     rows = list(enumerate(coarse.tolist()))
     vectors = vectors_frame(spark, rows)
-    assert sorted(search.top_k(vectors, vectors, 3, shard_rows=60, tile_rows=50).collect()) == list(brute_force(rows, 3))
+    assert sorted(
+        search.top_k(vectors, vectors, 3, shard_rows=60, tile_rows=50).collect()
+    ) == list(brute_force(rows, 3))
 
 
 def test_odd_huge_and_repeated_vectors(spark):

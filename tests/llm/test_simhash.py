@@ -31,7 +31,9 @@ def plain_components(nodes, links):
 
 def test_the_query_matches_comparing_all_pairs(spark, corpus_dir, corpus_texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in corpus_texts.items()}
-    roots = plain_components(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2))
+    roots = plain_components(
+        prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
+    )
     expected = [(doc_id, f"{value:016x}", roots[doc_id]) for doc_id, value in prints.items()]
     assert_same_rows(queries.near_duplicates(spark, corpus_dir).collect(), expected)
 
@@ -48,7 +50,9 @@ def test_anchors_find_each_close_pair_exactly_once(spark, distance):
         bits = [63, 0, *chance.sample(range(1, 63), 5)]
         values |= {centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randrange(4))) for _ in range(20)}
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    pairs = simhash.close_pairs(frame(spark, "fingerprint long", [{"fingerprint": value} for value in signed * 2]), distance)
+    pairs = simhash.close_pairs(
+        frame(spark, "fingerprint long", [{"fingerprint": value} for value in signed * 2]), distance
+    )
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     assert sorted(tuple(sorted(pair)) for pair in pairs.collect()) == expected
 

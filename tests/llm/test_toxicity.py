@@ -16,7 +16,9 @@ def terms(text):
     return dict(LEXICON.matches(text.encode())[1])
 
 
-@pytest.mark.parametrize("text", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​iot", "@idiots!!", "idiot$$$"])
+@pytest.mark.parametrize(
+    "text", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "@idiots!!", "idiot$$$"]
+)
 def test_disguises_are_seen_through(text):
     assert terms(f"you {text}.") == {"idiot*": 1}
 

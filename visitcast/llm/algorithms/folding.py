@@ -18,7 +18,7 @@ LOOK_ALIKES = {
 }
 
 # Digits and signs, and the letters that they replace. The upright ones may mean i or l and are all written 1.
-SUBSTITUTIONS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "1", "|": "1"}
+SUBSTITUTIONS = dict(zip("0345789@$!|", "oeastbgas11"))
 
 _INSIDE_WORDS = str.maketrans(SUBSTITUTIONS)
 _AT_WORD_EDGES = str.maketrans({sign: letter for sign, letter in SUBSTITUTIONS.items() if sign not in "@!|"})

@@ -110,7 +110,9 @@ class LstmCrf:
             d_emissions += d_output @ outputs[:, EMBEDDING_SIZE:].swapaxes(1, 2)
             d_hidden = d_hidden + self.emissions[:, :, :-1].swapaxes(1, 2) @ d_output
             d_cell = d_cell + d_hidden * expose * (1 - squashed**2)
-            d_sums = np.concatenate((d_cell * candidate, d_cell * cell_before, d_hidden * squashed, d_cell * admit), axis=1)
+            d_sums = np.concatenate(
+                (d_cell * candidate, d_cell * cell_before, d_hidden * squashed, d_cell * admit), axis=1
+            )
             logistic = gates[:, : 3 * HIDDEN_SIZE]
             d_sums *= np.concatenate((2 * logistic * (1 - logistic), 1 - candidate**2), axis=1)
             d_gates += d_sums @ inputs.swapaxes(1, 2)
@@ -120,7 +122,9 @@ class LstmCrf:
             d_hidden, d_cell = d_inputs[:, EMBEDDING_SIZE:-1], d_cell * retain
         d_embeddings = np.array([np.bincount(symbols.ravel(), row.ravel(), N_SYMBOLS) for row in d_embedded])
         n_windows = symbols.shape[1]
-        return loss / n_windows, [gradient / n_windows for gradient in (d_embeddings, d_gates, d_emissions, d_transitions)]
+        return loss / n_windows, [
+            gradient / n_windows for gradient in (d_embeddings, d_gates, d_emissions, d_transitions)
+        ]
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
         """One step of Adam per batch of symbols and tags."""

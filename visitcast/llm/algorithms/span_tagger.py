@@ -87,14 +87,14 @@ class SpanTagger:
         return [sorted(found, key=lambda span: span.start) for found in spans]
 
     def _eventful_cores(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of the windows whose best path has a span, and their cores' scores by window, position and tag."""
+        """The windows whose best path has a span, and their cores' scores by window, position and tag."""
         for start in range(0, len(windows), WINDOWS_PER_STEP):
             scores = self.network.tag_scores(windows[start : start + WINDOWS_PER_STEP].T.astype(np.intp, order="C"))
             eventful = np.flatnonzero(self.network.has_span(scores))
             yield start + eventful, scores[MARGIN:-MARGIN, :, eventful].transpose(2, 0, 1)
 
     def _decode_stretches(self, scores: np.ndarray) -> np.ndarray:
-        """The tags by stretch and position. The windows on both sides found nothing, so paths enter and leave outside."""
+        """The tags by stretch and position. The windows beside a stretch found nothing, so its ends are "outside"."""
         bordered = np.pad(scores.transpose(1, 2, 0), ((1, 1), (0, 0), (0, 0)))
         bordered[[0, -1], 1:] = -np.inf
         return self.network.best_tags(bordered)[1:-1].T

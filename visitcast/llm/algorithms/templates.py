@@ -16,14 +16,14 @@ WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen"""
 UNITS = """mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches ft foot feet yard
-    yards mile miles mg g kg gram grams kilogram kilograms ounce ounces oz lb lbs pound pounds ton tons ml l liter liters
-    litre litres cup cups gallon gallons second seconds minute minutes hour hours day days week weeks month months year
-    years cent cents dollar dollars euro euros yen rupees mph kph degrees percent"""
+    yards mile miles mg g kg gram grams kilogram kilograms ounce ounces oz lb lbs pound pounds ton tons ml l liter
+    liters litre litres cup cups gallon gallons second seconds minute minutes hour hours day days week weeks month
+    months year years cent cents dollar dollars euro euros yen rupees mph kph degrees percent"""
 PRONOUNS = "he she they him her them his hers their himself herself themselves"
 # Words that often open a sentence, and so have a capital without being names.
 COMMON_WORDS = """a after all also an and are as at because before but by calculate can compute determine did do does
-    during each every find first for from given how i if in is it its later let next now of on or so solve suppose that the
-    then there these this to today was we were what when where which while who why will with yesterday you"""
+    during each every find first for from given how i if in is it its later let next now of on or so solve suppose
+    that the then there these this to today was we were what when where which while who why will with yesterday you"""
 
 _OTHER, _LETTER, _DIGIT, _IDEOGRAPH = range(4)
 _TABLE_POINTS = 0x20001
@@ -51,7 +51,9 @@ def tokenize(texts: list[str]) -> Tokens:
     is_unit[offsets[offsets < len(literal)]] = False
     conditions = [is_number, is_unit, role == PRONOUN, is_capitalised & (role < 0)]
     kinds = np.select(conditions, [NUMBER, UNIT, PRONOUN, NAME], WORD).astype(np.uint8)
-    return Tokens(offsets, kinds, literal, np.where(kinds == WORD, literal, scramble(np.arange(5, dtype=np.uint64))[kinds]))
+    return Tokens(
+        offsets, kinds, literal, np.where(kinds == WORD, literal, scramble(np.arange(5, dtype=np.uint64))[kinds])
+    )
 
 
 def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:

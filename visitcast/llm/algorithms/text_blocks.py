@@ -7,19 +7,25 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by how they affect the flow of text. All others start and end a block.
-INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp script small
-    span strike strong style sub sup time tt u var wbr""".split())
+INLINE = set(
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp script small span "
+    "strike strong style sub sup time tt u var wbr".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+INVISIBLE = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 # Elements, ARIA roles and words in classes or ids by which pages mark their furniture and their content.
 FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer foot footer header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split())
+FURNITURE_WORDS = set(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies dialog disclaimer foot footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
+)
 CONTENT_TAGS = {"article", "main"}
 CONTENT_WORDS = set("article content entry main post story".split())
 
@@ -73,7 +79,7 @@ class _Block(NamedTuple):
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The visible blocks of a page in order, with references decoded and white space made single spaces."""
     reader = _BlockReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("<! [", html)))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("<! [", html)))
     reader.close()
     reader.end_block()
     blocks = reader.blocks
@@ -104,7 +110,8 @@ def _inherit_marks(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.plain_words += element.plain_words
         element.parent.holds_title |= element.holds_title
     for element in elements[1:]:
-        is_wrapper = element.tag != "header" and element.holds_title and 2 * element.plain_words > elements[0].plain_words
+        holds_most = 2 * element.plain_words > elements[0].plain_words
+        is_wrapper = holds_most and element.holds_title and element.tag != "header"
         element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
         element.content_mark = max(element.content_mark, element.parent.content_mark)
         flows = element.tag in INLINE or element.tag in PARAGRAPHS
@@ -126,7 +133,9 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             # One line break is white space; two make a paragraph.
-            self.end_block() if self._after_break else self.handle_data(" ")
+            if self._after_break:
+                self.end_block()
+            self.handle_data(" ")
             self._after_break = True
             return
         if tag not in INLINE and not self._current.is_hidden:

@@ -74,7 +74,9 @@ def find_leaks(
             F.expr(n_covered("collect_set(IF(is_literal, place, NULL))")).alias("n_literal"),
         )
         .where(f"n_matched >= least(n_tokens, {min_tokens})")
-        .selectExpr("doc_id", "item_id", "n_matched", "n_matched / n_tokens AS coverage", "n_literal = n_matched AS is_verbatim")
+        .selectExpr(
+            "doc_id", "item_id", "n_matched", "n_matched / n_tokens AS coverage", "n_literal = n_matched AS is_verbatim"
+        )
     )
 
 
@@ -82,7 +84,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Dat
     """Per row: doc_id, contaminated, and the n_items and largest coverage that ``find_leaks`` gives; else zeros."""
     leaks = find_leaks(docs, benchmark, **settings).groupBy(F.col("doc_id").alias("leaking_id"))
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
-    joined = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left").fillna(0, ["n_items", "coverage"])
+    joined = docs.select("doc_id").join(
+        leaks, F.expr("doc_id <=> leaking_id"), "left"
+    ).fillna(0, ["n_items", "coverage"])
     return joined.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "coverage")
 
 
@@ -128,7 +132,9 @@ def _readings(tokens: Tokens, width: int) -> Iterator[tuple[bool, np.ndarray]]:
     yield False, window_hashes(tokens.template, width)
 
 
-def _window_rows(tokens: Tokens, width: int, is_literal: bool, hashes: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+def _window_rows(
+    tokens: Tokens, width: int, is_literal: bool, hashes: np.ndarray, starts: np.ndarray
+) -> list[pa.Array]:
     """The text numbers and the columns of those of these windows that lie within one text and say enough."""
     texts = np.searchsorted(tokens.offsets, starts, "right") - 1
     members = starts[:, None] + np.arange(width)

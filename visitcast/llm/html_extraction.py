@@ -45,10 +45,16 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, d
     """
 
     def blocks_of(pages: list[bytes]) -> tuple:
-        blocks = [(page, *block) for page, html in enumerate(pages) for block in text_blocks(html.decode(errors="replace"))]
-        return [block[0] for block in blocks], [block[1] for block in blocks], [list(map(float, block[2])) for block in blocks]
-
-    lines = labelled.select("html", F.transform(F.split("main_text", "\n"), lambda line: F.xxhash64(line)).alias("lines"))
+        blocks = [
+            (page, *block) for page, html in enumerate(pages) for block in text_blocks(html.decode(errors="replace"))
+        ]
+        return [block[0] for block in blocks], [block[1] for block in blocks], [
+            list(map(float, block[2])) for block in blocks
+        ]
+
+    lines = labelled.select(
+        "html", F.transform(F.split("main_text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
+    )
     blocks = expand_texts(lines, blocks_of, "block string, features array<double>", ["lines"], "html")
     blocks = blocks.selectExpr("xxhash64(block) AS hash", "features", "array_contains(lines, hash) IS TRUE AS is_main")
     sample = blocks.orderBy(F.xxhash64("hash", "features"), "is_main").limit(max_blocks).collect()
@@ -67,6 +73,8 @@ def extract_main_text(pages: DataFrame, tree: Split | Leaf | None = None) -> Dat
     tree = tree or fit_block_tree(labelled_pages(pages.sparkSession))
 
     def main_text(html: bytes) -> tuple[str]:
-        return ("\n".join(text for text, features in text_blocks(html.decode(errors="replace")) if decide(tree, features)),)
+        return (
+            "\n".join(text for text, features in text_blocks(html.decode(errors="replace")) if decide(tree, features)),
+        )
 
     return describe_texts(pages, main_text, "text string", ["page_id", "url"], "html")

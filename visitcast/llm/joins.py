@@ -24,5 +24,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     )
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = lookup.join(F.broadcast(heavy), key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = lookup.join(F.broadcast(heavy), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -122,7 +122,9 @@ class LicenseScanner:
 
     def _find(self, spaced_words: str) -> list[Notice]:
         """All phrases and tags by their first word, longer ones first."""
-        places = sorted((last - len(phrase) - 1, -len(phrase), phrase) for last, phrase in self._automaton.iter(spaced_words))
+        places = sorted(
+            (last - len(phrase) - 1, -len(phrase), phrase) for last, phrase in self._automaton.iter(spaced_words)
+        )
         found, word, counted = [], 0, 0
         for start, _, phrase in places:
             word, counted = word + spaced_words.count(" ", counted, start), start

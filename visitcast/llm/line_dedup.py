@@ -70,7 +70,9 @@ class LineIndex:
             raise ValueError("min_documents must be at least 1")
         references = materialize(_references(docs).distinct(), "line-references")
         n_shards = n_shards or max(MIN_SHARDS, math.ceil(references.count() / min_documents / KEYS_PER_SHARD))
-        nothing = (small_frame(docs.sparkSession, [], ddl) for ddl in ("key binary, n_docs long", "key binary", _FILTERS))
+        nothing = (
+            small_frame(docs.sparkSession, [], ddl) for ddl in ("key binary, n_docs long", "key binary", _FILTERS)
+        )
         return cls(min_documents, n_shards, references, *nothing)._recounted(references, +1)
 
     @classmethod
@@ -80,7 +82,9 @@ class LineIndex:
         if settings is None:
             raise FileNotFoundError(f"{folder} holds no complete line index")
         ship_library(spark)
-        return cls(**json.loads(settings), **{name: spark.read.parquet(storage.child(folder, name)) for name in _TABLES})
+        return cls(
+            **json.loads(settings), **{name: spark.read.parquet(storage.child(folder, name)) for name in _TABLES}
+        )
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, leaving earlier versions as they are."""
@@ -120,7 +124,9 @@ class LineIndex:
         # One row per shard.
         lanes = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_LANE).alias("lanes")))
         probes = probes.join(lanes, "shard").selectExpr("shard", "pmod(xxhash64(id), lanes) AS lane", "id", "key")
-        filters = self.filters.join(lanes, "shard").selectExpr("shard", "explode(sequence(0, lanes - 1)) AS lane", "filter")
+        filters = self.filters.join(lanes, "shard").selectExpr(
+            "shard", "explode(sequence(0, lanes - 1)) AS lane", "filter"
+        )
         lane_pairs = probes.groupBy("shard", "lane").cogroup(filters.groupBy("shard", "lane"))
         return lane_pairs.applyInArrow(_probe_lane, "id long, key binary")
 
@@ -160,7 +166,9 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """All rows and columns, with the texts of ``deduplicate_lines``. A null text stays null."""
     index = LineIndex.build(docs, min_documents)
     text = F.coalesce("cleaned.text", "doc.text")
-    return index._cleaned(docs, index.references).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return index._cleaned(docs, index.references).select(
+        F.col("doc").withField("text", text).alias("doc")
+    ).select("doc.*")
 
 
 def _report(cleaned: DataFrame) -> DataFrame:

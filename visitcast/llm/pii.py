@@ -35,7 +35,9 @@ def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, seed: in
     anywhere = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))) + 1
     start = F.when(F.col("sign") > 0, F.greatest(F.col("sign") - SNIPPET_CHARS // 2, F.lit(1))).otherwise(anywhere)
     snippets = docs.select("doc_id", F.col("text").cast("string"), sign.alias("sign")).where("text != ''")
-    snippets = snippets.select(F.expr("sign > 0 AS has_sign"), F.substring("text", start.cast("int"), SNIPPET_CHARS).alias("prose"))
+    snippets = snippets.select(
+        F.expr("sign > 0 AS has_sign"), F.substring("text", start.cast("int"), SNIPPET_CHARS).alias("prose")
+    )
     chosen = first_per_group(snippets.distinct(), ["has_sign"], "xxhash64(prose), prose", n_examples // 4)
     prose = sorted(row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect())
 
@@ -45,10 +47,12 @@ def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, seed: in
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, steps: int = TRAINING_STEPS) -> SpanTagger:
-    """Train on at most ``max_examples`` short texts, chosen by a hash, and their spans (kind, start, end) of any kinds."""
+    """Train on at most ``max_examples`` short texts, chosen by a hash, and their spans of any kinds."""
     usable = labelled.select("text", "spans").where("text IS NOT NULL")
     sample = usable.orderBy(F.xxhash64("text", "spans"), "text").limit(max_examples).collect()
-    examples = [(text, [Span(*span) for span in spans or () if span and None not in tuple(span)]) for text, spans in sample]
+    examples = [
+        (text, [Span(*span) for span in spans or () if span and None not in tuple(span)]) for text, spans in sample
+    ]
     return SpanTagger.train(examples, steps)
 
 
@@ -99,7 +103,9 @@ def _plant(prose: list[str], chance: Random) -> tuple[str, list[Span]]:
     spans = list(standard_spans(symbols_of(text)))
     words = [word for word in chance.choice(prose).split(" ") if not set(word) & set("0123456789@")] or ["and"]
     for kind in chance.sample([*KINDS, None, None, None], 5):
-        opening, closing = chance.choice([*[(" ", "")] * 6, (" ", "."), (" ", ","), (": ", ""), ("\n", "\n"), (" (", ")"), ("    ", "   ")])
+        opening, closing = chance.choice(
+            [*[(" ", "")] * 6, (" ", "."), (" ", ","), (": ", ""), ("\n", "\n"), (" (", ")"), ("    ", "   ")]
+        )
         text += " " + " ".join(chance.choices(words, k=chance.randint(1, 3))) + opening
         value = made_up(chance.choice(LAYOUTS[kind] if kind else DECOYS), chance)
         if kind:

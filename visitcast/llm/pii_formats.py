@@ -26,9 +26,13 @@ _EMAIL = re.compile(rb"[\w.%+\x80-]++@[\w\x80-]++(?:\.[\w\x80-]++)++")
 
 # Layouts of made-up values: # is a digit, ^ a number up to 255, ~ a group of hexadecimal digits and * a word.
 LAYOUTS = {
-    "email": ("*@*.com", "*.*@*.org", "*##@*.*.net", "*_*@*-*.de", "* [at] * [dot] com", "*(at)*(dot)org", "*.*[at]*.net"),
+    "email": (
+        "*@*.com", "*.*@*.org", "*##@*.*.net", "*_*@*-*.de", "* [at] * [dot] com", "*(at)*(dot)org", "*.*[at]*.net"
+    ),
     "ip": ("^.^.^.^", "^.^.^.^", "^[.]^[.]^[.]^", "~:~:~:~:~:~:~:~", "2001:~::~:~", "fe80::~:~:~:~"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": (
+        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"
+    ),
     "phone": (
         "+# (###) ###-####", "+## ## #### ####", "+###########", "+#-###-###-####", "(###) ###-####", "###-###-####",
         "###.###.####", "0## #### ####", "0# ## ## ## ##", "00## ### #######",

@@ -4,8 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.functions import sql
-from visitcast.llm import decontamination, html_extraction, licenses, line_dedup, packing, pii, search, simhash
-from visitcast.llm import suffix_dedup, toxicity
+from visitcast.llm import (
+    decontamination,
+    html_extraction,
+    licenses,
+    line_dedup,
+    packing,
+    pii,
+    search,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
 from visitcast.llm.tables import read_table, read_texts
 
 # The third of the labelled documents that the toxicity lexicon never learns from.

@@ -27,7 +27,9 @@ _WAVE_GROWTH = 4
 _SCORE_LIMITS = (-(1 << 63), (1 << 63) - 1)
 
 
-def quantize(vectors: DataFrame, scale: float = SCALE, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
+def quantize(
+    vectors: DataFrame, scale: float = SCALE, id_column: str = "vec_id", column: str = "embedding"
+) -> DataFrame:
     """``(id, terms)`` with each component x turned into floor(scale * x), held as a double.
 
     Rows whose id or vector is null, or that hold a null or non-finite component, are left out.
@@ -63,8 +65,12 @@ def top_k(
 
     own, every = "pmod(xxhash64(id), {})".format, "explode(sequence(0, {} - 1))".format
     distinct = queries.groupBy("id").agg(F.min("terms").alias("terms"))
-    cells = per_cell(distinct, every(n_shards), own(n_tiles)).cogroup(per_cell(candidates, own(n_shards), every(n_tiles)))
-    best = cells.applyInArrow(lambda tile, shard: _search_cell(tile, shard, k), "query_id long, vec_id long, score long")
+    cells = per_cell(distinct, every(n_shards), own(n_tiles)).cogroup(
+        per_cell(candidates, own(n_shards), every(n_tiles))
+    )
+    best = cells.applyInArrow(
+        lambda tile, shard: _search_cell(tile, shard, k), "query_id long, vec_id long, score long"
+    )
     ranked = first_per_group(best, ["query_id"], "score DESC, vec_id", k)
     return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
 

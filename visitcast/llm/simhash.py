@@ -109,7 +109,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group. Of rows that share an id, that with the first text stays."""
+    """Keep the document with the smallest id of each group. Of rows that share an id, the first by text stays."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = groups.where("doc_id <=> component_id").select(id_rank().alias("id"))
     rows = docs.select(id_rank().alias("id"), F.struct("*").alias("doc")).join(keepers.hint("merge"), "id", "left_semi")

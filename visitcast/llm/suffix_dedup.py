@@ -53,7 +53,9 @@ _REPEATS = _message("repeats")
 _REPEAT = np.dtype([("start", "<i4"), ("end", "<i4")])
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(_SPAN)), ("kept", pa.binary())])
+_RESULT = pa.schema(
+    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(_SPAN)), ("kept", pa.binary())]
+)
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -162,7 +164,9 @@ class _SuffixSort:
         places, place_offsets = from_binaries(runs["places"], np.int32)
         found = Suffixes(places, *np.repeat(extents, from_binaries(runs["n_places"], np.int32)[0], axis=0).T)
         repeats = to_binaries(_extents(found.take(found.after > 0)), offsets_of(found.after > 0)[place_offsets])
-        answers = (pa.table([runs["shard"], runs["bucket"], spans], schema=_REPEATS) for spans in (repeats, runs["repeats"]))
+        answers = (
+            pa.table([runs["shard"], runs["bucket"], spans], schema=_REPEATS) for spans in (repeats, runs["repeats"])
+        )
         return pa.concat_tables(answers)
 
     def _anchors(self, shard: _Shard) -> tuple[Suffixes, np.ndarray]:

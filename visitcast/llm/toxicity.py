@@ -135,7 +135,9 @@ def fit_lexicon(
     matched = materialize(matched, "toxicity-matches")
     if matched.select("toxic").distinct().count() < 2:
         return start
-    weighted = replace(start, weights={**start.weights, **dict(sorted(_term_weights(matched, start.weights).collect()))})
+    weighted = replace(
+        start, weights={**start.weights, **dict(sorted(_term_weights(matched, start.weights).collect()))}
+    )
     return replace(weighted, toxic_density=_best_cut(matched, weighted))
 
 
@@ -160,7 +162,9 @@ def _marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .withColumn("size", F.explode(F.lit(list(STEM_LENGTHS))))
         .where("size <= length(term)")
         .groupBy(F.expr("left(term, size) || '*'").alias("term"))
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"), F.count_if(F.col("n_toxic") > 0).alias("n_forms"))
+        .agg(
+            F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"), F.count_if(F.col("n_toxic") > 0).alias("n_forms")
+        )
         .where(f"{marks} AND n_forms >= {MIN_SUPPORT} AND n_toxic >= {2 * MIN_SUPPORT}")
         .drop("n_forms")
     )
