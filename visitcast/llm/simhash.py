@@ -31,6 +31,7 @@ HASH_SEED = 42
 LARGEST_DISTANCE = 3
 
 _CODE_BITS = 63
+_CODE_MASK = (1 << _CODE_BITS) - 1
 _CHECK_BITS = 6
 _SHINGLES_PER_STEP = 1 << 15
 
@@ -58,15 +59,17 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         raise ValueError(f"max_distance must lie between 0 and {LARGEST_DISTANCE}")
     points = (
         fingerprints.select("fingerprint")
-        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
         .distinct()
-        .withColumn("word", F.col("fingerprint").bitwiseAND((1 << _CODE_BITS) - 1))
+        .withColumn("word", F.col("fingerprint").bitwiseAND(_CODE_MASK))
+        # Each row is about to become hundreds, so the tasks must not be merged for their few bytes.
+        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
         .withColumn("syndrome", _syndrome(F.col("word")))
         .withColumn("home", F.expr("IF(syndrome = 0, word, word ^ shiftleft(1L, syndrome - 1))"))
     )
     # One row per syndrome, whatever the corpus.
     flips = small_frame(points.sparkSession, enumerate(_flips(1 + max_distance)), "syndrome int, flips array<long>")
-    # Of two neighbours, only the one with the smaller home needs to travel.
+    # Of two neighbours, only the one with the smaller home needs to travel. It carries the few bits in which it
+    # differs from the anchor, which compress far better than a fingerprint.
     visitors = (
         points.join(F.broadcast(flips), "syndrome")
         .selectExpr("fingerprint", "word", "home", "explode(flips) AS flip")
@@ -74,7 +77,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         .selectExpr("word ^ flip AS anchor", "fingerprint ^ word ^ flip AS way_back")
     )
     residents = points.selectExpr("home AS anchor", "fingerprint AS b").hint("shuffle_hash")
-    is_resident = f"bit_count(way_back & {(1 << _CODE_BITS) - 1}) <= 1"
+    is_resident = f"bit_count(way_back & {_CODE_MASK}) <= 1"
     return (
         visitors.join(residents, "anchor")
         .withColumn("a", F.expr("anchor ^ way_back"))
