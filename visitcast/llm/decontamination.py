@@ -5,7 +5,8 @@ and the windows are joined by their hashes. Windows that match at the same shift
 if its slots are consistent: what the item repeats, the document must repeat, and different names must stay different.
 Windows are also joined as they stand, so that a verbatim copy is found in any case and spelling of capitals.
 
-A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join.
+A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join. A benchmark
+that is measured to be small is broadcast; otherwise the windows that many documents share are salted.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.core.joins import join_lookup
 from visitcast.core.storage import materialize
 from visitcast.llm.algorithms.arrays import GOLDEN, offsets_of
 from visitcast.llm.algorithms.templates import NAME, PRONOUN, WORD, Tokens, tokenize, window_hashes
@@ -52,9 +54,10 @@ def find_leaks(
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, n_windows))
     doc_windows = expand_texts(docs, lambda texts: _doc_windows(widths or [window], bloom.value, texts), _WINDOWS)
 
-    matches = doc_windows.selectExpr("doc_id", "hash", "is_literal", "place AS doc_place", "slots AS doc_slots").join(
-        item_windows, ["hash", "is_literal"]
+    doc_windows = doc_windows.selectExpr(
+        "doc_id", "hash", "is_literal AS doc_is_literal", "place AS doc_place", "slots AS doc_slots"
     )
+    matches = join_lookup(doc_windows, item_windows, "hash").where("is_literal = doc_is_literal")
     pair = ["doc_id", "item", "item_id", "n_tokens", "width"]
     passages = matches.groupBy(*pair, "is_literal", F.expr("doc_place - place")).agg(
         F.collect_set("place").alias("places"),
