@@ -21,6 +21,9 @@ from visitcast.llm.tasks import expand_texts
 MAX_EXAMPLES = 4000
 SNIPPET_CHARS = 200
 
+# Up to this many rows per group, Spark picks the first ones in every task before it shuffles them.
+SNIPPETS_PER_KIND = 1000
+
 LABELLED_SCHEMA = "text string, spans array<struct<kind string, start long, end long>>"
 _FOUND = "spans array<struct<kind string, start long, end long, is_standard boolean>>"
 
@@ -28,18 +31,17 @@ _FOUND = "spans array<struct<kind string, start long, end long, is_standard bool
 def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, seed: int = 0) -> DataFrame:
     """Labelled texts for a corpus that has no labelled spans: its own prose, with made-up values and decoys put in.
 
-    The prose is at most ``n_examples / 2`` snippets, chosen by a hash. Half are taken around a digit or an at sign,
-    and what the standard formats find there is labelled too.
+    The prose is a sample, chosen by a hash: ``SNIPPETS_PER_KIND`` snippets around a digit or an at sign, in which what
+    the standard formats find is labelled too, and as many from documents without either.
     """
     sign = F.regexp_instr("text", F.lit("[0-9@]"))
     anywhere = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))) + 1
     start = F.when(F.col("sign") > 0, F.greatest(F.col("sign") - SNIPPET_CHARS // 2, F.lit(1))).otherwise(anywhere)
     snippets = docs.select("doc_id", F.col("text").cast("string"), sign.alias("sign")).where("text != ''")
-    snippets = snippets.select(
-        F.expr("sign > 0 AS has_sign"), F.substring("text", start.cast("int"), SNIPPET_CHARS).alias("prose")
-    )
-    chosen = first_per_group(snippets.distinct(), ["has_sign"], "xxhash64(prose), prose", n_examples // 4)
-    prose = sorted(row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect())
+    snippet = F.substring("text", start.cast("int"), SNIPPET_CHARS)
+    snippets = snippets.select("doc_id", F.expr("sign > 0 AS has_sign"), snippet.alias("prose"))
+    chosen = first_per_group(snippets, ["has_sign"], "xxhash64(doc_id), prose", SNIPPETS_PER_KIND)
+    prose = sorted({row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect()})
 
     chance = Random(seed)
     prose += [made_up("* *, * * *. * * * * *.", chance) for _ in range(1 + n_examples // 20)]
