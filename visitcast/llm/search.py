@@ -10,17 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from visitcast.core.frames import first_per_group
-from visitcast.llm.tasks import ship_library
+from visitcast.llm.tasks import ship_library, task_count
 
 TOP_K = 20
 SCALE = 64
 BLOCK_ROWS = 8
-SHARD_ROWS = 16_384
-TILE_ROWS = 1024
+SHARD_ROWS = 32_768
+TILE_ROWS = 32_768
 
 # Blocks are scored in waves that grow by this factor, and the bounds are checked before each wave.
 _WAVE_GROWTH = 4
@@ -53,11 +53,11 @@ def top_k(
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
     ship_library(spark)
-    n_shards = max(1, math.ceil(candidates.count() / shard_rows))
-    n_tiles = max(math.ceil(queries.count() / tile_rows), math.ceil(spark.sparkContext.defaultParallelism / n_shards))
-    n_tasks = min(n_shards * n_tiles, 64 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tiles = max(1, math.ceil(queries.count() / tile_rows))
+    n_shards = math.ceil(max(candidates.count() / shard_rows, spark.sparkContext.defaultParallelism / n_tiles))
+    n_tasks = task_count(spark, n_shards * n_tiles)
 
-    def per_cell(rows: DataFrame, shard: str, tile: str):
+    def per_cell(rows: DataFrame, shard: str, tile: str) -> GroupedData:
         cells = rows.selectExpr("id", "terms", f"{shard} AS shard", f"{tile} AS tile")
         cells = cells.selectExpr(f"bigint(shard) * {n_tiles} + tile AS cell", "id", "terms")
         cells = cells.selectExpr(f"int(cell % {n_tasks})", "*").toDF("task", "cell", "id", "terms")
@@ -101,7 +101,8 @@ class BlockIndex:
         # A bound that equals the kth score may still hide a tie with a smaller id.
         while len(blocks := waiting[:wave][bounds[waiting[:wave]] >= kth]):
             found = _as_scores(self.forward.take(blocks, axis=0).reshape(-1, len(query)) @ query)
-            block, row = np.divmod(contenders := np.flatnonzero(found >= kth), BLOCK_ROWS)
+            contenders = np.flatnonzero(found >= kth)
+            block, row = np.divmod(contenders, BLOCK_ROWS)
             found_ids = self.ids[blocks[block], row]
             counts = self.is_real[blocks[block], row] & (found_ids != query_id)
             ids, scores = np.append(ids, found_ids[counts]), np.append(scores, found[contenders[counts]])

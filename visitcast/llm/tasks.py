@@ -22,6 +22,7 @@ from visitcast.llm.algorithms.arrays import changes
 # Work arrays are many times larger than the text, so a task takes about this much text at a time.
 BATCH_BYTES = 2 << 20
 
+_MAX_TASKS_PER_PARTITION = 16
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
@@ -42,6 +43,11 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext.applicationId)
 
 
+def task_count(spark: SparkSession, n_groups: int) -> int:
+    """One task per evenly sized group, unless that is far more tasks than the session's shuffles have."""
+    return min(n_groups, _MAX_TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def utf8(column: str = "text") -> Column:
     """A text column as UTF-8 bytes; null is empty."""
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
