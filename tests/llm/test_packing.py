@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_TEXTS, docs_frame, prose
 from visitcast.llm import packing, queries
 from visitcast.llm.algorithms import tokenizing
+from visitcast.llm.algorithms.arrays import spread
 from visitcast.llm.algorithms.round_robin import DeficitRoundRobin
 
 
@@ -38,7 +39,10 @@ def assert_full_sequences(pieces, window):
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(definition, ids_of, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 300)
     chance, encoder = random.Random(1), tokenizing.TextEncoder(definition)
-    parts = [" ", " ", " ", "\n", "\t", " ", " ", "\x1c", "'s", "'", "a", "é", "7", ".", "🚗", "<|endoftext|>"]
+    parts = [
+        " ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'s", "'", "a", "ll", "é", "×", "í", "7", ".", "|", "🚗"
+    ]
+    parts.append("<|endoftext|>")
     for _ in range(5):
         texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(300)]
         ids, offsets = encoder.encode([text.encode() for text in texts])
@@ -66,8 +70,10 @@ def test_any_stretch_of_a_queue_is_placed_as_in_one_sequential_run(shares):
     schedule, stream = DeficitRoundRobin(lengths, shares, 16), served_in_turn(lengths, shares, 16)
     for queue in (0, 1, 3):
         expected = np.flatnonzero(stream == queue).tolist()
-        for first, count in ((0, lengths[queue]), (5, 1), (11, 20), (lengths[queue] - 3, 3)):
-            assert schedule.places(queue, first, count).tolist() == expected[first : first + count]
+        firsts, counts = np.array([0, 5, 11, lengths[queue] - 3]), np.array([lengths[queue], 1, 20, 3])
+        stretches, places, sizes = schedule.turns(queue, firsts, counts)
+        assert spread(places, sizes).tolist() == [expected[token] for token in spread(firsts, counts)]
+        assert np.bincount(stretches, sizes).tolist() == counts.tolist()
 
 
 def test_the_query_places_every_id_once_and_mixes_every_sequence(spark, corpus_dir, corpus_texts, ids_of):

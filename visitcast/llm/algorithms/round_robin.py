@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from visitcast.llm.algorithms.arrays import changes, spread
+
 # Credit is counted in whole 65,536ths of a token, which leaves room for 1.4e14 tokens in a queue.
 _FRACTION_BITS = 16
 
@@ -32,19 +34,30 @@ class DeficitRoundRobin:
             n_rounds = int((-((credit - needed)[quanta > 0] // quanta[quanta > 0])).min())
             phases.append((first_round, credit, quanta))
             first_round, credit = first_round + n_rounds, credit + n_rounds * quanta
-        self._first_rounds, self._credits, self._quanta = (np.array([phase[part] for phase in phases]) for part in range(3))
-
-    def places(self, queue: int, first: int, count: int) -> np.ndarray:
-        """Where in the stream a queue's tokens ``first`` to ``first + count - 1`` stand."""
-        tokens = np.arange(first, first + count)
-        first_round, last_round = self._rounds_of(queue, tokens[[0, -1]])
-        # A queue whose quantum is below one token sends nothing in most rounds.
-        is_sparse = last_round - first_round >= count
-        rounds = np.unique(self._rounds_of(queue, tokens)) if is_sparse else np.arange(first_round, last_round + 1)
+        self._first_rounds, self._credits, self._quanta = (
+            np.array([phase[part] for phase in phases]) for part in range(3)
+        )
+
+    def turns(self, queue: int, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How stretches of a queue, each given by its first token and its length, are sent.
+
+        Returns, for every turn that sends part of a stretch: the stretch's number, where in the stream that part
+        starts, and its length.
+        """
+        first_rounds = self._rounds_of(queue, firsts)
+        n_rounds = self._rounds_of(queue, firsts + counts - 1) - first_rounds + 1
+        if n_rounds.sum() <= counts.sum():
+            stretches, rounds = np.repeat(np.arange(len(firsts)), n_rounds), spread(first_rounds, n_rounds)
+        else:
+            # A queue whose quantum is below one token sends nothing in most rounds.
+            stretches = np.repeat(np.arange(len(firsts)), counts)
+            rounds = self._rounds_of(queue, spread(firsts, counts))
+            stretches, rounds = (column[changes(stretches, rounds)] for column in (stretches, rounds))
         before, after = self._sent_before(rounds), self._sent_before(rounds + 1)
-        sent_by_others = after[:, :queue].sum(axis=1) + before[:, queue + 1 :].sum(axis=1)
-        turn_sizes = np.minimum(after[:, queue], first + count) - np.maximum(before[:, queue], first)
-        return tokens + np.repeat(sent_by_others, turn_sizes)
+        starts = np.maximum(before[:, queue], firsts[stretches])
+        sizes = np.minimum(after[:, queue], (firsts + counts)[stretches]) - starts
+        places = starts + after[:, :queue].sum(axis=1) + before[:, queue + 1 :].sum(axis=1)
+        return stretches[sizes > 0], places[sizes > 0], sizes[sizes > 0]
 
     def _sent_before(self, rounds: np.ndarray) -> np.ndarray:
         """Per round and queue, the tokens sent in all earlier rounds."""

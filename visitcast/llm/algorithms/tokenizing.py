@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +13,23 @@ from tokenizers import Tokenizer
 
 from visitcast.llm.algorithms.arrays import from_binaries, offsets_of, to_binaries
 
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 800_000
 MAX_REMEMBERED_BYTES = 32
 
+# A space and Latin-1 letters in UTF-8, which a byte-level tokenizer always hands to its model as one word.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# Byte-level vocabularies spell the bytes that have no visible Latin-1 character as U+0100 and up.
+_INVISIBLE_BYTES = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_SPELLINGS = [_INVISIBLE_BYTES.get(byte, byte) for byte in range(256)]
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer starts a new token at every space that touches a visible character, whatever the
-    context. Texts are cut there, and only the words that the process has not met yet reach the tokenizer. Any other
-    tokenizer is given whole texts.
+    A plain byte-level tokenizer starts a new token at some places whatever the context: after the last letter of a
+    word, and at white space that touches a visible character. Texts are cut there, and only the words that the
+    process has not met yet reach the tokenizer. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,36 +38,42 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        self._model = self._tokenizer.model
+        self._boundaries = _boundaries(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the offsets between which each text's ids stand."""
         content, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
+        cuts = self._word_offsets(content, text_offsets)
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            # The words that were met first are the common ones.
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 2 // 3))
+        words, known = to_binaries(content, cuts).dictionary_encode(), self._known.get
+        encoded = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        ids, word_offsets = from_binaries(pa.array(encoded, pa.binary()).take(words.indices), np.uint32)
+        return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _word_offsets(self, content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._cuts_at_spaces:
-            visible = (content > ord(" ")) & (content <= ord("~"))
-            is_cut[1:-2] = (content[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = to_binaries(content, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.binary())
-        ids, word_offsets = from_binaries(encoded.take(words.indices), np.uint32)
-        return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
+        if self._boundaries is not None:
+            before_visible = (content[1:] > ord(" ")) & (content[1:] <= ord("~")) & ~is_cut[1:-1]
+            line_ends = (content[:-1] == ord("\n")) & before_visible
+            is_cut[:-2] |= line_ends | (content[:-1] == ord(" ")) & before_visible
+            is_cut[1:-1] |= line_ends | self._boundaries.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        return np.flatnonzero(is_cut)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > MAX_REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        texts = [words[number].decode(errors="replace") for number in missing]
-        for number, encoding in zip(missing, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            encoded[number] = array("I", encoding.ids).tobytes()
-            if len(words[number]) <= MAX_REMEMBERED_BYTES:
-                self._known[words[number]] = encoded[number]
-        return encoded
+    def _encode_word(self, word: bytes) -> bytes:
+        if self._boundaries is not None and _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SPELLINGS))]
+        else:
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(word) <= MAX_REMEMBERED_BYTES:
+            self._known[word] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
@@ -67,9 +82,21 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition.get("added_tokens", ())
-    takes_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-    return is_plain and not definition.get("normalizer") and not takes_spaces
+def _boundaries(definition: dict) -> np.ndarray | None:
+    """Per pair of bytes, whether no token can hold both; None if the tokenizer is no plain byte-level one."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
+    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not is_plain or splitter["add_prefix_space"] or definition.get("normalizer"):
+        return None
+    if any(token["lstrip"] or token["rstrip"] or not re.fullmatch(r"<\S+>", token["content"]) for token in added):
+        return None
+    characters = [bytes([byte]) for byte in range(256)]
+    letter, ascii_, space = (
+        np.array(list(map(test, characters))) for test in (bytes.isalpha, bytes.isascii, bytes.isspace)
+    )
+    visible = np.array([b"!" <= character <= b"~" for character in characters])
+    boundaries = np.outer(letter, ascii_ & ~letter) | np.outer(visible, space)
+    for token in added:
+        for pair in pairwise(token["content"].encode()):
+            boundaries[pair] = False
+    return boundaries.ravel()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from visitcast.core.cumulative import running_totals
 from visitcast.core.storage import materialize
-from visitcast.llm.algorithms.arrays import changes, from_binaries, to_binaries
+from visitcast.llm.algorithms.arrays import changes, from_binaries, offsets_of, spread, to_binaries
 from visitcast.llm.algorithms.round_robin import DeficitRoundRobin
 from visitcast.llm.algorithms.tokenizing import text_encoder
 from visitcast.llm.tasks import bounded_batches, expand_texts, id_rank
@@ -55,7 +55,9 @@ def pack(
     """
     if window < 1 or any(not share >= 0 for share in (proportions or {}).values()):
         raise ValueError("window must be positive and no proportion may be negative")
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    definition = Path(
+        tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    ).read_text(encoding="utf-8")
     id_type = "<u2" if max(text_encoder(definition).vocabulary_size, separator_id + 1) <= 1 << 16 else "<u4"
     tokenized = _tokenize(docs, definition, separator_id, id_type)
 
@@ -64,7 +66,9 @@ def pack(
     queued = tokenized.withColumn("queue", F.coalesce(F.array_position(named, F.col("source")), F.lit(0)))
     totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     lengths = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
-    shares = [max(0.0, round(1 - sum(proportions.values()), 9)), *map(proportions.get, sources)] if proportions else lengths
+    shares = [
+        max(0.0, round(1 - sum(proportions.values()), 9)), *map(proportions.get, sources)
+    ] if proportions else lengths
     schedule = DeficitRoundRobin(lengths, shares, window)
 
     turns = queued.select("queue", F.struct(id_rank().alias("id"), "checksum", "row").alias("turn"), "doc_tokens")
@@ -85,7 +89,9 @@ def assemble(pieces: DataFrame, window: int = WINDOW, padding_id: int = SEPARATO
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded_bytes = F.expr(f"int(4 * IF(bit_count(n_tokens) = 1, n_tokens, {window}))")
     padded = F.call_function("rpad", ids, padded_bytes, F.lit(padding_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
+    return sequences.select(
+        "sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets")
+    )
 
 
 def _tokenize(docs: DataFrame, definition: str, separator_id: int, id_type: str) -> DataFrame:
@@ -114,21 +120,36 @@ def _cut(
     for batch in bounded_batches(batches, "ids"):
         ids, offsets = from_binaries(batch["ids"], id_type)
         sizes = np.diff(offsets)
-        places = np.concatenate(list(map(schedule.places, batch["queue"].to_pylist(), batch["first"].to_pylist(), sizes)))
-        begins = changes(places - np.arange(len(places)), places // window)
-        begins[offsets[:-1]] = True
-        cuts = np.append(np.flatnonzero(begins), len(ids))
-        starts = cuts[:-1]
-        rows = np.searchsorted(offsets, starts, "right") - 1
+        rows, places, lengths = _runs(schedule, batch["queue"].to_numpy(), batch["first"].to_numpy(), sizes)
+
+        n_pieces = (places + lengths - 1) // window - places // window + 1
+        sequences = spread(places // window, n_pieces)
+        rows, begins, ends = (np.repeat(column, n_pieces) for column in (rows, places, places + lengths))
+        begins, ends = np.maximum(begins - sequences * window, 0), np.minimum(ends - sequences * window, window)
+        cuts = offsets_of(ends - begins)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "source": batch["source"].take(rows),
-                "start": starts - offsets[rows],
-                "length": np.diff(cuts),
+                "start": cuts[:-1] - offsets[rows],
+                "length": ends - begins,
                 "doc_tokens": sizes[rows],
-                "sequence_id": places[starts] // window,
-                "offset": places[starts] % window,
+                "sequence_id": sequences,
+                "offset": begins,
                 "ids": to_binaries(ids.astype("<u4"), cuts),
             }
         )
+
+
+def _runs(schedule: DeficitRoundRobin, queues: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> tuple:
+    """The unbroken runs of these documents in the stream, in the order of their tokens: row, place and length."""
+    turns = []
+    for queue in np.unique(queues):
+        members = np.flatnonzero(queues == queue)
+        stretches, places, lengths = schedule.turns(queue, firsts[members], sizes[members])
+        turns.append((members[stretches], places, lengths))
+    rows, places, lengths = map(np.concatenate, zip(*turns))
+    order = np.argsort(rows, kind="stable")
+    rows, places, offsets = rows[order], places[order], offsets_of(lengths[order])
+    starts = np.flatnonzero(changes(rows, places - offsets[:-1]))
+    return rows[starts], places[starts], np.diff(offsets[starts], append=offsets[-1])
