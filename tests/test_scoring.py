@@ -14,7 +14,7 @@ from visitcast.model.members import Leaf, Member, Split
 from visitcast.model.release import Release, ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights, share_out
 from visitcast.operators import encoding, monitoring, scoring
-from visitcast.schemas import FEATURES, MEMBERS
+from visitcast.schemas import FEATURES, MEMBERS, RELEASES
 from visitcast.sources import releases
 from visitcast.sources.tables import Tables
 
@@ -42,15 +42,18 @@ def test_typed_columns_are_encoded_like_their_text(spark):
     assert encoded(rows) == [{name: TOY_ENCODER.when_missing(name) for name in FEATURES} | {"is_paid": 1.0}]
 
 
-def test_large_frequency_maps_are_joined_and_stored_in_parts(spark, tmp_path):
-    size = categories.MAX_INLINE_CATEGORIES + 1
-    shares = categories.map_from_dict(spark, {"utm_medium": {f'm"{n}': n / size for n in range(size)}})
-    releases.write_encoder(spark, str(tmp_path), replace(TOY_ENCODER, shares=shares))
-    stored = releases.read_encoder(spark, str(tmp_path))
-    assert isinstance(stored.shares, categories.TableMap)
-    mediums = ['m"5', 'm"2000', "new", None]
+def test_large_frequency_maps_are_joined_but_stored_like_small_ones(spark, tmp_path):
+    entries = {"utm_medium": {f'm"{n}': n / 50_000 for n in range(50_000)}, "geo_city": {"": 1e-9, "Я\n}": 0.5}}
+    releases.write_encoder(spark, str(tmp_path), replace(TOY_ENCODER, shares=categories.map_from_dict(spark, entries)))
+    params, shares = ((tmp_path / name).read_text() for name in (releases.PARAMS_FILE, releases.SHARES_FILE))
+    assert json.loads(shares) == entries
+
+    registry = frame(spark, RELEASES, [{"model_version": "v", "prep_params": params, "freq_maps": shares}])
+    mediums = ['m"5', 'm"40000', "new", None]
     rows = frame(spark, "id int, utm_medium string", ({"id": n, "utm_medium": m} for n, m in enumerate(mediums)))
-    assert [vector["utm_medium"] for vector in encoded(rows, stored)] == [5 / size, 2000 / size, 0, 0]
+    for stored in (releases.read_encoder(spark, str(tmp_path)), releases.encoder_from_table(registry, "v")):
+        assert isinstance(stored.shares, categories.TableMap)
+        assert [vector["utm_medium"] for vector in encoded(rows, stored)] == [0.0001, 0.8, 0, 0]
 
 
 def random_tree(generator, depth):

@@ -7,7 +7,6 @@ import threading
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ _UNSAFE_IN_NAMES = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 # What Spark leaves in an output folder besides partitions: part files, checksums and markers.
 _TABLE_ENTRY = re.compile(r"\.?(part-|_)|\.spark-staging")
-_ENTRIES_INSPECTED = 50
 
 # The one folder per application that this module makes for itself and later removes.
 _scratch_roots: dict[str, str] = {}
@@ -46,12 +44,15 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
-    """The sorted names in a folder, or any ``limit`` of them; empty if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; empty if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in islice(system.listStatus(location), limit))
+    # Joined in the JVM, because fetching names one by one takes longer than listing them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
@@ -81,6 +82,18 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     write_bytes(spark, path, (json.dumps(document, indent=indent) + "\n").encode())
 
 
+def concatenate_parts(spark: SparkSession, folder: str, path: str, ending: bytes = b"") -> None:
+    """Stream the part files that Spark wrote into a folder, in order, into one file."""
+    system, location = _locate_editable(spark, path)
+    with closing(system.create(location, True)) as target:
+        for name in list_names(spark, folder):
+            if name.startswith("part-"):
+                part_system, part = _locate(spark, child(folder, name))
+                with closing(part_system.open(part)) as source:
+                    source.transferTo(target)
+        target.write(ending)
+
+
 def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: Any
 ) -> None:
@@ -88,7 +101,7 @@ def write_table(
 
     Spark's overwrite mode would empty whatever folder a mistyped argument names.
     """
-    for name in list_names(rows.sparkSession, path, _ENTRIES_INSPECTED):
+    for name in list_names(rows.sparkSession, path):
         if not _TABLE_ENTRY.match(name) and name.partition("=")[0] not in partition_by:
             raise FileExistsError(f"{path} is not an earlier version of this table: it holds {name}")
     writer = rows.write.option("partitionOverwriteMode", "static").options(**options)
@@ -104,7 +117,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="visitcast-"))
     return context.getCheckpointDir()

@@ -38,13 +38,7 @@ class Thresholds:
     @classmethod
     def parse(cls, text: str | None) -> "Thresholds":
         """Read a thresholds file; whatever is absent or unreadable gets the default."""
-        stored = dict(_entries(text))
-
-        def pick(keys: Sequence[str]) -> float:
-            value = _number(next((stored[key] for key in keys if key in stored), None))
-            return DEFAULT_THRESHOLD if value is None else value
-
-        return cls(pick(BEST_F1_KEYS), pick(HIGH_RECALL_KEYS))
+        return cls(**parse_thresholds(text))
 
     def as_dict(self) -> dict[str, float]:
         """The content of a thresholds file."""
@@ -56,6 +50,14 @@ class Thresholds:
         return f"IF({asks_for_recall}, {sql.double(self.high_recall)}, {sql.double(self.best_f1)})"
 
 
+def parse_thresholds(text: str | None) -> dict[str, float]:
+    """The fields of ``Thresholds`` for which the first present key of a thresholds file holds a number."""
+    stored = dict(_entries(text))
+    modes = {"best_f1": BEST_F1_KEYS, "high_recall": HIGH_RECALL_KEYS}
+    values = {mode: _number(next((stored[key] for key in keys if key in stored), None)) for mode, keys in modes.items()}
+    return {mode: value for mode, value in values.items() if value is not None}
+
+
 def parse_weights(text: str | None) -> dict[str, float]:
     """Each member's last usable entry in a weights file, which is flat or nested under "weights"."""
     entries = _entries(text)

@@ -1,6 +1,7 @@
 """Loading and saving model releases, either as three registry tables or as a folder of JSON files."""
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
@@ -8,14 +9,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from visitcast.core.session import concurrently
-from visitcast.core.storage import child, read_text, write_json, write_table
+from visitcast.core.storage import child, concatenate_parts, read_text, scratch_folder, write_json
 from visitcast.functions import sql
-from visitcast.model.categories import CategoryMap, InlineMap, map_from_dict, map_from_frame
+from visitcast.model.categories import CategoryMap, InlineMap, map_from_dict
 from visitcast.model.members import Curve, Member, curve_from_knots, tree_from_lists, trees_from_nodes
 from visitcast.model.release import Encoder, Release, ReleaseError
-from visitcast.model.settings import Thresholds, parse_weights
+from visitcast.model.settings import Thresholds, parse_thresholds, parse_weights
 from visitcast.schemas import MEMBERS
 
+logger = logging.getLogger(__name__)
+
 PARAMS_FILE = "prep_params.json"
 SHARES_FILE = "freq_maps.json"
 TREES_FILE = "trees.json"
@@ -46,7 +49,7 @@ def from_tables(
             for name in MEMBERS
             if (key := (row.model_version, name)) in nodes_of
         )
-        weights, thresholds = parse_weights(row.weights_json), Thresholds.parse(row.thresholds_json)
+        weights, thresholds = parse_settings(f"release {row.model_version}", row.weights_json, row.thresholds_json)
         return Release(row.model_version, _encoder(spark, row), members, weights, thresholds)
 
     return [release(row) for row in sorted(settings_rows, key=lambda row: row.model_version)]
@@ -74,24 +77,28 @@ def category_entries(documents: DataFrame, column: str, *keep: str) -> DataFrame
 
 
 def write_category_map(spark: SparkSession, path: str, categories: CategoryMap) -> None:
-    """Write a map as one JSON file.
+    """Write a map of any size as one JSON file ``{feature: {category: value}}``.
 
-    Spark writes a large map as JSON lines of the same shape into ``<path>.parts``, and the file holds null.
+    The entries of a large map are sorted and spelled by Spark, and never held in memory.
     """
     if isinstance(categories, InlineMap):
         write_json(spark, path, categories.entries)
-    else:
-        lines = categories.frame(spark).selectExpr("to_json(map(feature, map(category, value)))")
-        write_table(lines, f"{path}.parts", "text")
-        write_json(spark, path, None)
+        return
+    firsts = sorted(categories.table.groupBy("feature").agg({"category": "min"}).collect())
+    openings = " ".join(
+        f"WHEN feature = {sql.string(feature)} AND category = {sql.string(category)} "
+        f"THEN {sql.string(('}, ' if number else '{') + json.dumps(feature) + ': {')}"
+        for number, (feature, category) in enumerate(firsts)
+    )
+    entries = categories.table.orderBy("feature", "category").selectExpr("*", "to_json(map(category, value)) AS entry")
+    parts = scratch_folder(spark, "category-lines")
+    entries.selectExpr(f"CASE {openings} ELSE ',' END || substr(entry, 2, length(entry) - 2)").write.text(parts, "none")
+    concatenate_parts(spark, parts, path, b"}}\n")
 
 
 def read_category_map(spark: SparkSession, path: str) -> CategoryMap:
     """Read what ``write_category_map`` wrote."""
-    entries = _required_json(spark, path)
-    if entries is None:
-        return map_from_frame(category_entries(spark.read.text(f"{path}.parts"), "value"))
-    return map_from_dict(spark, entries)
+    return map_from_dict(spark, _required_json(spark, path))
 
 
 def write_encoder(spark: SparkSession, folder: str, encoder: Encoder) -> None:
@@ -126,8 +133,8 @@ def update_thresholds(spark: SparkSession, folder: str, initial: Thresholds, **c
 
 def write_release(spark: SparkSession, folder: str, release: Release) -> None:
     """Write a release as a folder. The trees come last, so a new folder loads only once it is whole."""
-    if any(member.pickled for member in release.members):
-        raise ReleaseError("pickled members cannot be written as trees")
+    if not all(member.trees for member in release.members):
+        raise ReleaseError("members in the older file formats cannot be written as trees")
     write_encoder(spark, folder, release.encoder)
     write_curves(spark, folder, {member.name: member.curve for member in release.members})
     write_json(spark, child(folder, WEIGHTS_FILE), {"weights": release.stored_weights or release.weights})
@@ -144,14 +151,20 @@ def read_release(spark: SparkSession, folder: str) -> Release:
         for name in MEMBERS
         if (trees := stored["members"].get(name))
     )
-    return release_around(spark, folder, stored["version"], members)
-
-
-def release_around(spark: SparkSession, folder: str, version: str, members: Iterable[Member]) -> Release:
-    """A release of the given members with a folder's encoder, weights and thresholds."""
-    weights = parse_weights(read_text(spark, child(folder, WEIGHTS_FILE)))
-    thresholds = Thresholds.parse(read_text(spark, child(folder, THRESHOLDS_FILE)))
-    return Release(version, read_encoder(spark, folder), tuple(members), weights, thresholds)
+    weights, thresholds = (read_text(spark, child(folder, name)) for name in (WEIGHTS_FILE, THRESHOLDS_FILE))
+    settings = parse_settings(folder, weights, thresholds)
+    return Release(stored["version"], read_encoder(spark, folder), tuple(members), *settings)
+
+
+def parse_settings(origin: str, weights_text: str | None, thresholds_text: str | None) -> tuple[dict, Thresholds]:
+    """The weights and thresholds in two settings files, with a warning wherever a default has to stand in."""
+    weights, found = parse_weights(weights_text), parse_thresholds(thresholds_text)
+    if sum(weights.values()) <= 0:
+        logger.warning("%s has no usable weights; its members weigh equally", origin)
+    for mode, default in vars(Thresholds()).items():
+        if mode not in found:
+            logger.warning("%s has no usable %s threshold; %s is used", origin, mode, default)
+    return weights, Thresholds(**found)
 
 
 def _model_rows(table: DataFrame, version: str | None) -> list[Row]:
