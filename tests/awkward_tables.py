@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from visitcast.functions.parsing import BYTE_ORDER_MARK
 from visitcast.sources.tables import TABLE_SCHEMAS
 
-MODEL_TABLES = ("model_releases", "tree_nodes", "calibration_knots")
+MODEL_TABLES = ("model_releases", "tree_nodes", "calibration_knots", "model_files")
 
 TEXTS = [None, "", " ", "NA", "null", "a,b", 'a"b', "it's", "a\\", "${x}", "#1", "a\nb", "Ж", "🚗", "ｚ", "%2F/+"]
 IDS = [*TEXTS, *["hot"] * 40]

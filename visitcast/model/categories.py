@@ -4,6 +4,7 @@ Categories are free text, so nothing bounds how many there are. A small map beco
 plan and costs no join; a large one stays a distributed table.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -34,6 +35,10 @@ class InlineMap:
         rows = [(feature, *entry) for feature, values in self.entries.items() for entry in values.items()]
         return small_frame(spark, rows, _SCHEMA)
 
+    def checksum(self) -> str:
+        """Text that is the same for equal maps, and almost certainly different for others."""
+        return json.dumps(self.entries, sort_keys=True)
+
     def _value(self, feature: str, key: str) -> str:
         # Spark searches a literal map from the front, so the most frequent categories go first.
         entries = sorted(self.entries.get(feature, {}).items(), key=lambda entry: (-entry[1], entry[0]))
@@ -60,6 +65,10 @@ class TableMap:
         """The entries as (feature, category, value) rows."""
         return self.table
 
+    def checksum(self) -> str:
+        """As ``InlineMap.checksum``."""
+        return str(self.table.selectExpr("bit_xor(xxhash64(feature, category, value))").first()[0])
+
 
 CategoryMap = InlineMap | TableMap
 

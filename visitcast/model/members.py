@@ -38,14 +38,15 @@ Curve = tuple[tuple[float, float], ...]
 class Member:
     """One classifier of the ensemble.
 
-    It has either ``trees`` or, for the older file format, a ``pickled`` object with ``predict_proba``
-    that is already calibrated. An empty ``curve`` leaves the score as it is.
+    It has ``trees``, whose score an empty ``curve`` leaves as it is. A model in one of the older file formats is
+    calibrated already: it is the mean of its ``folds``, or a ``pickled`` object with ``predict_proba``.
     """
 
     name: str
     trees: tuple[Tree, ...] = ()
     curve: Curve = ()
     pickled: bytes | None = None
+    folds: tuple[Member, ...] = ()
 
 
 def node_count(tree: Tree) -> int:

@@ -1,7 +1,10 @@
 """A model release: everything that is needed to turn features into a probability and a class."""
 
+import hashlib
+import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from visitcast.model.categories import CategoryMap
 from visitcast.model.members import Member
@@ -92,6 +95,15 @@ class Release:
         """The active members' weights, which add up to 1."""
         return share_out(self.stored_weights, self.member_names)
 
+    @cached_property
+    def content_hash(self) -> str:
+        """A digest of everything that decides a prediction. Versions are chosen by people, and may repeat."""
+        content = [self.encoder.params(), self.encoder.shares.checksum(), self.members, self.weights, self.thresholds]
+        text = json.dumps(
+            content, sort_keys=True, default=lambda part: part.hex() if isinstance(part, bytes) else vars(part)
+        )
+        return hashlib.sha256(text.encode()).hexdigest()[:16]
+
     def only(self, names: Collection[str]) -> "Release":
         """This release as it would be if only the named members had loaded."""
         return replace(self, members=tuple(member for member in self.members if member.name in names))
@@ -100,6 +112,7 @@ class Release:
         """The facts that callers of the model need: inputs, members, weights and thresholds."""
         return {
             "version": self.version,
+            "content_hash": self.content_hash,
             "features": list(self.encoder.features),
             "clipped_features": list(self.encoder.bounds),
             "active_models": self.member_names,

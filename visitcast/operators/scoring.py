@@ -42,9 +42,12 @@ def with_raw_scores(encoded: DataFrame, release: Release) -> DataFrame:
     def raw_score(member: Member) -> Column:
         if member.pickled:
             return vectorized.pickled_probability(encoded.sparkSession, member.pickled, inputs)
+        if member.folds:
+            folds = [(fold.trees, fold.curve) for fold in member.folds]
+            return vectorized.ensemble_probability(encoded.sparkSession, folds, inputs)
         too_large = sum(map(node_count, member.trees)) > MAX_EXPRESSION_NODES
         if too_large or max(map(depth, member.trees)) > MAX_EXPRESSION_DEPTH:
-            return vectorized.ensemble_probability(encoded.sparkSession, member.trees, inputs)
+            return vectorized.ensemble_probability(encoded.sparkSession, [(member.trees, ())], inputs)
         return F.expr(models.ensemble_probability(member.trees, inputs))
 
     return encoded.withColumns({raw_column(member.name): raw_score(member) for member in release.members})
@@ -85,7 +88,7 @@ def with_blend(raw_scores: DataFrame, release: Release) -> DataFrame:
     probabilities = {}
     for member in release.members:
         raw_score = raw_column(member.name)
-        probability = raw_score if member.pickled else calibrated(raw_score, member.name, member.curve)
+        probability = calibrated(raw_score, member.name, member.curve) if member.trees else raw_score
         probabilities[proba_column(member.name)] = probability
     with_members = raw_scores.withColumns(sql.named(probabilities))
     return with_members.withColumns(sql.named({"proba": blend(release.weights)}))

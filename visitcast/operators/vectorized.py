@@ -5,14 +5,15 @@ The functions that reach the executors use only NumPy and Arrow, so this package
 
 import io
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.model.members import Leaf, Tree
+from visitcast.model.members import Curve, Leaf, Tree, depth
 from visitcast.model.release import ReleaseError
 
 try:
@@ -22,41 +23,51 @@ except ImportError:
 
 MAX_MODEL_BYTES = 512 << 20
 
+# So many encoded rows stay in the processor's cache while all trees are walked.
+_ROWS_PER_SLICE = 4096
 
-def ensemble_probability(spark: SparkSession, trees: Sequence[Tree], inputs: Sequence[str]) -> Column:
-    """The logistic function of the trees' summed log odds, for ensembles of any size."""
-    model = _broadcast(spark, pickle.dumps([_number_leaves(tree) for tree in trees]))
 
-    def leaf_reached(node, features):
-        if not isinstance(node, tuple):
-            return node
-        feature, threshold, below, other = node
-        below, other = leaf_reached(below, features), leaf_reached(other, features)
-        # Leaves are numbered from left to right, so this choice between small integers cannot overflow.
-        return other - (other - below) * (features[feature] < threshold)
+def ensemble_probability(
+    spark: SparkSession, ensembles: Sequence[tuple[Sequence[Tree], Curve]], inputs: Sequence[str]
+) -> Column:
+    """The mean over ensembles of any size of the logistic function of their trees' sum, after each one's curve.
+
+    All rows of a batch descend a tree together, one level at a time, so a row costs the tree's depth.
+    """
+    load = broadcast_model(spark, [(list(map(_flatten, trees)), list(zip(*curve))) for trees, curve in ensembles])
+
+    def log_odds(trees, matrix):
+        values, row_starts, total = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1], np.zeros(len(matrix))
+        for levels, features, thresholds, below, leaf_values in trees:
+            nodes = 0
+            for _ in range(levels):
+                nodes = below.take(nodes) + (values.take(row_starts + features.take(nodes)) >= thresholds.take(nodes))
+            total += leaf_values.take(nodes)
+        return total
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ensemble = pickle.loads(model.value)
+        flat_ensembles = load()
         for batch in batches:
-            features = [values.to_numpy() for values in batch.flatten()]
-            log_odds = np.zeros(len(batch))
-            for root, leaf_values in ensemble:
-                log_odds += leaf_values.take(leaf_reached(root, features))
-            with np.errstate(over="ignore"):
-                odds_against = np.exp(-log_odds)
-            yield pa.array(1 / (1 + odds_against))
+            matrix = np.column_stack([values.to_numpy() for values in batch.flatten()])
+            slices = np.array_split(matrix, len(matrix) // _ROWS_PER_SLICE + 1)
+            total = np.zeros(len(batch))
+            for trees, knots in flat_ensembles:
+                with np.errstate(over="ignore"):
+                    raw = 1 / (1 + np.exp(-np.concatenate([log_odds(trees, rows) for rows in slices])))
+                total += np.interp(raw, *knots) if knots else raw
+            yield pa.array(total / len(flat_ensembles))
 
     return probability(F.struct(*inputs))
 
 
 def pickled_probability(spark: SparkSession, pickled: bytes, inputs: Sequence[str]) -> Column:
     """The class 1 probability of a pickled classifier, which each task unpickles once."""
-    model = _broadcast(spark, pickled)
+    load = broadcast_model(spark, pickled)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = load_pickle(io.BytesIO(model.value))
+        classifier = load_pickle(io.BytesIO(load()))
         for batch in batches:
             matrix = np.column_stack([values.to_numpy() for values in batch.flatten()])
             yield pa.array(np.asarray(classifier.predict_proba(matrix), dtype=float)[:, 1])
@@ -64,24 +75,25 @@ def pickled_probability(spark: SparkSession, pickled: bytes, inputs: Sequence[st
     return probability(F.struct(*inputs))
 
 
-def _number_leaves(tree: Tree) -> tuple[object, np.ndarray]:
-    """The tree as plain tuples with leaf numbers in place of leaves, and the leaves' values."""
-    values = _leaf_values(tree)
-    numbers = iter(np.arange(len(values), dtype=np.min_scalar_type(len(values))))
-
-    def convert(node: Tree) -> object:
-        if isinstance(node, Leaf):
-            return next(numbers)
-        return node.feature, node.threshold, convert(node.below), convert(node.other)
-
-    return convert(tree), np.array(values, dtype=float)
+def broadcast_model(spark: SparkSession, model: Any) -> Callable[[], Any]:
+    """Send a model of checked size to every executor, and return the function by which a task gets it."""
+    content = pickle.dumps(model)
+    if len(content) > MAX_MODEL_BYTES:
+        raise ReleaseError(f"a member of {len(content)} bytes is too large to send to every executor")
+    shared = spark.sparkContext.broadcast(content)
+    return lambda: pickle.loads(shared.value)
 
 
-def _leaf_values(tree: Tree) -> list[float]:
-    return [tree.value] if isinstance(tree, Leaf) else _leaf_values(tree.below) + _leaf_values(tree.other)
+def _flatten(tree: Tree) -> tuple:
+    """A tree's depth and, per node, its feature, threshold, ``below`` child and value.
 
-
-def _broadcast(spark: SparkSession, model: bytes):
-    if len(model) > MAX_MODEL_BYTES:
-        raise ReleaseError(f"a member of {len(model)} bytes is too large to send to every executor")
-    return spark.sparkContext.broadcast(model)
+    The other child follows that one. A leaf is its own child, with a threshold that no value reaches.
+    """
+    nodes, rows = [tree], []
+    for number, node in enumerate(nodes):
+        if isinstance(node, Leaf):
+            rows.append((0, np.nan, number, node.value))
+        else:
+            rows.append((node.feature, node.threshold, len(nodes), 0.0))
+            nodes += node.below, node.other
+    return depth(tree), *map(np.array, zip(*rows))

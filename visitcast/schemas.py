@@ -108,4 +108,5 @@ TREE_NODES = (
     "split_value double, below_node bigint, other_node bigint, leaf_value double"
 )
 CALIBRATION_KNOTS = "model_version string, member_name string, raw_score double, calibrated double"
+MODEL_FILES = "file_id bigint, folder string, file_name string, member_name string, file_role string, content string"
 PREDICTIONS = "session_id string, proba double, y_hat int"

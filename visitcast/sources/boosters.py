@@ -1,29 +1,15 @@
-"""Members from the model files of XGBoost, LightGBM and CatBoost.
+"""Trees from the model files of XGBoost, LightGBM and CatBoost.
 
 Boosters are converted to plain trees, so scoring needs none of those libraries on the cluster. Encoded
 features are never missing, so the boosters' branches for missing values play no role.
 """
 
-import io
 import json
-import logging
 import math
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
 
-from visitcast.core.storage import child, read_bytes
-from visitcast.model.members import Curve, Leaf, Member, Split, Tree, curve_from_knots
-from visitcast.model.release import Release
-from visitcast.operators.vectorized import load_pickle
-from visitcast.schemas import MEMBERS
-from visitcast.sources.releases import release_around
-
-logger = logging.getLogger(__name__)
+from visitcast.model.members import Leaf, Split, Tree
 
 
 def xgboost_trees(content: bytes) -> tuple[Tree, ...]:
@@ -89,60 +75,7 @@ def catboost_trees(content: bytes) -> tuple[Tree, ...]:
     return (Leaf(float(np.sum(bias))), *(grow(tree, 0, 0) for tree in model["oblivious_trees"]))
 
 
-BOOSTER_FILES = {
-    "cat": ("cat.json", catboost_trees),
-    "xgb": ("xgb.json", xgboost_trees),
-    "lgb": ("lgb.txt", lightgbm_trees),
-}
-
-
-def read_member(spark: SparkSession, folder: str, name: str) -> Member | None:
-    """A member from the best files that can be read, or None if there are none.
-
-    In order of preference: the booster with its calibrator (``<name>.calibrator.json`` with pairs of
-    knots, or ``<name>.calibrator.pkl`` with a fitted isotonic regression); the older ``<name>.pkl``, a
-    calibrated classifier; the booster alone. Unpickling runs code, so use only folders that you trust.
-    """
-    attempt = partial(_attempt, spark, folder)
-    trees = attempt(*BOOSTER_FILES[name])
-    booster = Member(name, trees) if trees else None
-    if booster:
-        curve = attempt(f"{name}.calibrator.json", _json_curve) or attempt(f"{name}.calibrator.pkl", _pickled_curve)
-        if curve:
-            return replace(booster, curve=curve)
-    pickled = attempt(f"{name}.pkl", _pickled_classifier)
-    return Member(name, pickled=pickled) if pickled else booster
-
-
-def read_native_release(spark: SparkSession, folder: str, version: str = "native") -> Release:
-    """The release in a folder of model files and the usual settings files. Unreadable members drop out."""
-    members = (read_member(spark, folder, name) for name in MEMBERS)
-    return release_around(spark, folder, version, filter(None, members))
-
-
-def _attempt(spark: SparkSession, folder: str, file_name: str, parse: Callable[[bytes], Any]) -> Any:
-    """A file's parsed content; None if the file is absent or damaged in any way."""
-    content = read_bytes(spark, child(folder, file_name))
-    try:
-        return None if content is None else parse(content)
-    except Exception as error:
-        logger.warning("skipping %s: %r", child(folder, file_name), error)
-        return None
-
-
-def _json_curve(content: bytes) -> Curve:
-    return curve_from_knots(json.loads(content))
-
-
-def _pickled_curve(content: bytes) -> Curve:
-    regression = load_pickle(io.BytesIO(content))
-    return curve_from_knots(zip(regression.X_thresholds_, regression.y_thresholds_))
-
-
-def _pickled_classifier(content: bytes) -> bytes:
-    if not hasattr(load_pickle(io.BytesIO(content)), "predict_proba"):
-        raise TypeError("the pickled object is no classifier")
-    return content
+TREE_READERS = {"cat": catboost_trees, "xgb": xgboost_trees, "lgb": lightgbm_trees}
 
 
 def _first_double_rounding_to(value: np.float32) -> float:

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "model_releases": schemas.RELEASES,
     "tree_nodes": schemas.TREE_NODES,
     "calibration_knots": schemas.CALIBRATION_KNOTS,
+    "model_files": schemas.MODEL_FILES,
 }
 
 # Rows of these tables take a few bytes on disk but much work to parse. Between these sizes a table keeps
