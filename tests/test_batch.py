@@ -8,7 +8,9 @@ import pytest
 from tests.support import TOY_RELEASE, assert_same_rows, file_versions, frame
 from visitcast import schemas
 from visitcast.core.session import temporary_settings
+from visitcast.core.storage import write_table
 from visitcast.functions.parsing import BYTE_ORDER_MARK
+from visitcast.operators.exports import ExportError
 from visitcast.plans import batch
 from visitcast.sources import exports, predictions
 
@@ -38,8 +40,8 @@ def test_ingest_replaces_the_table_and_accounts_for_every_line(spark, tmp_path):
     lines = [BYTE_ORDER_MARK + header, '007, x\\,NA,"a,""b""",+3', "", header, 'a,"b', "," * 18, ",,,,2.0"]
     (tmp_path / "old.csv").write_text("old")
     (tmp_path / "new.csv").write_text("\n".join(lines))
-    batch.ingest_sessions(spark, str(tmp_path / "old.csv"), str(tmp_path / "landing"))
-    landing = batch.ingest_sessions(spark, str(tmp_path / "new.csv"), str(tmp_path / "landing"))
+    batch.ingest_sessions(spark, str(tmp_path / "old.csv"), str(tmp_path / "landing"), by_header=False)
+    landing = batch.ingest_sessions(spark, str(tmp_path / "new.csv"), str(tmp_path / "landing"), by_header=False)
     assert sorted(landing.rows().collect()) == [
         (2, "new.csv", "007", " x\\", None, 'a,"b"', 3, *[None] * 13),
         (7, "new.csv", *[None] * 18),
@@ -83,8 +85,9 @@ def test_a_stopped_run_resumes_and_a_repeated_run_archives_once(run, tmp_path):
 
 def test_half_written_replaced_and_outdated_outputs_are_not_reused(spark, run, raw_exports, tmp_path):
     run.start()
-    newer = batch.BatchRun(spark, run.input_dir, str(tmp_path / "out"), replace(TOY_RELEASE, version="new"), run.run_id)
-    assert list(newer.finished_stages()) == ALL_STAGES[:3]
+    for other in (replace(TOY_RELEASE, version="new"), TOY_RELEASE.only(["cat"])):
+        newer = batch.BatchRun(spark, run.input_dir, str(tmp_path / "out"), other, run.run_id)
+        assert list(newer.finished_stages()) == ALL_STAGES[:3]
 
     with pytest.raises(Exception, match="executor lost"):
         spark.range(4).where("assert_true(id < 3, 'executor lost') IS NULL").write.mode("overwrite").parquet(
@@ -113,3 +116,21 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, raw_exports):
     with pytest.raises(FileExistsError, match="hits.csv"):
         batch.ingest_hits(spark, str(raw_exports / batch.HITS_EXPORT), str(raw_exports))
     assert file_versions(raw_exports) == before
+
+
+def test_one_foreign_file_among_many_parts_is_noticed(spark, tmp_path):
+    for name in [*(f"part-{number:05d}" for number in range(300)), "notes, 100%.txt"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="notes, 100%.txt"):
+        write_table(spark.range(1), str(tmp_path))
+
+
+@pytest.mark.parametrize("by_header", [True, False])
+def test_a_wholly_rejected_export_leaves_the_earlier_table(spark, raw_exports, tmp_path, by_header):
+    export, folder = raw_exports / batch.HITS_EXPORT, tmp_path / "out"
+    batch.ingest_hits(spark, str(export), str(folder / "hits"), by_header)
+    before = file_versions(folder)
+    export.write_text(",".join(schemas.HIT_EXPORT) + "\n" + "," * 20)
+    with pytest.raises(ExportError, match="too_many_fields"):
+        batch.ingest_hits(spark, str(export), str(folder / "hits"), by_header)
+    assert file_versions(folder) == before

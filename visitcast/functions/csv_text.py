@@ -17,6 +17,16 @@ MISSING_MARKERS = (
 _WELL_QUOTED = r'[^"\n]*+(?:(?<![^,])(?:"[^"\n]*+")++(?![^,])[^"\n]*+)*+'
 
 
+def is_well_quoted(line: str) -> str:
+    """Whether every quote of a line opens a field, closes it or is doubled inside it."""
+    return sql.matches(line, _WELL_QUOTED)
+
+
+def without_carriage_return(text: str) -> str:
+    """``text`` without the first half of a CRLF line end."""
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+
+
 def fields(line: str) -> str:
     """The unquoted fields of a line as an array, or null if its quoting is invalid.
 
@@ -32,10 +42,22 @@ def fields(line: str) -> str:
     END"""
     return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {sql.matches(line, _WELL_QUOTED)} THEN split(concat_ws('', transform({pieces}, {resolve})), '\n', -1)
+        WHEN {is_well_quoted(line)} THEN split(concat_ws('', transform({pieces}, {resolve})), '\n', -1)
     END"""
 
 
+def record_fields(record: str) -> str:
+    """Like ``fields``, for a record whose quoted fields may hold line breaks. These are escaped while it is cut."""
+    escaped = rf"replace(replace({record}, '%', '%25'), '\n', '%0A')"
+    restored = rf"transform({fields('line')}, field -> replace(replace(field, '%0A', '\n'), '%25', '%'))"
+    return rf"IF(contains({record}, '\n'), {sql.let('line', escaped, restored)}, {fields(record)})"
+
+
+def cell(field: str) -> str:
+    """A field's text, or null if it is a missing-value marker."""
+    return f"IF({sql.one_of(field, MISSING_MARKERS)}, NULL, {field})"
+
+
 def cells(line: str) -> str:
     """Like ``fields``, with null in place of each missing-value marker."""
-    return f"transform({fields(line)}, cell -> IF({sql.one_of('cell', MISSING_MARKERS)}, NULL, cell))"
+    return f"transform({fields(line)}, field -> {cell('field')})"

@@ -19,24 +19,33 @@ OUTCOME_COUNTS = {
     "complete": "n_complete",
 }
 
-_READERS = {"string": lambda text: text, "int": parsing.whole_number}
+_READERS = {"string": csv_text.cell, "int": parsing.whole_number}
+
+
+class ExportError(Exception):
+    """An export cannot be what it is meant to be, and must not replace an earlier one."""
+
+
+def typed_cell(kind: str, field: str) -> str:
+    """SQL for a field as a value of a layout's type; null if it is missing or unreadable."""
+    return _READERS[kind](field)
 
 
 def classify_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Add each ``line_text``'s ``cells`` and its ``outcome``, the first of ``OUTCOME_COUNTS`` that fits.
+    """Add each ``line_text``'s ``fields`` and its ``outcome``, the first of ``OUTCOME_COUNTS`` that fits.
 
     Empty lines and headers are skipped wherever they occur, so files may be split or concatenated.
     """
     outcome = f"""CASE
         WHEN {sql.one_of("_text", ["", ",".join(layout)])} THEN 'skipped'
-        WHEN cells IS NULL THEN 'bad_quoting'
-        WHEN size(cells) > {len(layout)} THEN 'too_many_fields'
-        WHEN size(cells) < {len(layout)} THEN 'padded'
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN size(fields) > {len(layout)} THEN 'too_many_fields'
+        WHEN size(fields) < {len(layout)} THEN 'padded'
         ELSE 'complete'
     END"""
     return (
         lines.selectExpr("*", f"{parsing.without_bom('line_text')} AS _text")
-        .selectExpr("*", f"{csv_text.cells('_text')} AS cells")
+        .selectExpr("*", f"{csv_text.fields('_text')} AS fields")
         .selectExpr("* EXCEPT (_text)", f"{outcome} AS outcome")
     )
 
@@ -49,11 +58,11 @@ def parse_lines(lines: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """
     rejected = "outcome IN ('bad_quoting', 'too_many_fields')"
     typed = (
-        f"IF({rejected}, NULL, {_READERS[kind](f'get(cells, {position})')}) AS {name}"
+        f"IF({rejected}, NULL, {typed_cell(kind, f'get(fields, {position})')}) AS {name}"
         for position, (name, kind) in enumerate(layout.items())
     )
     return keep_parsed(classify_lines(lines, layout), "outcome != 'skipped'").selectExpr(
-        "* EXCEPT (line_text, cells, outcome)",
+        "* EXCEPT (line_text, fields, outcome)",
         *typed,
         f"IF({rejected}, line_text, NULL) AS line_text",
         f"IF({rejected}, outcome, NULL) AS reason",

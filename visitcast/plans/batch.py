@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast import schemas
 from visitcast.core.frames import union_all
 from visitcast.core.session import map_concurrently
 from visitcast.core.storage import child, list_names, read_text, safe_name, write_bytes, write_json, write_table
@@ -15,7 +16,8 @@ from visitcast.functions import sql
 from visitcast.model.release import Release
 from visitcast.operators import features, scoring
 from visitcast.sources import predictions
-from visitcast.sources.exports import Landing, read_lines, read_numbered_lines
+from visitcast.sources.exports import Landing, read_landed, read_lines, read_numbered_lines
+from visitcast.sources.headed_exports import HeadedLanding
 
 # Names of the two exports in an input folder; each is a CSV file or a folder of CSV files.
 SESSIONS_EXPORT = "sessions.csv"
@@ -28,19 +30,21 @@ STEPS = (("ingest_sessions", "ingest_hits"), ("prepare_features",), ("predict",)
 # folder never has one.
 STAMP_FILE = "_RUN.json"
 
+AnyLanding = HeadedLanding | Landing
 
-def ingest_sessions(spark: SparkSession, csv_path: str, landing_dir: str) -> Landing:
-    """Land the sessions export with its line order, and quarantine the lines that cannot be read."""
-    landing = Landing.of_sessions(spark, landing_dir)
-    landing.replace(read_numbered_lines(spark, csv_path))
-    return landing
 
+def ingest_sessions(spark: SparkSession, csv_path: str, landing_dir: str, by_header: bool = True) -> AnyLanding:
+    """Land the sessions export with its line order, and quarantine the records that cannot be read.
 
-def ingest_hits(spark: SparkSession, csv_path: str, landing_dir: str) -> Landing:
-    """Land the hits export in one pass without a shuffle, and quarantine the lines that cannot be read."""
-    landing = Landing.of_hits(spark, landing_dir)
-    landing.replace(read_lines(spark, csv_path))
-    return landing
+    Each file is read by its own header. Without ``by_header``, files need none, but must have the declared columns
+    in order and one record per line. If nothing can be landed, ``ExportError`` is raised and the earlier table stays.
+    """
+    return _ingest(_sessions_landing(spark, landing_dir, by_header), csv_path, read_numbered_lines)
+
+
+def ingest_hits(spark: SparkSession, csv_path: str, landing_dir: str, by_header: bool = True) -> AnyLanding:
+    """As ``ingest_sessions``, for the hits export. Without ``by_header`` it takes one pass and no shuffle."""
+    return _ingest(_hits_landing(spark, landing_dir, by_header), csv_path, read_lines)
 
 
 def write_feature_table(sessions: DataFrame, hits: DataFrame, output_path: str) -> DataFrame:
@@ -54,9 +58,7 @@ def write_feature_table(sessions: DataFrame, hits: DataFrame, output_path: str)
 
 def prepare_features(spark: SparkSession, sessions_path: str, hits_path: str, output_path: str) -> DataFrame:
     """``write_feature_table`` for two Parquet tables. Sessions without a ``line_no`` count in stored order."""
-    sessions, hits = map_concurrently(spark, spark.read.parquet, [sessions_path, hits_path])
-    if "line_no" not in sessions.columns:
-        sessions = sessions.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS line_no")
+    sessions, hits = map_concurrently(spark, lambda path: read_landed(spark, path), [sessions_path, hits_path])
     return write_feature_table(sessions, hits, output_path)
 
 
@@ -98,8 +100,17 @@ class BatchRun:
     record of finished stages, under ``runs/<run_id>``, are kept.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, release: Release, run_id: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str,
+        release: Release,
+        run_id: str,
+        by_header: bool = True,
+    ) -> None:
         self.spark, self.input_dir, self.release, self.run_id = spark, input_dir, release, run_id
+        self.by_header = by_header
         self.archive_dir = child(output_dir, "archive")
         self.record_dir = child(output_dir, "runs", safe_name(run_id))
         self.outputs = {
@@ -109,8 +120,8 @@ class BatchRun:
             "predict": child(output_dir, "predictions"),
             "archive": predictions.run_folder(self.archive_dir, run_id),
         }
-        self.sessions = Landing.of_sessions(spark, self.outputs["ingest_sessions"])
-        self.hits = Landing.of_hits(spark, self.outputs["ingest_hits"])
+        self.sessions = _sessions_landing(spark, self.outputs["ingest_sessions"], by_header)
+        self.hits = _hits_landing(spark, self.outputs["ingest_hits"], by_header)
 
     def start(self, resume: bool = False, stop_after: str | None = None) -> None:
         """Run all stages, or with ``resume`` only those that are not finished, up to ``stop_after``."""
@@ -127,7 +138,7 @@ class BatchRun:
         """The stages whose output can be reused, with the attempt that wrote it.
 
         An output does not count if something else has replaced it since, if it is older than an output
-        that it is built on, or if it was scored with another release.
+        that it is built on, or if it was scored with another release, even one of the same version.
         """
         attempts, finished = self._last_attempts(), {}
         for step in STEPS:
@@ -166,9 +177,10 @@ class BatchRun:
 
     def _run_stage(self, stage: str, attempt: int) -> None:
         spark, output = self.spark, self.outputs[stage]
+        sessions_csv, hits_csv = child(self.input_dir, SESSIONS_EXPORT), child(self.input_dir, HITS_EXPORT)
         work: dict[str, Callable[[], object]] = {
-            "ingest_sessions": lambda: ingest_sessions(spark, child(self.input_dir, SESSIONS_EXPORT), output),
-            "ingest_hits": lambda: ingest_hits(spark, child(self.input_dir, HITS_EXPORT), output),
+            "ingest_sessions": lambda: ingest_sessions(spark, sessions_csv, output, self.by_header),
+            "ingest_hits": lambda: ingest_hits(spark, hits_csv, output, self.by_header),
             "prepare_features": lambda: write_feature_table(self.sessions.rows(), self.hits.rows(), output),
             "predict": lambda: predict(spark, self.outputs["prepare_features"], self.release, output),
             "archive": lambda: archive(spark, self.outputs["predict"], self.archive_dir, self.run_id),
@@ -178,8 +190,8 @@ class BatchRun:
         self._record(stage, attempt)
 
     def _stamp(self, stage: str, attempt: int) -> dict:
-        version = self.release.version if stage in ("predict", "archive") else None
-        return {"run_id": self.run_id, "attempt": attempt, "model_version": version}
+        model = {"model_version": self.release.version, "model_hash": self.release.content_hash}
+        return {"run_id": self.run_id, "attempt": attempt, **(model if stage in ("predict", "archive") else {})}
 
     def _record(self, event: str, attempt: int) -> None:
         write_bytes(self.spark, child(self.record_dir, f"{attempt:04d}-{event}"), b"")
@@ -187,3 +199,19 @@ class BatchRun:
     def _last_attempts(self) -> dict[str, int]:
         records = (name.split("-", 1) for name in list_names(self.spark, self.record_dir))
         return {event: int(attempt) for attempt, event in records}
+
+
+def _sessions_landing(spark: SparkSession, folder: str, by_header: bool) -> AnyLanding:
+    return HeadedLanding(spark, folder, schemas.SESSION_EXPORT) if by_header else Landing.of_sessions(spark, folder)
+
+
+def _hits_landing(spark: SparkSession, folder: str, by_header: bool) -> AnyLanding:
+    return HeadedLanding(spark, folder, schemas.HIT_EXPORT) if by_header else Landing.of_hits(spark, folder)
+
+
+def _ingest(landing: AnyLanding, csv_path: str, read: Callable[[SparkSession, str], DataFrame]) -> AnyLanding:
+    if isinstance(landing, HeadedLanding):
+        landing.replace(csv_path)
+    else:
+        landing.replace(landing.require_usable(read(landing.spark, csv_path)))
+    return landing

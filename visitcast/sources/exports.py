@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from visitcast import schemas
 from visitcast.core.frames import small_frame
 from visitcast.core.joins import join_lookup
-from visitcast.core.storage import materialize, write_table
+from visitcast.core.storage import child, exists, materialize, write_table
 from visitcast.functions import sql
-from visitcast.operators.exports import LANDED, QUARANTINED, parse_lines
+from visitcast.operators.exports import LANDED, QUARANTINED, ExportError, parse_lines
 
 _PARTS_FOLDER = "file_name="
 
@@ -26,13 +26,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return named_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``read_lines`` with each line's number from 1: ``line_no`` over all files by path, ``row_no`` in its file.
 
     The lines are never sorted or shuffled. Only one count per file split is fetched, which is no more
-    than the list of splits that Spark keeps for the scan anyway.
+    than the list of splits that Spark keeps for the scan anyway. Without ``line_end``, CR, LF and CRLF all are one.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(path, recursiveFileLookup=True, lineSep=line_end).selectExpr(
         _file_name(),
         "value AS line_text",
         "struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS split",
@@ -53,9 +53,24 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet table of sessions or hits. Of a ``Landing`` folder, only the landed rows are read.
+
+    Rows without a ``line_no`` get one that follows their stored order.
+    """
+    rows = spark.read.parquet(path)
+    if "line_no" not in rows.columns:
+        rows = rows.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS line_no")
+    if "status" in rows.columns and any(
+        exists(spark, child(path, f"status={status}")) for status in (LANDED, QUARANTINED)
+    ):
+        return rows.where(f"status = '{LANDED}'").drop("status", "line_text", "reason")
+    return rows
+
+
 @dataclass(frozen=True)
 class Landing:
-    """The Parquet landing table of one export, and its quarantine.
+    """The Parquet landing table of an export with the declared layout and one record per line, and its quarantine.
 
     They are the partitions ``status=landed`` and ``status=quarantined`` of one folder, so that a single
     pass over the raw text writes both, and they always belong to the same delivery.
@@ -84,6 +99,13 @@ class Landing:
         """Land export lines in place of whatever was landed before."""
         write_table(self.parse(lines), self.folder, partition_by=["status"])
 
+    def require_usable(self, lines: DataFrame) -> DataFrame:
+        """The lines, unless there are some and all are rejected. Usually only the first few have to be read."""
+        parsed = self.parse(lines)
+        if parsed.where(f"status = '{LANDED}'").isEmpty() and (rejected := parsed.first()):
+            raise ExportError(f"no line of the export can be landed; one of {rejected.file_name} has {rejected.reason}")
+        return lines
+
     def rows(self) -> DataFrame:
         """The landed rows, with the columns that tell where each came from."""
         return self._read(LANDED).selectExpr(*self.origin, *self.layout)
