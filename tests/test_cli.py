@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import TOY_RELEASE, assert_same_rows
 from visitcast.cli import main
+from visitcast.schemas import SESSION_EXPORT
 from visitcast.sources import releases
 from visitcast.sources.predictions import read_archive, read_predictions
 
@@ -23,13 +24,21 @@ def command(*arguments):
 def test_the_whole_run_equals_its_stages_called_one_by_one(spark, raw_exports, release_options, tmp_path):
     command("run", raw_exports, tmp_path / "out", "--run-id", "monday", *release_options)
     for export in ("sessions", "hits"):
-        command("ingest", export, raw_exports / f"{export}.csv", tmp_path / export)
-    command("features", tmp_path / "sessions/status=landed", tmp_path / "hits/status=landed", tmp_path / "features")
+        command("ingest", export, raw_exports / f"{export}.csv", tmp_path / export, "--fixed-layout")
+    command("features", tmp_path / "sessions", tmp_path / "hits", tmp_path / "features")
     command("score", tmp_path / "features", tmp_path / "scores", *release_options)
     archived = read_archive(spark, str(tmp_path / "out" / "archive")).drop("run_id")
     assert_same_rows(archived.collect(), read_predictions(spark, str(tmp_path / "scores")).collect())
 
 
+@pytest.mark.parametrize("layout", [[], ["--fixed-layout"]])
+def test_rejected_lines_never_become_sessions(spark, small_data_dir, tmp_path, layout):
+    (tmp_path / "sessions.csv").write_text(",".join(SESSION_EXPORT) + '\na\n"broken')
+    command("ingest", "sessions", tmp_path / "sessions.csv", tmp_path / "sessions", *layout)
+    command("features", tmp_path / "sessions", f"{small_data_dir}/web_hits.parquet", tmp_path / "features")
+    assert spark.read.parquet(str(tmp_path / "features")).select("session_id").collect() == [("a",)]
+
+
 def test_csv_files_of_different_layouts_come_back_with_scores(release_options, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("visit_number,note\n9,x\n1,y\n", encoding="utf-8-sig")

@@ -7,16 +7,24 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, roc_auc, walk
+from tests.support import TOY_ENCODER, assert_same_rows, by_key, frame, hits_frame, roc_auc, sessions_frame, walk
+from visitcast.model.release import ReleaseError
 from visitcast.model.settings import Thresholds, parse_weights
 from visitcast.operators import fitting, scoring, training, weights
+from visitcast.plans import backtesting
 from visitcast.plans.backtesting import tune
+from visitcast.plans.training import fit_release, split_off_latest, train_release
 from visitcast.queries import evaluation
 from visitcast.queries import training as queries
 from visitcast.queries.definitions import definition
 from visitcast.queries.inputs import session_features
 from visitcast.schemas import MEMBERS
 from visitcast.sources import releases
+from visitcast.sources.tables import Tables
+
+QUICK_SETTINGS = {
+    name: training.MemberSettings(trees=4, depth=3, step=None, seed=seed) for seed, name in enumerate(MEMBERS)
+}
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +115,13 @@ def test_no_weights_on_a_fine_grid_are_better(spark, case):
     assert_best_weights(scores, labels, list(fit.weights.values()), fit.loss, fit.member_losses.values())
 
 
+def test_weights_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(weights, "MAX_STEPS", 0)
+    rows = spark.range(10).selectExpr("int(id = 0) AS converted", "0.01D AS _proba_cat", "0.9D AS _proba_xgb")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        weights.fit_weights(rows, ["cat", "xgb"])
+
+
 def test_fitted_files_make_up_a_loadable_encoder_and_thresholds(spark, data_dir, tmp_path):
     folder = str(tmp_path)
     params = by_key(queries.fit_numeric_params(spark, data_dir, folder), "feature")
@@ -131,7 +146,7 @@ def test_exported_trees_give_the_probabilities_of_the_spark_ml_model(spark):
     data = training.training_set(frame(spark, "visit_number int, visit_hour int, target int", records), TOY_ENCODER)
     assert (data.n_sessions, data.n_converted) == (400, sum(record["target"] for record in records))
     trees = training.train_trees(data, training.MemberSettings(trees=3, depth=2, step=0.5, min_leaf_conversions=0))
-    model = GBTClassifier(maxIter=3, maxDepth=2, stepSize=0.5, weightCol="weight", seed=1).fit(data.rows)
+    model = GBTClassifier(maxIter=3, maxDepth=2, stepSize=0.5, seed=1).fit(data.rows)
     for row in model.transform(data.rows).collect():
         log_odds = sum(walk(tree, row.features) for tree in trees)
         assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.probability[1], abs=1e-12)
@@ -173,6 +188,55 @@ def test_a_trained_release_is_complete_calibrated_and_ranks_well(spark, data_dir
     assert card["metrics"]["roc_auc"] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("percent_on_last_day", [30, 100])
+def test_rows_are_withheld_even_if_one_day_dominates(spark, data_dir, percent_on_last_day):
+    moved = f"IF(pmod(hash(session_id), 100) < {percent_on_last_day}, TIMESTAMP_NTZ '2022-01-01', visit_datetime)"
+    rows = session_features(spark, data_dir).where("visit_datetime IS NOT NULL")
+    rows = rows.selectExpr("* EXCEPT (visit_datetime)", f"{moved} AS visit_datetime")
+    release, (_, withheld) = fit_release(rows, "v", QUICK_SETTINGS), split_off_latest(rows, 0.25)
+    assert all(member.curve for member in release.members) and release.stored_weights.keys() == set(MEMBERS)
+    assert withheld.count() / rows.count() == pytest.approx(0.25, abs=0.03)
+    conversions = scoring.score(withheld.where("target = 1"), release, "'hi_recall'")
+    assert conversions.selectExpr("avg(y_hat)").first()[0] >= 0.9
+
+
+def test_the_model_card_names_what_could_not_be_fitted(spark, tmp_path):
+    sessions = sessions_frame(spark, [{"session_id": "only", "visit_date": "2021-06-01"}])
+    assert train_release(sessions, hits_frame(spark, []), str(tmp_path), "v").collect() == []
+    fallbacks = json.loads((tmp_path / releases.MODEL_CARD_FILE).read_text())["fallbacks"]
+    assert {"cat is not calibrated", "the members weigh equally", "the thresholds are defaults"} <= set(fallbacks)
+
+
+def test_recalibration_matches_brute_force_and_leaves_the_old_release_alone(spark, data_dir, tmp_path):
+    result = by_key(queries.recalibrate_release(spark, data_dir, str(tmp_path / "new")), "session_id")
+    live, rows = Tables(spark, data_dir).release(), session_features(spark, data_dir)
+    scores = scoring.raw_scores_by_member(
+        rows, live, "session_id", "target", "date_format(visit_datetime, 'yyyy-MM') AS month"
+    )
+    scores = scores.orderBy("session_id").toPandas()
+    before = after = 0
+    for member in live.members:
+        own = scores[scores.member_name == member.name].reset_index()
+        fitting_rows, holdout = own.month.isin(["2021-09", "2021-10"]), own.month.isin(["2021-11", "2021-12"])
+        knots = own[fitting_rows].groupby(own.raw_score.round(9)).target.agg(["count", "sum"])
+        curve = knots.index, isotonic_by_slopes(knots["count"].to_numpy(), knots["sum"].to_numpy())
+        before += live.weights[member.name] * np.interp(own.raw_score, *zip(*member.curve))
+        after += live.weights[member.name] * np.interp(own.raw_score, *curve)
+
+    rounded, labels = after[fitting_rows].round(9), own.target[fitting_rows].to_numpy()
+    cuts = [(cut, labels[rounded >= cut].sum(), (rounded >= cut).sum()) for cut in np.unique(rounded)]
+    _, best_f1 = max((2 * caught / (flagged + labels.sum()), cut) for cut, caught, flagged in cuts)
+    high_recall = max(cut for cut, caught, _ in cuts if 10 * caught >= 9 * labels.sum())
+    expected = zip(own.session_id[holdout], own.target[holdout], before[holdout].tolist(), after[holdout].tolist())
+    assert_same_rows(result.values(), [(*row, float(best_f1), float(high_recall)) for row in expected])
+
+    renewed = releases.read_release(spark, str(tmp_path / "new"))
+    assert renewed.version != live.version and renewed.members[0].trees == live.members[0].trees
+    releases.write_release(spark, str(tmp_path / "old"), live)
+    with pytest.raises(ReleaseError, match="folder of its own"):
+        queries.recalibrate_release(spark, data_dir, str(tmp_path / "old"))
+
+
 def test_backtest_learns_only_from_earlier_months(spark, data_dir, visits, tmp_path):
     rows = queries.monthly_backtest(spark, data_dir, str(tmp_path)).collect()
     metrics, leads = by_key(spark.read.json(str(tmp_path)), "visit_month"), []
@@ -189,3 +253,13 @@ def test_tuning_prefers_a_model_to_a_constant(spark, data_dir):
     constant, forest = sorted(tune(session_features(spark, data_dir), ["2021-10"], grid).collect())
     assert (constant.is_best, forest.is_best, forest.n_folds) == (False, True, 1)
     assert forest.mean_average_precision > constant.mean_average_precision
+
+
+def test_the_tuning_query_rates_the_whole_grid_and_names_usable_winners(spark, small_data_dir):
+    ratings = queries.tune_member_settings(spark, small_data_dir)
+    rows, winners = ratings.collect(), backtesting.best_settings(ratings)
+    for name, choices in backtesting.DEFAULT_GRID.items():
+        own = sorted(row for row in rows if row.member_name == name)
+        assert len({row.trees for row in own}) == len({row.depth for row in own}) == len(choices)
+        assert winners[name] == choices[max(own, key=lambda row: row.mean_average_precision).candidate]
+    assert len({row.step for row in rows if row.member_name == "xgb"}) > 1

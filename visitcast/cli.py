@@ -14,11 +14,13 @@ from visitcast.core.storage import child, exists, write_table
 from visitcast.model.release import Release
 from visitcast.model.settings import BEST_F1
 from visitcast.operators import monitoring, quality, requests
-from visitcast.operators.features import Holdout
-from visitcast.plans import batch, incremental, serving, training
+from visitcast.operators.features import Holdout, model_features
+from visitcast.operators.training import DEFAULT_SETTINGS
+from visitcast.plans import backtesting, batch, incremental, serving, training
 from visitcast.queries.catalog import all_queries
 from visitcast.sources import releases
-from visitcast.sources.boosters import read_native_release
+from visitcast.sources.exports import read_landed
+from visitcast.sources.native import DEFAULT_PATHS, read_native_release
 from visitcast.sources.requests import read_request_bodies, read_request_log
 from visitcast.sources.tables import Tables
 from visitcast.sources.uploads import read_upload_files
@@ -36,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run the batch job on a folder with sessions.csv and hits.csv."""
-    job = batch.BatchRun(spark, options.input, options.output, _release(spark, options), options.run_id)
+    release = _release(spark, options)
+    job = batch.BatchRun(spark, options.input, options.output, release, options.run_id, not options.fixed_layout)
     job.start(resume=options.resume, stop_after=options.stop_after)
     _show(job.stage_report())
 
@@ -44,7 +47,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Land one CSV export as Parquet and count the quarantined lines."""
     land = {"sessions": batch.ingest_sessions, "hits": batch.ingest_hits}[options.export]
-    _show(land(spark, options.input, options.output).quarantined().groupBy("reason").count())
+    _show(land(spark, options.input, options.output, not options.fixed_layout).quarantined().groupBy("reason").count())
 
 
 def features(spark: SparkSession, options: Namespace) -> None:
@@ -79,14 +82,26 @@ def score_requests(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Score and archive each month of landed sessions as a run of its own."""
-    sessions, hits = spark.read.parquet(options.sessions), spark.read.parquet(options.hits)
+    sessions, hits = read_landed(spark, options.sessions), read_landed(spark, options.hits)
     incremental.backfill(sessions, hits, _release(spark, options), options.output, options.months)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train a release on the days before the holdout period and write it with its model card."""
-    sessions, hits = spark.read.parquet(options.sessions), spark.read.parquet(options.hits)
-    training.train_release(sessions, hits, options.output, options.version, Holdout(*options.holdout))
+    sessions, hits = read_landed(spark, options.sessions), read_landed(spark, options.hits)
+    holdout, settings = Holdout(*options.holdout), DEFAULT_SETTINGS
+    if options.tune_on:
+        history = holdout.training_rows(model_features(sessions, hits))
+        settings = DEFAULT_SETTINGS | backtesting.best_settings(backtesting.tune(history, options.tune_on))
+    training.train_release(sessions, hits, options.output, options.version, holdout, settings)
+
+
+def recalibrate(spark: SparkSession, options: Namespace) -> None:
+    """Write a release anew with curves and thresholds from a recent period, and compare both on the holdout."""
+    sessions, hits = read_landed(spark, options.sessions), read_landed(spark, options.hits)
+    release, period, holdout = _release(spark, options), Holdout(*options.period), Holdout(*options.holdout)
+    scored = training.recalibrate_release(sessions, hits, release, period, options.output, options.new_version, holdout)
+    _show(scored.groupBy("thr_best_f1", "thr_hi_recall").avg("target", "proba_before", "proba"))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -152,14 +167,22 @@ def _parser() -> ArgumentParser:
         if scores:
             sub.add_argument("--release", help="a release folder, a folder of native model files, or a data folder")
             sub.add_argument("--version", help="the version to take from the data folder's registry tables")
+            roles = f"where a native model file lies in the folder; roles: {', '.join(DEFAULT_PATHS)}"
+            sub.add_argument("--model-file", nargs=2, action="append", default=[], metavar=("ROLE", "PATH"), help=roles)
         return sub
 
+    fixed_layout = {"action": "store_true", "help": "faster: trust the declared column order and one record per line"}
+    days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "LAST_DAY"), "required": True}
+
     sub = command(run, "input", "output", scores=True)
     sub.add_argument("--run-id", required=True)
     sub.add_argument("--resume", action="store_true", help="reuse the stages that this run has finished")
     sub.add_argument("--stop-after", choices=[stage for step in batch.STEPS for stage in step])
+    sub.add_argument("--fixed-layout", **fixed_layout)
+
+    sub = command(ingest, "input", "output", export=["sessions", "hits"])
+    sub.add_argument("--fixed-layout", **fixed_layout)
 
-    command(ingest, "input", "output", export=["sessions", "hits"])
     command(features, "sessions", "hits", "output")
     command(score, "input", "output", scores=True)
 
@@ -176,7 +199,15 @@ def _parser() -> ArgumentParser:
 
     sub = command(train, "sessions", "hits", "output")
     sub.add_argument("--version", required=True)
-    sub.add_argument("--holdout", nargs=2, type=date.fromisoformat, metavar=("FIRST_DAY", "LAST_DAY"), required=True)
+    sub.add_argument("--holdout", **days)
+    sub.add_argument(
+        "--tune-on", nargs="+", metavar="MONTH", help="choose the members' settings on these yyyy-MM months"
+    )
+
+    sub = command(recalibrate, "sessions", "hits", "output", scores=True)
+    sub.add_argument("--new-version", required=True)
+    sub.add_argument("--period", **days)
+    sub.add_argument("--holdout", **days)
 
     sub = command(stream, "input", "output", scores=True, kind=list(STREAM_JOBS))
     sub.add_argument("--every", help='keep running at this interval, such as "1 minute"')
@@ -198,7 +229,7 @@ def _release(spark: SparkSession, options: Namespace) -> Release:
         return Tables(spark, options.release).release(options.version)
     if exists(spark, child(options.release, releases.TREES_FILE)):
         return releases.read_release(spark, options.release)
-    return read_native_release(spark, options.release)
+    return read_native_release(spark, options.release, dict(options.model_file))
 
 
 def _show(rows: DataFrame) -> None:

@@ -21,6 +21,9 @@ from visitcast.operators.scoring import proba_column
 STEP_LENGTHS = (0.9999, 0.9, 0.5, 0.1, 0.01)
 MAX_STEPS = 50
 
+# A search that stalls before its tolerance is still accepted within this many times the tolerance.
+STALL_ALLOWANCE = 10
+
 
 @dataclass(frozen=True)
 class BlendFit:
@@ -49,7 +52,8 @@ class _Point:
 def fit_weights(rows: DataFrame, members: Sequence[str], tolerance: float = 1e-6) -> BlendFit | None:
     """Non-negative weights that add up to 1, for rows with ``converted`` and the members' probabilities.
 
-    The loss is within ``tolerance`` of the least possible. Returns None if there are no rows.
+    The search goes on until the loss is provably within ``tolerance`` of the least possible, and raises
+    ``ArithmeticError`` if it cannot get near that. Returns None if there are no rows.
     """
     inputs = [proba_column(member) for member in members]
     rows = materialize(rows.select("converted", *inputs), "member-probabilities")
@@ -66,7 +70,12 @@ def fit_weights(rows: DataFrame, members: Sequence[str], tolerance: float = 1e-6
         if lowest.loss >= best.loss:
             break
         best = lowest
+    floor = max(0.0, *(point.loss - point.possible_gain for point in (best, *alone)))
     best = min([best, *alone], key=lambda point: point.loss)
+    if best.loss - floor > STALL_ALLOWANCE * tolerance:
+        raise ArithmeticError(
+            f"the weights did not converge: their loss may be {best.loss - floor:.2g} above the least"
+        )
     return BlendFit(
         n_rows=best.n_rows,
         weights=dict(zip(members, best.weights.tolist())),

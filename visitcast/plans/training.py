@@ -1,5 +1,6 @@
 """Producing a whole model release, and the model card that says how good one is."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from visitcast.core.cumulative import exact_quantiles
 from visitcast.core.session import concurrently
-from visitcast.core.storage import child, materialize, write_json
+from visitcast.core.storage import child, exists, materialize, write_json
 from visitcast.functions import sql
-from visitcast.model.release import Release
+from visitcast.model.release import Release, ReleaseError
 from visitcast.model.settings import Thresholds
 from visitcast.operators import evaluation, fitting, scoring, weights
 from visitcast.operators.encoding import encode
@@ -17,14 +18,24 @@ from visitcast.operators.features import Holdout, model_features
 from visitcast.operators.training import DEFAULT_SETTINGS, MemberSettings, train_members
 from visitcast.sources import releases
 
+logger = logging.getLogger(__name__)
+
+# The sessions of one day are dealt into this many slots by their id, so that the withheld rows can start within a day.
+SLOTS_PER_DAY = 64
+
 
 def train_release(
-    sessions: DataFrame, hits: DataFrame, release_dir: str, version: str, holdout: Holdout = Holdout()
+    sessions: DataFrame,
+    hits: DataFrame,
+    release_dir: str,
+    version: str,
+    holdout: Holdout = Holdout(),
+    settings: Mapping[str, MemberSettings] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train and store a release, then score the holdout from the stored files and add a model card."""
     spark = sessions.sparkSession
     rows = model_features(sessions, hits)
-    releases.write_release(spark, release_dir, fit_release(holdout.training_rows(rows), version))
+    releases.write_release(spark, release_dir, fit_release(holdout.training_rows(rows), version, settings))
     release = releases.read_release(spark, release_dir)
     scored = score_holdout(rows, release, holdout)
     write_model_card(scored, release, holdout, child(release_dir, releases.MODEL_CARD_FILE))
@@ -48,22 +59,60 @@ def fit_release(
 ) -> Release:
     """Learn a whole release from labelled feature rows.
 
-    The members learn from the earlier days. The last days, about ``withheld_share`` of the rows, give
+    The members learn from the earlier sessions. The latest, about ``withheld_share`` of the rows, give
     the curves, weights and thresholds, which would be too optimistic on rows that the members have seen.
     """
     encoder, (earlier, withheld) = concurrently(
-        rows.sparkSession, lambda: fitting.fit_encoder(rows), lambda: _split_off_last_days(rows, withheld_share)
+        rows.sparkSession, lambda: fitting.fit_encoder(rows), lambda: split_off_latest(rows, withheld_share)
     )
     release = Release(version, encoder, train_members(earlier, encoder, settings))
-    raw_scores = scoring.with_raw_scores(encode(withheld, encoder), release).selectExpr(
-        "target AS converted", *map(scoring.raw_column, release.member_names)
-    )
-    raw_scores = materialize(raw_scores, "withheld-scores")
+    raw_scores = _raw_scores(withheld, release)
     for complete in (_with_curves, _with_weights, _with_thresholds):
         release = complete(release, raw_scores)
     return release
 
 
+def recalibrate_release(
+    sessions: DataFrame,
+    hits: DataFrame,
+    release: Release,
+    period: Holdout,
+    release_dir: str,
+    version: str,
+    holdout: Holdout = Holdout(),
+) -> DataFrame:
+    """Store a release anew with curves and thresholds fitted on a recent period, and score the holdout with both.
+
+    Encoder, trees and weights stay. So do curves and thresholds if the period lacks either label.
+    """
+    spark = sessions.sparkSession
+    if period.first_day <= holdout.last_day and holdout.first_day <= period.last_day:
+        raise ValueError("the fitting period must not overlap the holdout")
+    is_taken = exists(spark, child(release_dir, releases.TREES_FILE))
+    if version == release.version or is_taken and releases.read_release(spark, release_dir).version != version:
+        raise ReleaseError("a recalibrated release needs a version and a folder of its own")
+
+    rows, renewed = model_features(sessions, hits), replace(release, version=version)
+    raw_scores = _raw_scores(period.holdout_rows(rows), release)
+    if raw_scores.select("converted").distinct().count() == 2:
+        renewed = _with_curves(renewed, raw_scores, "round(raw_score, 9)")
+        renewed = _with_thresholds(renewed, raw_scores, scoring.RANKING_SCORE)
+    else:
+        logger.warning("the period lacks a label; %s keeps the curves and thresholds of %s", version, release.version)
+    releases.write_release(spark, release_dir, renewed)
+
+    stored = releases.read_release(spark, release_dir)
+    before = scoring.score(holdout.holdout_rows(rows), release).withColumnRenamed("proba", "proba_before")
+    return scoring.score(before, stored).selectExpr(
+        "session_id",
+        "target",
+        "proba_before",
+        "proba",
+        f"{sql.double(stored.thresholds.best_f1)} AS thr_best_f1",
+        f"{sql.double(stored.thresholds.high_recall)} AS thr_hi_recall",
+    )
+
+
 def score_holdout(rows: DataFrame, release: Release, holdout: Holdout) -> DataFrame:
     """The holdout's labels and predictions, stored for the several passes that judge them."""
     scored = scoring.score(holdout.holdout_rows(rows), release)
@@ -74,21 +123,42 @@ def write_model_card(scored: DataFrame, release: Release, holdout: Holdout, path
     """Write what a release is and how it did on the holdout as JSON, and return the metrics."""
     metrics = evaluation.headline_metrics(scored)
     period = {"first_day": str(holdout.first_day), "last_day": str(holdout.last_day)}
-    write_json(scored.sparkSession, path, {**release.describe(), "holdout_period": period, "metrics": metrics})
+    card = {**release.describe(), "fallbacks": _fallbacks(release), "holdout_period": period, "metrics": metrics}
+    for fallback in card["fallbacks"]:
+        logger.warning("release %s: %s", release.version, fallback)
+    write_json(scored.sparkSession, path, card)
     return metrics
 
 
-def _split_off_last_days(rows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
-    numbered = rows.selectExpr("*", "unix_date(date(visit_datetime)) AS day")
-    cut = exact_quantiles(numbered, ["day"], [1 - share]).get("day")
-    is_late = f"day > {sql.double(cut.values[0])}" if cut else "false"
-    return numbered.where(f"NOT {is_late}"), numbered.where(is_late)
+def split_off_latest(rows: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """The earlier sessions, and the latest ``share`` of them. A day on the boundary is split by a hash of the ids."""
+    slot = f"unix_date(date(visit_datetime)) * {SLOTS_PER_DAY} + pmod(xxhash64(session_id), {SLOTS_PER_DAY})"
+    cut = exact_quantiles(rows.selectExpr(f"{slot} AS slot"), ["slot"], [1 - share]).get("slot")
+    is_late = f"{slot} > {sql.double(cut.values[0])}" if cut else "false"
+    return rows.where(f"NOT {is_late}"), rows.where(is_late)
+
+
+def _fallbacks(release: Release) -> list[str]:
+    """The parts of a release that are defaults, as they are when there was too little data to fit them."""
+    lacks = {
+        **{f"{member.name} is not calibrated": member.trees and not member.curve for member in release.members},
+        "the members weigh equally": not release.stored_weights,
+        "the thresholds are defaults": release.thresholds == Thresholds(),
+    }
+    return [fallback for fallback, applies in lacks.items() if applies]
+
+
+def _raw_scores(rows: DataFrame, release: Release) -> DataFrame:
+    scored = scoring.with_raw_scores(encode(rows, release.encoder), release)
+    return materialize(
+        scored.selectExpr("target AS converted", *map(scoring.raw_column, release.member_names)), "raw-scores"
+    )
 
 
-def _with_curves(release: Release, raw_scores: DataFrame) -> Release:
+def _with_curves(release: Release, raw_scores: DataFrame, score: str = "raw_score") -> Release:
     columns = {name: scoring.raw_column(name) for name in release.member_names}
     by_member = raw_scores.selectExpr("converted", sql.unpivot(columns, "member_name", "raw_score"))
-    curves = fitting.fit_curves(fitting.score_histogram(by_member))
+    curves = fitting.fit_curves(fitting.score_histogram(by_member.withColumns(sql.named({"raw_score": score}))))
     members = (replace(member, curve=curves.get(member.name, ())) for member in release.members)
     return replace(release, members=tuple(members))
 
@@ -98,8 +168,8 @@ def _with_weights(release: Release, raw_scores: DataFrame) -> Release:
     return replace(release, stored_weights=fit.weights) if fit else release
 
 
-def _with_thresholds(release: Release, raw_scores: DataFrame) -> Release:
-    swept = evaluation.sweep(scoring.with_blend(raw_scores, release), [], "proba")
+def _with_thresholds(release: Release, raw_scores: DataFrame, score: str = "proba") -> Release:
+    swept = evaluation.sweep(scoring.with_blend(raw_scores, release), [], score)
     best_f1, high_recall = concurrently(
         swept.sparkSession,
         evaluation.best_f1_threshold(swept, []).first,
