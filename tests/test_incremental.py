@@ -4,7 +4,17 @@ import random
 
 import pytest
 
-from tests.support import TOY_RELEASE, assert_same_rows, by_key, file_versions, frame, hits_frame, sessions_frame
+from tests.support import (
+    TOY_RELEASE,
+    assert_same_rows,
+    by_key,
+    file_versions,
+    frame,
+    hits_frame,
+    physical_plan,
+    sessions_frame,
+)
+from visitcast.core import storage
 from visitcast.operators import features, scoring
 from visitcast.plans import incremental
 from visitcast.sources import keyed_table
@@ -26,7 +36,8 @@ def test_a_keyed_table_behaves_like_a_dict_across_merges(spark, tmp_path, monkey
         table.upsert(pairs(spark, changes), f"load/{number}-x")
         expected |= changes
         assert_same_rows(table.read().collect(), expected.items())
-    assert table.labels() == [f"load/{number}-x" for number in range(7)]
+    assert [table.has_label(f"load/{number}-x") for number in range(8)] == [True] * 7 + [False]
+    assert table.last_label() == "load/6-x"
     assert len(table.superseded_folders()) == 4
     wanted = dict(list(expected.items())[:2])
     assert_same_rows(table.read(keys=pairs(spark, wanted | {"absent": 0})).collect(), wanted.items())
@@ -42,6 +53,61 @@ def test_a_failed_upsert_leaves_the_previous_table(spark, tmp_path):
     assert table.read().collect() == [("a", 2)]
 
 
+def test_only_a_whole_manifest_commits(spark, tmp_path):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "key", PAIRS)
+    for number in (1, 2):
+        table.upsert(pairs(spark, {"a": number}), f"load {number}")
+    (tmp_path / keyed_table.LATEST_FILE).write_text("")
+    assert table.read().collect() == [("a", 2)]
+    manifest = max((tmp_path / keyed_table.MANIFESTS).iterdir())
+    manifest.write_text(manifest.read_text()[:9])
+    assert (table.read().collect(), table.has_label("load 2")) == ([("a", 1)], False)
+
+
+def test_an_upsert_after_many_commits_touches_no_more_files_than_after_few(spark, tmp_path, monkeypatch):
+    def files_touched(n_commits):
+        folder = tmp_path / str(n_commits)
+        (folder / keyed_table.MANIFESTS).mkdir(parents=True)
+        for number in range(1, n_commits + 1):
+            (folder / keyed_table.MANIFESTS / f"{number:010d}.json").write_text(f'[[{number}, 1, "made up"]]\n')
+        (folder / keyed_table.LATEST_FILE).write_text(f"{n_commits}\n")
+        touched = []
+        monkeypatch.setattr(keyed_table, "read_text", lambda *place: touched.append(place) or storage.read_text(*place))
+        monkeypatch.setattr(keyed_table, "list_names", None)
+        keyed_table.KeyedTable(spark, str(folder), "key", PAIRS).upsert(pairs(spark, {"a": 1}), "next")
+        return len(touched)
+
+    assert files_touched(10_000) == files_touched(10) < 10
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 10])
+def test_reading_some_keys_skips_the_folders_without_them(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_KEYS", pushed_keys)
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "key", PAIRS)
+    for label, changes in (("related", {"a": 1, None: 1}), ("other", {"b": 2}), ("related", {"a": 3})):
+        table.upsert(pairs(spark, changes), label)
+    found = table.read(keys=pairs(spark, {"a": 0, None: 0}))
+    assert_same_rows(found.collect(), [("a", 3), (None, 1)])
+    assert all("-related/" in path for path in found.inputFiles())
+    assert ("PushedFilters: [In(_hash" in physical_plan(found)) == bool(pushed_keys)
+
+
+def test_a_small_load_reads_only_the_load_that_last_touched_its_session(spark, tmp_path):
+    def load(session, *others):
+        hits = ({"session_id": key, "event_action": "view"} for key in (session, *others))
+        return sessions_frame(spark, [{"session_id": session}]), hits_frame(spark, hits)
+
+    store = incremental.PredictionStore(spark, str(tmp_path), TOY_RELEASE)
+    store.merge("june", *load("old", "early"))
+    store.merge("july", *load("recent", "early"))
+    for part in tmp_path.glob("tallies/load=june/*.parquet"):
+        part.write_text("spoilt on purpose")
+    store.merge("august", sessions_frame(spark, [{"session_id": "early"}]), load("recent")[1])
+    rows = by_key(store.read(), "session_id")
+    assert [rows[key].outcome for key in ("old", "recent", "early")] == ["untouched", "updated", "inserted"]
+    assert rows["old"].proba < rows["recent"].proba == rows["early"].proba
+
+
 def test_late_rows_lose_and_a_repeated_load_changes_nothing(spark, tmp_path):
     loads = {"june": {"a": 5, None: 1}, "july": {"a": 3, None: 7, "b": 8}, "august": {None: 9}}
     store = incremental.SessionStore(spark, str(tmp_path))
@@ -78,7 +144,7 @@ def test_only_touched_sessions_are_rescored(spark, tmp_path):
         "active": "updated",
         "early": "inserted",
     }
-    assert spark.read.parquet(str(next(tmp_path.glob("predictions/0*-second")))).count() == 3
+    assert spark.read.parquet(str(next(tmp_path.glob("predictions/0*-second")))).where("proba IS NOT NULL").count() == 3
     everything = features.model_features(first[0].union(second[0]), first[1].union(second[1]))
     assert_same_rows(store.read().drop("outcome").collect(), scoring.predictions(everything, TOY_RELEASE).collect())
 

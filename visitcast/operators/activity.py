@@ -88,8 +88,8 @@ def car_interest(hits: DataFrame) -> DataFrame:
     return summarise(tally(hits, ("NULL", "car_brand", "car_model"))).select("session_id", *CAR_INTEREST)
 
 
-def with_activity(sessions: DataFrame, activity: DataFrame) -> DataFrame:
+def with_activity(sessions: DataFrame, activity: DataFrame, how: str = "left") -> DataFrame:
     """Attach summaries to unique sessions. Without hits, behaviour is 0 and car interest stays null."""
-    return sessions.join(activity, "session_id", "left").withColumns(
+    return sessions.join(activity, "session_id", how).withColumns(
         sql.named({name: f"coalesce({name}, 0)" for name in BEHAVIOUR if name in activity.columns})
     )

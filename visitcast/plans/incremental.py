@@ -41,6 +41,7 @@ class SessionStore:
     def merge(self, load_name: str, sessions: DataFrame) -> None:
         """Insert new sessions and replace those for which the load has a later row. Safe to repeat."""
         offered = keep_last(sessions.selectExpr("line_no", *schemas.SESSION_EXPORT), ["session_id"], "line_no")
+        offered = materialize(offered, "offered-sessions")
         stored = self.table.read(keys=offered).selectExpr(
             "session_id AS stored_id", "line_no AS stored_line_no", "first_load", "n_updates"
         )
@@ -65,8 +66,10 @@ class SessionStore:
 class PredictionStore:
     """Stored predictions that are brought up to date load by load, without reading old hits again.
 
-    Beside each session's score it keeps the session's own row and the tallies of its hits. The first
-    load decides which categories are kept, so that a later load cannot change an untouched session.
+    Each load stores the hit tallies, over all loads so far, of the sessions that it touches. Beside its score, a
+    session keeps its own row and the name of that load, so a later load reads only the loads that its sessions name.
+    Hits may come before their session, which until then has no ``line_no`` and no score. The first load decides which
+    categories are kept, so that a later load cannot change an untouched session.
     """
 
     VISIT = ("line_no", "visit_datetime", *features.SESSION_ATTRIBUTES)
@@ -82,40 +85,48 @@ class PredictionStore:
 
     def merge(self, load_name: str, sessions: DataFrame, hits: DataFrame) -> None:
         """Score the sessions that a load inserts, corrects or has hits for. A known load is skipped."""
-        earlier_loads = self.table.labels()
-        if load_name in earlier_loads:
+        if self.table.has_label(load_name):
             return
-        write_table(activity.tally(hits), self._tally_folder(load_name))
-        offered = features.kept_sessions(sessions)
-        if earlier_loads:
-            visits = self._touched_visits(offered, load_name, earlier_loads)
+        offered, kept_file = features.kept_sessions(sessions), child(self.folder, KEPT_FILE)
+        if self.table.last_label() is None:
+            touched = self._first_visits(offered, activity.tally(hits), load_name)
+            releases.write_category_map(self.spark, kept_file, pooling.fit_pools(touched.where("line_no IS NOT NULL")))
         else:
-            visits = self._first_visits(offered, load_name)
-            releases.write_category_map(self.spark, child(self.folder, KEPT_FILE), pooling.fit_pools(visits))
-        kept = releases.read_category_map(self.spark, child(self.folder, KEPT_FILE))
+            touched = self._touched_visits(offered, materialize(activity.tally(hits), "load-tallies"), load_name)
+        visits = features.with_model_features(
+            touched.where("line_no IS NOT NULL"), releases.read_category_map(self.spark, kept_file)
+        )
         name = sql.string(load_name)
-        scored = scoring.score(features.with_model_features(visits, kept), self.release).withColumns(
-            sql.named({"first_load": f"coalesce(first_load, {name})", "last_load": name})
+        scored = scoring.score(visits, self.release).withColumns(
+            sql.named({"first_load": f"coalesce(first_load, {name})"})
         )
-        self.table.upsert(scored, load_name)
+        waiting = touched.where("line_no IS NULL").select("session_id")
+        self.table.upsert(union_all([scored, waiting]).selectExpr("*", f"{name} AS last_load"), load_name)
 
     def read(self) -> DataFrame:
         """The predictions, with what the latest load did to each: inserted, updated or untouched."""
-        latest = sql.string(next(reversed(self.table.labels()), ""))
+        latest = sql.string(self.table.last_label() or "")
         outcome = f"CASE {latest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'untouched' END"
-        return self.table.read().selectExpr("session_id", "proba", "y_hat", f"{outcome} AS outcome")
+        scored = self.table.read().where("line_no IS NOT NULL")
+        return scored.selectExpr("session_id", "proba", "y_hat", f"{outcome} AS outcome")
 
-    def _first_visits(self, offered: DataFrame, load_name: str) -> DataFrame:
-        visits = activity.with_activity(offered, activity.summarise(self._tallies([load_name])))
+    def _first_visits(self, offered: DataFrame, tallies: DataFrame, load_name: str) -> DataFrame:
+        visits = activity.with_activity(offered, self._store_tallies(tallies, load_name), "full")
         return materialize(visits, "visits").selectExpr("*", "string(NULL) AS first_load")
 
-    def _touched_visits(self, offered: DataFrame, load_name: str, earlier_loads: Sequence[str]) -> DataFrame:
+    def _touched_visits(self, offered: DataFrame, new_tallies: DataFrame, load_name: str) -> DataFrame:
         """The sessions that a load touches, with their activity over all loads."""
-        touched = materialize(self._touched_sessions(offered, self._tallies([load_name])), "touched-sessions")
-        tallies = self._tallies([*earlier_loads, load_name])
-        history = join_lookup(tallies, touched.select("session_id"), "session_id", "left_semi")
-        totals = history.groupBy(*activity.TALLY_KEY).agg(*sql.columns("sum(n) AS n"))
-        return activity.with_activity(touched, activity.summarise(totals))
+        touched = materialize(self._touched_sessions(offered, new_tallies), "touched-sessions")
+        known = touched.where("last_load IS NOT NULL")
+        totals = new_tallies
+        if loads := [row.last_load for row in known.select("last_load").distinct().collect()]:
+            place = "to_json(array(last_load, session_id)) AS place"
+            stored = union_all(
+                self._tallies(load).selectExpr("*", f"{sql.string(load)} AS last_load") for load in loads
+            )
+            earlier = join_lookup(stored.selectExpr("*", place), known.selectExpr(place), "place", "left_semi")
+            totals = union_all([earlier, new_tallies]).groupBy(*activity.TALLY_KEY).agg(*sql.columns("sum(n) AS n"))
+        return activity.with_activity(touched.drop("last_load"), self._store_tallies(totals, load_name))
 
     def _touched_sessions(self, offered: DataFrame, new_tallies: DataFrame) -> DataFrame:
         """The current row of each session that gets a later row or new hits."""
@@ -127,21 +138,25 @@ class PredictionStore:
             news.groupBy("session_id").agg(*sql.columns("max(visit) AS offered", "max(has_new_hits) AS has_new_hits")),
             "load-news",
         )
-        stored = self.table.read(keys=news).selectExpr("session_id AS stored_id", visit, "first_load")
-        replaces = "offered IS NOT NULL AND (visit IS NULL OR offered.line_no > visit.line_no)"
+        stored = self.table.read(keys=news).selectExpr("session_id AS stored_id", visit, "first_load", "last_load")
+        replaces = "offered IS NOT NULL AND (visit.line_no IS NULL OR offered.line_no > visit.line_no)"
         return (
             news.join(stored, sql.columns("session_id <=> stored_id"), "left")
-            .where(f"{replaces} OR (has_new_hits AND visit IS NOT NULL)")
-            .selectExpr("session_id", f"IF({replaces}, offered, visit) AS visit", "first_load")
-            .select("session_id", "visit.*", "first_load")
+            .where(f"{replaces} OR has_new_hits")
+            .selectExpr("session_id", f"IF({replaces}, offered, visit) AS visit", "first_load", "last_load")
+            .select("session_id", "visit.*", "first_load", "last_load")
         )
 
+    def _store_tallies(self, totals: DataFrame, load_name: str) -> DataFrame:
+        """Write a load's tallies, and return their summary per session."""
+        write_table(totals, self._tally_folder(load_name))
+        return activity.summarise(self._tallies(load_name))
+
     def _tally_folder(self, load_name: str) -> str:
         return child(self.folder, "tallies", f"load={safe_name(load_name)}")
 
-    def _tallies(self, load_names: Sequence[str]) -> DataFrame:
-        stored = self.spark.read.schema(f"{activity.TALLY_SCHEMA}, load string").parquet(child(self.folder, "tallies"))
-        return stored.where(sql.one_of("load", load_names)).drop("load")
+    def _tallies(self, load_name: str) -> DataFrame:
+        return self.spark.read.schema(activity.TALLY_SCHEMA).parquet(self._tally_folder(load_name))
 
 
 def backfill(

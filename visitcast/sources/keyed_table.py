@@ -1,20 +1,26 @@
 """Upserts into plain Parquet folders, for clusters without a table format."""
 
+import json
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from visitcast.core.frames import keep_last, small_frame
 from visitcast.core.joins import join_lookup
-from visitcast.core.storage import child, list_names, write_bytes, write_table
+from visitcast.core.storage import child, list_names, read_text, write_json, write_table
 
-COMMIT_LOG = "_commits"
+MANIFESTS = "_manifests"
+LABELS = "_labels"
+LATEST_FILE = "_latest"
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on.
 MERGE_EVERY = 16
 
+# Up to this many wanted keys are handed to the Parquet reader, which then skips the pages without them.
+MAX_PUSHED_KEYS = 1000
+
 
 class _Commit(NamedTuple):
     """A folder with the newest row of every key that changed in commits ``first`` to ``last``."""
@@ -23,11 +29,6 @@ class _Commit(NamedTuple):
     first: int
     label: str
 
-    @classmethod
-    def parse(cls, name: str) -> "_Commit":
-        last, first, label = name.split("-", 2)
-        return cls(int(last), int(first), unquote(label))
-
     @property
     def name(self) -> str:
         return f"{self.last:010d}-{self.first:010d}-{quote(self.label, safe='')}"
@@ -36,63 +37,103 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    An upsert writes only the changed rows, into a new folder, and then names that folder in the commit
-    log. Readers take each key's newest row from the committed folders. Committed data is never touched
-    again, so a stop at any moment leaves the previous table readable.
+    An upsert writes only the changed rows, into a new folder, and then a small manifest that names the folders
+    in use. Readers take each key's newest row from those. Committed data is never touched again, so a stop at
+    any moment leaves the previous table readable. Neither reads nor upserts list the table's history.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, schema: str) -> None:
         self.spark, self.folder, self.key, self.schema = spark, folder, key, schema
 
-    def labels(self) -> list[str]:
-        """The labels of all upserts so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+    def last_label(self) -> str | None:
+        """The label of the latest upsert, if there was one."""
+        return next((commit.label for commit in self._live()), None)
+
+    def has_label(self, label: str) -> bool:
+        """Whether an upsert with this label was completed."""
+        number = self._read_json(self._label_file(label))
+        return bool(number) and any(commit.label == label for commit in self._manifest(number)[:1])
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is among the distinct ``keys``."""
-        live = _live(self._commits())
-        versions = self._versions(live)
-        if live and keys is not None:
+        """The current rows, or only those whose key is among the distinct, stored ``keys``.
+
+        For keys, the sorted column of key hashes tells which folders hold any, and only those are read.
+        """
+        commits, wanted = self._live(), "true"
+        if commits and keys is not None:
+            commits, wanted = self._holding(commits, keys)
+        versions = self._versions(commits).where(wanted)
+        if commits and keys is not None:
             versions = join_lookup(versions, keys.select(self.key), self.key, "left_semi", skewed=False)
-        return (self._newest(versions) if len(live) > 1 else versions).drop("_commit")
+        return (self._newest(versions) if len(commits) > 1 else versions).drop("_commit", "_hash")
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace rows; ``changes`` has at most one row per key."""
-        live = _live(self._commits())
+        live = self._live()
         number = live[0].last + 1 if live else 1
         span = 1
         while number % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
         commit = _Commit(number, number - span + 1, label)
-        rows = changes.selectExpr(*StructType.fromDDL(self.schema).names, f"{number}L AS _commit")
+        rows = changes.selectExpr(*StructType.fromDDL(self.schema).names, f"{number}L AS _commit", self._hash)
         absorbed = [older for older in live if older.first >= commit.first]
         if absorbed:
             rows = self._newest(rows.unionByName(self._versions(absorbed)))
-        write_table(rows, child(self.folder, commit.name))
-        write_bytes(self.spark, child(self.folder, COMMIT_LOG, commit.name), b"")
+        write_table(rows.sortWithinPartitions("_hash"), child(self.folder, commit.name))
+        if not self.has_label(label):
+            write_json(self.spark, self._label_file(label), number)
+        write_json(self.spark, self._manifest_file(number), [commit, *live[len(absorbed) :]], indent=None)
+        write_json(self.spark, child(self.folder, LATEST_FILE), number)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to clear."""
-        commits = self._commits()
-        return [child(self.folder, commit.name) for commit in sorted(set(commits) - set(_live(commits)))]
+        in_use = [commit.name for commit in self._live()]
+        older = (
+            name for name in list_names(self.spark, self.folder) if name[0].isdigit() and name < max(in_use, default="")
+        )
+        return [child(self.folder, name) for name in older if name not in in_use]
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in list_names(self.spark, child(self.folder, COMMIT_LOG))]
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({self.key}) AS _hash"
+
+    def _live(self) -> list[_Commit]:
+        """The commits in use, newest first. A whole manifest is what commits; the latest number is only a shortcut."""
+        number = self._read_json(child(self.folder, LATEST_FILE)) or 0
+        while self._manifest(number + 1):
+            number += 1
+        return self._manifest(number)
+
+    def _manifest(self, number: int) -> list[_Commit]:
+        return [_Commit(*entry) for entry in self._read_json(self._manifest_file(number)) or ()]
+
+    def _manifest_file(self, number: int) -> str:
+        return child(self.folder, MANIFESTS, f"{number:010d}.json")
+
+    def _label_file(self, label: str) -> str:
+        return child(self.folder, LABELS, f"{quote(label, safe='')}.json")
+
+    def _read_json(self, path: str) -> object:
+        """A small file's content; None if it is absent or half-written."""
+        text = read_text(self.spark, path) or ""
+        return json.loads(text) if text.endswith("\n") else None
+
+    def _holding(self, commits: list[_Commit], keys: DataFrame) -> tuple[list[_Commit], str]:
+        """The commits that have any of the keys, and a filter that all their rows pass."""
+        hashes = keys.selectExpr(self._hash)
+        few = [f"{row[0]}L" for row in hashes.limit(MAX_PUSHED_KEYS + 1).collect()]
+        wanted = f"_hash IN ({', '.join(few)})" if 0 < len(few) <= MAX_PUSHED_KEYS else "true"
+        if len(commits) > 1:
+            found = join_lookup(self._versions(commits).where(wanted), hashes, "_hash", "left_semi", skewed=False)
+            held = found.selectExpr(*(f"bool_or(_commit BETWEEN {first} AND {last})" for last, first, _ in commits))
+            commits = [commit for commit, is_held in zip(commits, held.first()) if is_held]
+        return commits, wanted
 
     def _versions(self, commits: list[_Commit]) -> DataFrame:
-        schema = f"{self.schema}, _commit bigint"
+        schema = f"{self.schema}, _commit bigint, _hash bigint"
         if not commits:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(child(self.folder, commit.name) for commit in commits))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_last(versions, [self.key], "_commit")
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The commits that no later one has absorbed, newest first."""
-    live = []
-    for commit in reversed(commits):
-        if not live or commit.last < live[-1].first:
-            live.append(commit)
-    return live
