@@ -52,12 +52,14 @@ def test_uploads_are_scored_written_back_quarantined_and_logged(spark, uploaded,
         [(1, "ok", 2), (2, "error", 0), (3, "error", 0), (4, "ok", 0)] * 2
     )
     assert all(record["ts"] and record["endpoint"] == "/predict_batch" for record in log)
+    assert {record["model_hash"] for record in log} == {TOY_RELEASE.content_hash}
 
 
-def test_a_long_upload_is_written_in_parts_with_a_header_each(uploaded, tmp_path):
-    write_scored_files(uploaded[0], uploads.score(*uploaded, TOY_RELEASE), str(tmp_path), rows_per_part=15)
+@pytest.mark.parametrize(("rows_per_part", "lines_per_file"), [(1, [2, 2]), (2, [3])])
+def test_uploads_are_cut_by_their_number_of_lines_with_a_header_each(uploaded, tmp_path, rows_per_part, lines_per_file):
+    write_scored_files(uploaded[0], uploads.score(*uploaded, TOY_RELEASE), str(tmp_path), rows_per_part)
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("upload_id=1/*/part-*"))]
-    assert [(len(lines), lines[0].endswith("proba,y_hat")) for lines in parts] == [(2, True), (2, True)]
+    assert list(map(len, parts)) == lines_per_file and all(lines[0].endswith("proba,y_hat") for lines in parts)
 
 
 def test_rejected_and_empty_lines_take_no_place_in_the_preview(uploaded):

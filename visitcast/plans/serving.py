@@ -24,7 +24,7 @@ def serve_uploads(
         scored.sparkSession,
         lambda: write_scored_files(upload_rows, scored, child(output_dir, "scored")),
         lambda: write_table(rejected, child(output_dir, "quarantine")),
-        lambda: audit.log_uploads(uploads.audit_records(upload_rows, scored, release), log_dir),
+        lambda: audit.log_uploads(uploads.audit_records(upload_rows, scored, release), release, log_dir),
     )
     return scored.where("reason IS NULL").select("upload_id", "row_no", "line_text", "proba", "y_hat")
 
@@ -33,7 +33,7 @@ def audit_uploads(upload_rows: DataFrame, lines: DataFrame, release: Release, lo
     """Score uploaded files only to append their audit records to the log, and return the new records."""
     records = uploads.audit_records(upload_rows, uploads.score(upload_rows, lines, release), release)
     records = materialize(records, "upload-records")
-    audit.log_uploads(records, log_dir)
+    audit.log_uploads(records, release, log_dir)
     return records
 
 

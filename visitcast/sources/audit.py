@@ -28,6 +28,7 @@ def log_responses(answers: DataFrame, release: Release, log_dir: str) -> None:
         "request_id",
         "status",
         f"{sql.string(release.version)} AS model_version",
+        f"'{release.content_hash}' AS model_hash",
         f"{sql.strings(release.member_names)} AS active_models",
         "threshold_mode",
         "threshold_used",
@@ -37,9 +38,10 @@ def log_responses(answers: DataFrame, release: Release, log_dir: str) -> None:
     _append(records, child(log_dir, RESPONSE_LOG), RECORD_ENDPOINT)
 
 
-def log_uploads(records: DataFrame, log_dir: str) -> None:
-    """Append the audit records of scored uploads."""
-    _append(records, child(log_dir, UPLOAD_LOG), UPLOAD_ENDPOINT)
+def log_uploads(records: DataFrame, release: Release, log_dir: str) -> None:
+    """Append the audit records of scored uploads, with the hash that tells releases of one version apart."""
+    identified = records.selectExpr("*", f"'{release.content_hash}' AS model_hash")
+    _append(identified, child(log_dir, UPLOAD_LOG), UPLOAD_ENDPOINT)
 
 
 def _append(records: DataFrame, folder: str, endpoint: str) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast.core.cumulative import running_totals
 from visitcast.core.frames import union_all
 from visitcast.core.storage import write_table
 from visitcast.functions import sql
@@ -29,15 +30,13 @@ def write_scored_files(
 ) -> None:
     """Write each upload's accepted lines unchanged and in order, with ``proba`` and ``y_hat`` appended.
 
-    Every folder ``upload_id=<id>/part=<n>`` holds one CSV text that starts with the header. Short lines
-    are padded so that the scores stand under their names. An upload without lines gets only its header.
+    Every folder ``upload_id=<id>/part=<n>`` holds one CSV text of the header and the next ``rows_per_part`` lines.
+    Short lines are padded so that the scores stand under their names. An upload without lines gets only its header.
     """
     lines = scored.where("reason IS NULL").selectExpr(
-        "upload_id",
-        f"row_no DIV {rows_per_part} AS part",
-        "row_no",
-        "concat(line_text, repeat(',', n_short + 1), proba, ',', y_hat) AS value",
+        "upload_id", "row_no", "concat(line_text, repeat(',', n_short + 1), proba, ',', y_hat) AS value"
     )
+    lines = _with_parts(lines, rows_per_part)
     headers = (
         with_header(uploads)
         .where("column_names IS NOT NULL")
@@ -52,3 +51,11 @@ def write_scored_files(
         .sortWithinPartitions("upload_id", "part", "row_no")
     )
     write_table(ordered.drop("row_no"), folder, "text", ["upload_id", "part"])
+
+
+def _with_parts(lines: DataFrame, rows_per_part: int) -> DataFrame:
+    """Add each line's ``part``, by its rank in its upload. Ranking is spared if every upload fits one part."""
+    if lines.groupBy("upload_id").count().where(f"count > {rows_per_part}").isEmpty():
+        return lines.selectExpr("*", "0L AS part")
+    ranked = running_totals(lines.selectExpr("*", "1 AS line"), ["upload_id"], "row_no", ["line"])
+    return ranked.selectExpr(*lines.columns, f"(line_running - 1) DIV {rows_per_part} AS part")
