@@ -9,10 +9,13 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import TOY_ENCODER, frame, walk
+from tests.support import TOY_ENCODER, by_key, frame, walk
 from visitcast.model.release import ReleaseError
-from visitcast.operators import scoring
-from visitcast.sources import boosters, releases
+from visitcast.operators import encoding, scoring
+from visitcast.queries.inputs import session_features
+from visitcast.queries.scoring import score_model_folders
+from visitcast.sources import boosters, native, releases
+from visitcast.sources.tables import Tables
 
 XGBOOST_TREE = {
     "left_children": [1, -1, -1],
@@ -85,24 +88,105 @@ def test_unsupported_splits_are_refused():
         boosters.lightgbm_trees(LIGHTGBM.replace("decision_type=2", "decision_type=1").encode())
 
 
-def test_each_member_falls_back_to_the_best_files_it_has(spark, tmp_path):
+def write_files(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
+
+
+def test_a_member_is_its_calibrated_booster_or_its_older_model_or_nothing(spark, tmp_path, caplog):
     releases.write_encoder(spark, str(tmp_path), TOY_ENCODER)
     with pytest.raises(ReleaseError, match="no member"):
-        boosters.read_native_release(spark, str(tmp_path))
+        native.read_native_release(spark, str(tmp_path))
 
     older = SimpleNamespace(predict_proba=lambda rows: np.column_stack([1 - rows[:, 0] / 100, rows[:, 0] / 100]))
     isotonic = SimpleNamespace(X_thresholds_=[0.0, 1.0], y_thresholds_=[0.3, 0.3])
-    files = {
-        "cat.json": b"{ cut off on purpose",
-        "cat.pkl": cloudpickle.dumps(older),
-        "xgb.json": json.dumps(XGBOOST).encode(),
-        "xgb.calibrator.pkl": pickle.dumps(isotonic),
-        "xgb.pkl": cloudpickle.dumps(older),
-        "lgb.txt": LIGHTGBM.encode(),
-        "lgb.calibrator.json": b"not knots",
-    }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    release = boosters.read_native_release(spark, str(tmp_path))
+    files = {"cat.json": CATBOOST, "cat.pkl": cloudpickle.dumps(older), "lgb.txt": LIGHTGBM.encode()}
+    files |= {"xgb.json": XGBOOST, "xgb.calibrator.pkl": pickle.dumps(isotonic), "xgb.pkl": cloudpickle.dumps(older)}
+    write_files(tmp_path, files)
+    release = native.read_native_release(spark, str(tmp_path))
     scored = scoring.score(frame(spark, "visit_number int", [{"visit_number": 20}]), release)
-    assert scored.first().proba == pytest.approx((0.2 + 0.3 + 1 / (1 + math.exp(1.2))) / 3)
+    assert (release.version, release.member_names) == ("unknown", ["cat", "xgb"])
+    assert scored.first().proba == pytest.approx((0.2 + 0.3) / 2)
+    for warning in ("booster of lgb is not used", "no usable weights", "no usable best_f1 threshold"):
+        assert warning in caplog.text
+
+    write_files(tmp_path, {"xgb.json": b"{ cut off on purpose"})
+    assert native.read_native_release(spark, str(tmp_path)).member_names == ["cat"]
+    assert "member xgb drops out" in caplog.text
+
+
+def test_files_may_lie_anywhere_and_their_content_identifies_the_release(spark, tmp_path):
+    releases.write_encoder(spark, str(tmp_path / "prep"), TOY_ENCODER)
+    paths = {"prep_params": "prep/prep_params.json", "freq_maps": "prep/freq_maps.json", "version": "about/version.txt"}
+    paths |= {"xgb.booster": "models/a.json", "xgb.calibrator": "models/low.json"}
+    curves = {"models/low.json": {"raw_score": [0, 1], "calibrated": [0, 0.5]}, "models/high.json": [[0, 0], [1, 1]]}
+    write_files(
+        tmp_path, {"manifest.json": paths, "about/version.txt": b" 2.1\r\n", "models/a.json": XGBOOST, **curves}
+    )
+    low, again = (native.read_native_release(spark, str(tmp_path)) for _ in range(2))
+    high = native.read_native_release(spark, str(tmp_path), {"xgb.calibrator": "models/high.json"})
+    assert low.version == high.version == "2.1" and again.content_hash == low.content_hash != high.content_hash
+    with pytest.raises(ReleaseError, match="unknown file roles"):
+        native.read_native_release(spark, str(tmp_path), {"xgb.curve": "models/high.json"})
+
+
+def margin_by_the_format(name, model, vector):
+    """A booster's log odds, read straight from its file format."""
+    single, total = np.float32(vector), 0.0
+    if name == "cat":
+        for tree in model["oblivious_trees"]:
+            above = (
+                single[split["float_feature_index"]] > np.float32(split["border"]) for split in tree["splits"] or ()
+            )
+            total += tree["leaf_values"][sum(int(bit) << level for level, bit in enumerate(above))]
+        return model["scale_and_bias"][0] * total + model["scale_and_bias"][1][0]
+    if name == "xgb":
+        for tree in model["learner"]["gradient_booster"]["model"]["trees"]:
+            node = 0
+            while tree["left_children"][node] != -1:
+                below = single[tree["split_indices"][node]] < np.float32(tree["split_conditions"][node])
+                node = tree["left_children" if below else "right_children"][node]
+            total += tree["split_conditions"][node]
+        base = float(model["learner"]["learner_model_param"]["base_score"].strip("[]"))
+        return total + math.log(base / (1 - base))
+    for tree in model:
+        node = 0 if len(tree["leaf_value"]) > 1 else -1
+        while node >= 0:
+            at_most = vector[int(tree["split_feature"][node])] <= float(tree["threshold"][node])
+            node = int(tree["left_child" if at_most else "right_child"][node])
+        total += float(tree["leaf_value"][~node])
+    return total
+
+
+def probabilities_by_the_format(name, booster, calibrator, vectors):
+    if name == "lgb":
+        blocks = ([line.partition("=") for line in block.splitlines()] for block in booster.split("Tree=")[1:])
+        model = [{key: values.split() for key, _, values in block} for block in blocks]
+    else:
+        model = json.loads(booster)
+    margins = np.array([margin_by_the_format(name, model, vector) for vector in vectors])
+    return np.interp(1 / (1 + np.exp(-margins)), calibrator["raw_score"], calibrator["calibrated"])
+
+
+def test_the_stored_model_folders_score_as_their_formats_say(spark, small_data_dir):
+    model_files, features = Tables(spark, small_data_dir)["model_files"], session_features(spark, small_data_dir)
+    texts = {(row.folder, row.member_name, row.file_role): row.content for row in model_files.collect()}
+    result = {(row.folder, row.session_id): row for row in score_model_folders(spark, small_data_dir).collect()}
+    loaded = native.releases_from_table(model_files)
+    assert len(result) == len(loaded) * features.count() > 0
+    for folder, release in loaded.items():
+        encoded = encoding.encode(features, release.encoder).selectExpr(
+            "session_id", encoding.feature_vector(release.encoder)
+        )
+        sessions, vectors = zip(*list(by_key(encoded, "session_id").values())[::8])
+        expected = 0
+        for name, weight in release.weights.items():
+            booster, curve, legacy = (texts.get((folder, name, role)) for role in ("booster", "calibrator", "legacy"))
+            pairs = [
+                {"booster": booster, "calibrator": json.loads(curve)}
+            ] if booster and curve else json.loads(legacy)["pairs"]
+            expected += weight * np.mean(
+                [probabilities_by_the_format(name, **pair, vectors=vectors) for pair in pairs], axis=0
+            )
+        assert [result[folder, session].proba for session in sessions] == pytest.approx(expected, abs=1e-12)

@@ -8,6 +8,14 @@ from visitcast.functions import calendar, pages, parsing, sql
 MAX_MAGNITUDE = 1e9
 
 
+def with_whole_numbers(hits: DataFrame, *columns: str) -> DataFrame:
+    """Read text columns as numbers rounded half to even; null where they are unreadable or implausibly large."""
+    plausible = "IF(abs({0}) <= {1}, bigint(rint({0})), NULL)"
+    return hits.withColumns(sql.named({name: parsing.decimal_number(name) for name in columns})).withColumns(
+        sql.named({name: plausible.format(name, sql.double(MAX_MAGNITUDE)) for name in columns})
+    )
+
+
 def hit_time_features(hits: DataFrame) -> DataFrame:
     """Each hit's timestamp, hour, weekday and weekend flag.
 
@@ -16,10 +24,8 @@ def hit_time_features(hits: DataFrame) -> DataFrame:
     """
     numbers = ("hit_number", "hit_time")
     moment = calendar.after_midnight(calendar.iso_date("hit_date"), "coalesce(hit_time, 0)")
-    plausible = "IF(abs({0}) <= {1}, bigint(rint({0})), NULL)"
     return (
-        hits.withColumns(sql.named({name: parsing.decimal_number(name) for name in numbers}))
-        .withColumns(sql.named({name: plausible.format(name, sql.double(MAX_MAGNITUDE)) for name in numbers}))
+        with_whole_numbers(hits, *numbers)
         .withColumns(sql.named({"hit_datetime": moment}))
         .selectExpr(
             "session_id",

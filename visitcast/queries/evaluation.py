@@ -10,7 +10,7 @@ from visitcast.functions import calendar
 from visitcast.model.settings import BEST_F1, HIGH_RECALL
 from visitcast.operators import evaluation, scoring, sketches, validation
 from visitcast.operators.features import Holdout
-from visitcast.plans import training
+from visitcast.plans import leakage, training
 from visitcast.queries.inputs import features_and_model
 from visitcast.sources.releases import MODEL_CARD_FILE, update_thresholds
 from visitcast.sources.tables import Tables
@@ -109,6 +109,12 @@ def holdout_model_card(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def label_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live release's holdout quality with all hits, and with only those made before the conversion."""
+    tables = Tables(spark, data_dir)
+    return leakage.leakage_report(tables["web_sessions"], tables["web_hits"], tables.release())
+
+
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.usable(Tables(spark, data_dir)["validation_scores"])
 

@@ -6,13 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitcast import schemas
+from visitcast.core.frames import small_frame, union_all
 from visitcast.core.session import concurrently
 from visitcast.core.storage import child, new_folder
+from visitcast.functions import sql
 from visitcast.model.release import ReleaseError
-from visitcast.operators import encoding
+from visitcast.operators import attribution, encoding, scoring
 from visitcast.plans import batch, incremental
 from visitcast.queries.features import build_feature_table
 from visitcast.queries.inputs import features_and_model
+from visitcast.sources.native import releases_from_table
 from visitcast.sources.predictions import read_archive
 from visitcast.sources.tables import Tables
 
@@ -39,6 +43,22 @@ def score_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return batch.predict(spark, features_path, release, child(output_dir, "predictions"))
 
 
+def score_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's prediction under each folder of model files that has a usable member."""
+    features, releases = features_and_model(spark, data_dir, lambda tables: releases_from_table(tables["model_files"]))
+    scored = [small_frame(spark, [], f"folder string, model_version string, members string, {schemas.PREDICTIONS}")]
+    for folder, release in releases.items():
+        model = {"folder": folder, "model_version": release.version, "members": "+".join(release.member_names)}
+        labels = sql.named({column: sql.string(value) for column, value in model.items()})
+        scored.append(scoring.predictions(features, release).withColumns(labels))
+    return union_all(scored)
+
+
+def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every session and live member, how much each feature adds to the log odds of a session without any."""
+    return attribution.attribute(*features_and_model(spark, data_dir), "session_id")
+
+
 def archive_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[tuple[str, str]] = EXAMPLE_RUNS
 ) -> DataFrame:
