@@ -1,12 +1,34 @@
-"""Every query with an exact result is compared with its SQL definition, on whole tables."""
+"""Every query with an exact result is compared with its SQL definition, on whole, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.awkward_tables import WRITERS
+from tests.conftest import DATA_SETS
+from tests.support import assert_same_rows
 from visitcast.queries.catalog import all_queries
 from visitcast.queries.definitions import defined_relations, definition
 
+DEFINED = [name for name in all_queries() if name in defined_relations()]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' columns and rows. On tables this small one query leaves most cores idle."""
+
+    def run(name):
+        result = all_queries()[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in DEFINED if name in selected}
+
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name in defined_relations()])
-def test_query_matches_its_definition(spark, data_dir, database, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), database, definition(name))
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("data_dir", list(dict.fromkeys([*DATA_SETS, *WRITERS])), indirect=True)
+def test_query_matches_its_definition(results, database, name):
+    (columns, rows), expected = results[name].result(), database.sql(definition(name))
+    assert columns == list(expected.columns)
+    assert_same_rows(rows, expected.fetchall())
