@@ -142,7 +142,7 @@ def _fallbacks(release: Release) -> list[str]:
     """The parts of a release that are defaults, as they are when there was too little data to fit them."""
     lacks = {
         **{f"{member.name} is not calibrated": member.trees and not member.curve for member in release.members},
-        "the members weigh equally": not release.stored_weights,
+        "the members weigh equally": len(set(release.weights.values())) == 1 < len(release.members),
         "the thresholds are defaults": release.thresholds == Thresholds(),
     }
     return [fallback for fallback, applies in lacks.items() if applies]
