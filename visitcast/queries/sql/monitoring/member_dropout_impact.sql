@@ -14,8 +14,9 @@ WITH subsets AS (
     FROM rescaled JOIN record_member_probabilities USING (model_version, member_name)
     GROUP BY ALL
 )
-SELECT members, count(*) AS n_sessions, avg(p) AS mean_proba, avg((p - target) ** 2) AS brier,
+SELECT members, count(p) AS n_sessions, avg(p) AS mean_proba, avg((p - target) ** 2) AS brier,
     count(*) FILTER (p >= best_f1) AS n_flagged,
     count(*) FILTER ((p >= best_f1)::INTEGER != y_hat) AS n_flipped
 FROM blends JOIN scored_sessions USING (model_version, line_no) JOIN release_thresholds USING (model_version)
+RIGHT JOIN (SELECT DISTINCT members FROM subsets) USING (members)
 GROUP BY members

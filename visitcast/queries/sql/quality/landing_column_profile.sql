@@ -6,6 +6,10 @@ counted AS (
     UNION ALL
     SELECT 'web_hits', column_name, value, count(*)
     FROM hit_texts UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))) GROUP BY ALL
+    UNION ALL
+    SELECT 'web_sessions', column_name, NULL, 0 FROM (DESCRIBE web_sessions) WHERE column_name NOT IN ('line_no', 'loaded_at')
+    UNION ALL
+    SELECT 'web_hits', column_name, NULL, 0 FROM (DESCRIBE web_hits) WHERE column_name != 'loaded_at'
 )
 SELECT table_name, column_name, sum(n)::BIGINT AS n_rows,
     coalesce(max(n) FILTER (value IS NULL), 0) AS n_null,
