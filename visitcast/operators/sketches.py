@@ -15,6 +15,9 @@ QUANTILE_LEVELS = {"lo": 0.01, "median": 0.5, "hi": 0.99}
 # 2^14 registers give a standard error of 0.8 percent.
 HLL_PRECISION = 14
 
+# The tasks' frequency sketches are large, so they are merged in this many lanes before they meet.
+MERGE_LANES = 256
+
 
 def quantiles(
     rows: DataFrame, features: Sequence[str], levels: Mapping[str, float] = QUANTILE_LEVELS, rank_error: float = 1e-4
@@ -65,9 +68,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     return (
         rows.selectExpr(sql.unpivot({name: name for name in columns}, "column_name", "value"))
         .where("value IS NOT NULL")
+        .selectExpr("*", f"spark_partition_id() % {MERGE_LANES} AS lane")
+        .groupBy("column_name", "lane")
+        .agg(*sql.columns("count(*) AS n_values", f"approx_top_k_accumulate(value, {tracked}) AS sketch"))
         .groupBy("column_name")
-        .agg(*sql.columns("count(*) AS n_values", f"approx_top_k(value, {reported}, {tracked}) AS items"))
-        .selectExpr("column_name", "n_values", "inline(items) AS (frequent_value, estimated_count)")
+        .agg(*sql.columns("sum(n_values) AS n_values", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {reported})) AS (frequent_value, estimated_count)")
         .where(f"estimated_count >= {sql.double(cutoff)} * n_values")
         .select("column_name", "frequent_value", "n_values", "estimated_count")
     )
