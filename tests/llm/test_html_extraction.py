@@ -38,6 +38,8 @@ def extracted(tree, page):
         f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<td>Buy this now</table>",
         f'<body class="has-sidebar"><div class="sidebar-layout">{ARTICLE}<div class="sidebar">{OTHER}</div></div>',
         f"<article>{ARTICLE}</article><section><h3>Readers</h3><div><p>{OTHER}</p></div></section>",
+        f'<article><p class="notice">{OTHER}</p>{ARTICLE}<p class="advert">{OTHER}</p></article>',
+        f"<article><div><h1>The title</h1></div><ul>{LINKS}</ul><p>{FIRST}<div>Short.</div><ul>{LINKS}</ul><p>{SECOND}",
     ],
 )
 def test_the_article_is_found_in_unseen_layouts(tree, page):
@@ -52,7 +54,7 @@ def test_the_article_is_found_in_unseen_layouts(tree, page):
             '<title>t</title><script>x="</p><p>y"</script><style>p{}</style><!-- <p>c -->one<br>two<br> <br>3',
             ["one two", "3"],
         ),
-        ('<p hidden>a</p><div style="display: none"><p>b</div>c<svg><text>d</text></svg>', ["c"]),
+        ('<p hidden>a</p><div style="display: none"><p>b</div>c <svg><text>d</text></svg>e', ["c e"]),
         ("</div></p>a < b<![bogus[ c ]]><div>d</span>", ["a < b", "d"]),
         ("a&#" + "9" * 5000 + ";", ["a\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
@@ -76,6 +78,19 @@ def test_the_tree_learns_a_rule_and_holds_on_fresh_rows():
     assert [decide(learned, row) for row in rows[400:]] == labels[400:].tolist()
 
 
+def test_each_labelled_page_is_judged_well_by_a_tree_of_the_others(spark):
+    pages = html_extraction.labelled_pages(spark).collect()
+    blocks = [
+        (number, features, text in page.main_text.split("\n"))
+        for number, page in enumerate(pages)
+        for text, features in text_blocks(page.html)
+    ]
+    numbers, features, labels = map(np.array, zip(*blocks))
+    settings = html_extraction.TREE_DEPTH, html_extraction.MIN_LEAF_BLOCKS
+    trees = [grow(features[numbers != left_out], labels[numbers != left_out], *settings) for left_out in set(numbers)]
+    assert np.mean([decide(trees[number], own) == label for number, own, label in blocks]) >= 0.9
+
+
 def test_a_tree_follows_its_own_labelled_pages(spark):
     pages = [{"html": "<nav>keep me</nav><p>not me", "main_text": "keep me"}] * 3 + [{}, {"html": "<p>unlabelled"}]
     own = html_extraction.fit_block_tree(frame(spark, "html string, main_text string", pages))
@@ -83,10 +98,10 @@ def test_a_tree_follows_its_own_labelled_pages(spark):
 
 
 def test_odd_long_and_repeated_rows(spark, tree):
-    long_page = "<article>" + f"<p>{FIRST}" * 5000
+    long_page = "<article>" + f"<p>{FIRST}" * 5000 + "<div>End."
     pages = [None, "", "<nav>only a menu</nav>", "plain", "plain", long_page]
     rows = html_extraction.extract_main_text(frame(spark, PAGES, ({"html": page} for page in pages)), tree).collect()
-    assert sorted(row.text for row in rows) == sorted(["", "", "", "plain", "plain", "\n".join([FIRST] * 5000)])
+    assert sorted(row.text for row in rows) == sorted(["", "", "", "plain", "plain", f"{FIRST}\n" * 5000 + "End."])
     assert html_extraction.extract_main_text(frame(spark, PAGES, []), tree).collect() == []
 
 

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 # HTML elements by how they affect the flow of text. All others start and end a block.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp script small span "
-    "strike strong style sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike "
+    "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = set(
@@ -47,7 +47,7 @@ class Features(NamedTuple):
     previous_words: int
     next_link_density: float
     next_words: int
-    container_share: float  # of the page's unlinked words outside furniture, those in the block's own container
+    container_share: float  # the unlinked words in the block's container, relative to all outside furniture
     is_title: bool
 
 
@@ -88,9 +88,9 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
     candidates = [block for block in blocks if not block.element.is_furniture]
     best_mark = max((block.element.content_mark for block in candidates if block.plain_words), default=0)
     container_words = Counter()
-    for block in candidates:
+    for block in blocks:
         container_words[block.element.container] += block.plain_words
-    all_words = container_words.total() or 1
+    all_words = sum(block.plain_words for block in candidates) or 1
 
     shapes = [(1.0, 0), *((block.link_density, block.words) for block in blocks), (1.0, 0)]
     described = []
@@ -138,7 +138,7 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
             self._after_break = True
             return
-        if tag not in INLINE and not self._current.is_hidden:
+        if tag not in INLINE and tag not in INVISIBLE and not self._current.is_hidden:
             self.end_block()
             self._close("p")
         if tag == "a" or tag == self._current.tag and tag in ("li", "dd", "dt", "td", "th"):
