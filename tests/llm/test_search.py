@@ -35,9 +35,8 @@ def test_ties_and_a_dominant_vector_across_many_shards(spark):
     coarse[::3] = coarse[0]
     rows = list(enumerate(coarse.tolist()))
     vectors = vectors_frame(spark, rows)
-    assert sorted(
-        search.top_k(vectors, vectors, 3, shard_rows=60, tile_rows=50).collect()
-    ) == list(brute_force(rows, 3))
+    found = search.top_k(vectors, vectors, 3, shard_rows=60, tile_rows=50)
+    assert sorted(found.collect()) == list(brute_force(rows, 3))
 
 
 def test_odd_huge_and_repeated_vectors(spark):

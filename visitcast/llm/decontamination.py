@@ -87,10 +87,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Dat
     """Per row: doc_id, contaminated, and the n_items and largest coverage that ``find_leaks`` gives; else zeros."""
     leaks = find_leaks(docs, benchmark, **settings).groupBy(F.col("doc_id").alias("leaking_id"))
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
-    joined = docs.select("doc_id").join(
-        leaks, F.expr("doc_id <=> leaking_id"), "left"
-    ).fillna(0, ["n_items", "coverage"])
-    return joined.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "coverage")
+    joined = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left")
+    measures = ["n_items", "coverage"]
+    return joined.fillna(0, measures).selectExpr("doc_id", "n_items > 0 AS contaminated", *measures)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:

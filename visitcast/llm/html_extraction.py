@@ -4,6 +4,7 @@ The tree sees each block's word count and link density, those of its two neighbo
 elements around it. Extraction is a projection, without a shuffle.
 """
 
+import json
 import re
 from importlib.resources import files
 from itertools import count
@@ -43,24 +44,12 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, d
 
     At most ``max_blocks`` blocks are used, chosen by a hash. Without any, the tree keeps every block.
     """
-
-    def blocks_of(pages: list[bytes]) -> tuple:
-        blocks = [
-            (page, *block) for page, html in enumerate(pages) for block in text_blocks(html.decode(errors="replace"))
-        ]
-        return [block[0] for block in blocks], [block[1] for block in blocks], [
-            list(map(float, block[2])) for block in blocks
-        ]
-
-    lines = labelled.select(
-        "html", F.transform(F.split("main_text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
-    )
-    blocks = expand_texts(lines, blocks_of, "block string, features array<double>", ["lines"], "html")
-    blocks = blocks.selectExpr("xxhash64(block) AS hash", "features", "array_contains(lines, hash) IS TRUE AS is_main")
-    sample = blocks.orderBy(F.xxhash64("hash", "features"), "is_main").limit(max_blocks).collect()
+    pages = labelled.select(F.to_json(F.array("html", "main_text")).alias("text"))
+    blocks = expand_texts(pages, _labelled_blocks, "block string, features array<double>, is_main boolean", keep=[])
+    sample = blocks.orderBy(F.xxhash64("block", "features"), "is_main").limit(max_blocks).drop("block").collect()
     if not sample:
         return Leaf(1.0)
-    _, features, labels = map(np.array, zip(*sample))
+    features, labels = map(np.array, zip(*sample))
     return grow(features, labels, depth, MIN_LEAF_BLOCKS)
 
 
@@ -73,8 +62,16 @@ def extract_main_text(pages: DataFrame, tree: Split | Leaf | None = None) -> Dat
     tree = tree or fit_block_tree(labelled_pages(pages.sparkSession))
 
     def main_text(html: bytes) -> tuple[str]:
-        return (
-            "\n".join(text for text, features in text_blocks(html.decode(errors="replace")) if decide(tree, features)),
-        )
+        blocks = text_blocks(html.decode(errors="replace"))
+        return ("\n".join(text for text, features in blocks if decide(tree, features)),)
 
     return describe_texts(pages, main_text, "text string", ["page_id", "url"], "html")
+
+
+def _labelled_blocks(pages: list[bytes]) -> tuple:
+    """For pages given as JSON pairs of html and main text: each block's page, text, features and label."""
+    blocks = []
+    for number, (html, main_text) in enumerate(map(json.loads, pages)):
+        lines = set((main_text or "").split("\n"))
+        blocks += ((number, text, [*map(float, features)], text in lines) for text, features in text_blocks(html or ""))
+    return tuple(zip(*blocks)) or ([], [], [], [])

@@ -82,9 +82,8 @@ class LineIndex:
         if settings is None:
             raise FileNotFoundError(f"{folder} holds no complete line index")
         ship_library(spark)
-        return cls(
-            **json.loads(settings), **{name: spark.read.parquet(storage.child(folder, name)) for name in _TABLES}
-        )
+        tables = {name: spark.read.parquet(storage.child(folder, name)) for name in _TABLES}
+        return cls(**json.loads(settings), **tables)
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, leaving earlier versions as they are."""
@@ -121,7 +120,7 @@ class LineIndex:
     def _probe(self, references: DataFrame) -> DataFrame:
         """The references whose key passes the filter of its shard."""
         probes = references.withColumn("shard", self._shard())
-        # One row per shard.
+        # One row per shard, and there are millions of references to a shard.
         lanes = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_LANE).alias("lanes")))
         probes = probes.join(lanes, "shard").selectExpr("shard", "pmod(xxhash64(id), lanes) AS lane", "id", "key")
         filters = self.filters.join(lanes, "shard").selectExpr(
@@ -165,10 +164,8 @@ def deduplicate_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
 def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """All rows and columns, with the texts of ``deduplicate_lines``. A null text stays null."""
     index = LineIndex.build(docs, min_documents)
-    text = F.coalesce("cleaned.text", "doc.text")
-    return index._cleaned(docs, index.references).select(
-        F.col("doc").withField("text", text).alias("doc")
-    ).select("doc.*")
+    rewritten = F.col("doc").withField("text", F.coalesce("cleaned.text", "doc.text"))
+    return index._cleaned(docs, index.references).select(rewritten.alias("doc")).select("doc.*")
 
 
 def _report(cleaned: DataFrame) -> DataFrame:

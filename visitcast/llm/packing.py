@@ -55,20 +55,20 @@ def pack(
     """
     if window < 1 or any(not share >= 0 for share in (proportions or {}).values()):
         raise ValueError("window must be positive and no proportion may be negative")
-    definition = Path(
-        tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    ).read_text(encoding="utf-8")
+    path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    definition = path.read_text(encoding="utf-8")
     id_type = "<u2" if max(text_encoder(definition).vocabulary_size, separator_id + 1) <= 1 << 16 else "<u4"
     tokenized = _tokenize(docs, definition, separator_id, id_type)
 
+    # Queue 0 is for the sources that have none of their own.
     sources = sorted(proportions) if proportions else _largest_sources(tokenized)
     named = F.array(*map(F.lit, sources)).cast("array<string>")
     queued = tokenized.withColumn("queue", F.coalesce(F.array_position(named, F.col("source")), F.lit(0)))
     totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     lengths = [totals.get(queue, 0) for queue in range(len(sources) + 1)]
-    shares = [
-        max(0.0, round(1 - sum(proportions.values()), 9)), *map(proportions.get, sources)
-    ] if proportions else lengths
+    shares = lengths
+    if proportions:
+        shares = [max(0.0, round(1 - sum(proportions.values()), 9)), *map(proportions.get, sources)]
     schedule = DeficitRoundRobin(lengths, shares, window)
 
     turns = queued.select("queue", F.struct(id_rank().alias("id"), "checksum", "row").alias("turn"), "doc_tokens")

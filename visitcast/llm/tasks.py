@@ -89,9 +89,9 @@ def expand_texts(
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, len(keep)):
             origins, *columns = expand(batch.column(len(keep)).to_pylist())
-            kept = batch.select(range(len(keep))).take(pa.array(origins, pa.int64()))
+            kept = [column.take(pa.array(origins, pa.int64())) for column in batch.columns[:-1]]
             arrays = [pa.array(column, field.type) for column, field in zip(columns, added, strict=True)]
-            yield pa.record_batch([*kept.columns, *arrays], names=[*keep, *added.names])
+            yield pa.record_batch([*kept, *arrays], names=[*keep, *added.names])
 
     result = StructType([*rows.select(*keep).schema, *StructType.fromDDL(schema)])
     return rows.select(*keep, utf8(text).alias(text)).mapInArrow(expand_batches, result)
