@@ -183,10 +183,8 @@ def test_the_stored_model_folders_score_as_their_formats_say(spark, small_data_d
         expected = 0
         for name, weight in release.weights.items():
             booster, curve, legacy = (texts.get((folder, name, role)) for role in ("booster", "calibrator", "legacy"))
-            pairs = [
-                {"booster": booster, "calibrator": json.loads(curve)}
-            ] if booster and curve else json.loads(legacy)["pairs"]
-            expected += weight * np.mean(
-                [probabilities_by_the_format(name, **pair, vectors=vectors) for pair in pairs], axis=0
-            )
+            current = booster and curve and [{"booster": booster, "calibrator": json.loads(curve)}]
+            pairs = current or json.loads(legacy)["pairs"]
+            scores = [probabilities_by_the_format(name, **pair, vectors=vectors) for pair in pairs]
+            expected += weight * np.mean(scores, axis=0)
         assert [result[folder, session].proba for session in sessions] == pytest.approx(expected, abs=1e-12)

@@ -58,9 +58,8 @@ def test_any_valid_file_comes_back_however_it_is_split(spark, tmp_path):
         records += (own := list(zip(cells[::2], cells[1::2])))
         with open(tmp_path / "in" / f"{name}.csv", "w", newline="") as file:
             csv.writer(file, quoting=quoting).writerows([("geo_city", "session_id"), *own])
-    with temporary_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}
-    ):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}
+    with temporary_settings(spark, tiny_splits):
         landing = land(spark, tmp_path)
     assert [(row.geo_city or "", row.session_id or "") for row in sorted(landing.rows().collect())] == records
     assert landing.quarantined().collect() == []

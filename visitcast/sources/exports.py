@@ -61,9 +61,8 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     if "line_no" not in rows.columns:
         rows = rows.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) AS line_no")
-    if "status" in rows.columns and any(
-        exists(spark, child(path, f"status={status}")) for status in (LANDED, QUARANTINED)
-    ):
+    partitions = (child(path, f"status={status}") for status in (LANDED, QUARANTINED))
+    if "status" in rows.columns and any(exists(spark, partition) for partition in partitions):
         return rows.where(f"status = '{LANDED}'").drop("status", "line_text", "reason")
     return rows
 
