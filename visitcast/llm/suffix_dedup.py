@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from visitcast.llm.algorithms.anchored_suffixes import Suffixes, SuffixSampler
 from visitcast.llm.algorithms.arrays import GOLDEN, changes, from_binaries, offsets_of, scramble, to_binaries
 from visitcast.llm.algorithms.string_merge import common_prefixes, front_code, front_decode, merge_runs, sort_keys
-from visitcast.llm.tasks import ship_library, utf8
+from visitcast.llm.tasks import expand_texts, task_count, utf8
 
 REPEAT_BYTES = 50
 SHARD_BYTES = 8 << 20
@@ -65,24 +65,24 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int
     bytes; a cut may fall inside a UTF-8 character). Repeats are judged on the input and never cross documents.
     Texts shorter than ``length`` stay whole. Repeats within a document, or among rows with the same id, stay.
 
-    The texts are shuffled once and that shuffle is read three times. The number of messages is the square of the
-    number of shards, but never more than one per suffix, so give a large corpus the largest shards that fit: a task
-    needs about 25 times ``shard_bytes`` of memory.
+    The texts are compressed and shuffled once, and that shuffle is read three times. The number of messages is the
+    square of the number of shards, but never more than one per suffix, so give a large corpus the largest shards that
+    fit: a task needs about 25 times ``shard_bytes`` of memory.
     """
     spark = docs.sparkSession
-    ship_library(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    total_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / shard_bytes))
+    total_bytes = docs.select(F.sum(F.octet_length(utf8()))).first()[0] or 0
+    n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total_bytes / shard_bytes))
+    texts = expand_texts(docs.select(F.col("doc_id").cast("long"), "text"), _compress, "text binary")
     sort = _SuffixSort(SuffixSampler(length), n_shards, CROWDED_ANCHOR, SUFFIXES_PER_SORT)
 
     def per(column: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_shards, column).groupBy(column)
+        return rows.repartitionById(task_count(spark, n_shards), column).groupBy(column)
 
     def shards() -> GroupedData:
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
         return per("shard", texts.select(shard, "doc_id", "text").toDF("shard", "doc_id", "text"))
 
+    # Spark counts a function's parameters, ``self`` included, so the steps are passed as plain functions.
     anchors = shards().applyInArrow(lambda rows: sort.count_anchors(rows), from_arrow_schema(_ANCHORS))
     verdicts = per("bucket", anchors).applyInArrow(lambda rows: sort.judge_anchors(rows), from_arrow_schema(_VERDICTS))
     runs = shards().cogroup(per("shard", verdicts))
@@ -98,7 +98,8 @@ class _Shard:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
         self.doc_ids = rows["doc_id"]
-        self.text, self.offsets = from_binaries(rows["text"], np.uint8)
+        texts = _decompress(rows["text"])
+        self.text, self.offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
 
     def documents_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
@@ -154,7 +155,7 @@ class _SuffixSort:
     def merge(self, runs: pa.Table) -> pa.Table:
         """Merge a bucket's runs, and answer each with the extents that repeat a document with a smaller id."""
         lcps, run_offsets = from_binaries(runs["lcps"], np.int16)
-        tails = b"".join(map(zstandard.ZstdDecompressor().decompress, runs["tails"].to_pylist()))
+        tails = b"".join(_decompress(runs["tails"]))
         strings = front_decode(np.frombuffer(tails, np.uint8), lcps, self.sampler.width)
         order, merged_lcps = merge_runs(strings, lcps, run_offsets)
 
@@ -224,6 +225,15 @@ def _cut_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table([shard.doc_ids, np.diff(shard.offsets), removed, kept], schema=_RESULT)
 
 
+def _compress(texts: list[bytes]) -> tuple:
+    """Prose takes a third less room this way than under Spark's default shuffle compression."""
+    return np.arange(len(texts)), list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+
+
+def _decompress(column: pa.ChunkedArray) -> list[bytes]:
+    return list(map(zstandard.ZstdDecompressor().decompress, column.to_pylist()))
+
+
 def _extents(suffixes: Suffixes) -> np.ndarray:
     return _spans(suffixes.places - suffixes.before, suffixes.places + suffixes.after)
 
