@@ -48,16 +48,21 @@ class LstmCrf:
     def tag_scores(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The score of every tag at every position; ``trace`` receives what backpropagation needs."""
         length, n_windows = symbols.shape
-        inputs = np.zeros((2, self.gates.shape[2], n_windows), self.gates.dtype)
+
+        def per_direction(n_features: int) -> np.ndarray:
+            # With the directions interleaved, any range of features is contiguous, which NumPy is far quicker on.
+            return np.empty((n_features, 2, n_windows), self.gates.dtype).swapaxes(0, 1)
+
+        inputs = np.zeros_like(per_direction(self.gates.shape[2]))
         inputs[:, -1] = 1
-        hidden = inputs[:, EMBEDDING_SIZE:-1]
+        embedded, hidden = inputs[:, :EMBEDDING_SIZE].swapaxes(0, 1), inputs[:, EMBEDDING_SIZE:-1]
+        both_ways = np.stack((symbols, symbols[::-1]), axis=1)
         cell = np.zeros_like(hidden)
         scores = np.zeros((length, len(self.transitions), n_windows), self.gates.dtype)
         for step in range(length):
-            for direction, position in enumerate((step, length - 1 - step)):
-                self.embeddings.take(symbols[position], axis=1, out=inputs[direction, :EMBEDDING_SIZE], mode="clip")
+            self.embeddings.take(both_ways[step], axis=1, out=embedded, mode="clip")
             # One tanh serves all gates: (1 + tanh(x)) / 2 is a logistic curve.
-            gates = self.gates @ inputs
+            gates = np.matmul(self.gates, inputs, out=per_direction(4 * HIDDEN_SIZE))
             np.tanh(gates, out=gates)
             gates[:, : 3 * HIDDEN_SIZE] += 1
             gates[:, : 3 * HIDDEN_SIZE] *= 0.5
@@ -77,10 +82,12 @@ class LstmCrf:
     def has_span(self, scores: np.ndarray) -> np.ndarray:
         """Per window, whether its best path of tags is not "outside" throughout."""
         transitions = self._allowed_transitions() - self.transitions[0, 0]
-        best = scores[0] - scores[0, 0]
-        for position in scores[1:]:
-            best = (best[:, None] + transitions[:, :, None]).max(axis=0) + (position - position[0])
-        return best.max(axis=0) > 0
+        # Taking the best of all kinds at every step can only overrate spans, and rules out most windows cheaply.
+        sides = slice(1), slice(1, None, 2), slice(2, None, 2)
+        merged = np.array([[transitions[before, after].max(initial=_FORBIDDEN) for after in sides] for before in sides])
+        found = _beats_outside(np.stack([scores[:, tags].max(axis=1, initial=_FORBIDDEN) for tags in sides], 1), merged)
+        found[found] = _beats_outside(scores.compress(found, axis=2), transitions)
+        return found
 
     def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """The best path of tags through each window, by the Viterbi algorithm."""
@@ -165,5 +172,14 @@ class LstmCrf:
         return float(loss), (forward * backward - truth).astype(scores.dtype), expected_moves - true_moves
 
 
+def _beats_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per window, whether any path scores more than tag 0 throughout, whose own transition scores nothing."""
+    gains = scores - scores[:, :1]
+    best = gains[0]
+    for position in gains[1:]:
+        best = (best[:, None] + transitions[:, :, None]).max(axis=0) + position
+    return best.max(axis=0) > 0
+
+
 def _split(gates: np.ndarray) -> list[np.ndarray]:
     return [gates[:, start : start + HIDDEN_SIZE] for start in range(0, 4 * HIDDEN_SIZE, HIDDEN_SIZE)]

@@ -11,7 +11,7 @@ from visitcast.llm.algorithms.arrays import changes, code_points, offsets_of
 from visitcast.llm.algorithms.lstm_crf import N_SYMBOLS, LstmCrf
 
 # Neighbouring windows overlap by two margins. Only a window's core, which has context on both sides, is trusted.
-CORE = 192
+CORE = 352
 MARGIN = 24
 WINDOWS_PER_STEP = 512
 

@@ -13,37 +13,38 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.core.frames import first_per_group, small_frame
+from visitcast.core.frames import small_frame
 from visitcast.llm.algorithms.span_tagger import TRAINING_STEPS, Span, SpanTagger, symbols_of
 from visitcast.llm.pii_formats import DECOYS, KINDS, LAYOUTS, is_valid, made_up, standard_spans
 from visitcast.llm.tasks import expand_texts
 
 MAX_EXAMPLES = 4000
+MAX_SNIPPETS = 2000
 SNIPPET_CHARS = 200
 
-# Up to this many rows per group, Spark picks the first ones in every task before it shuffles them.
-SNIPPETS_PER_KIND = 1000
+# Snippets with a digit or an at sign teach the most, and are this many times likelier to be chosen.
+SIGN_PREFERENCE = 10
 
 LABELLED_SCHEMA = "text string, spans array<struct<kind string, start long, end long>>"
 _FOUND = "spans array<struct<kind string, start long, end long, is_standard boolean>>"
 
 
-def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, seed: int = 0) -> DataFrame:
+def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, max_snippets: int = MAX_SNIPPETS) -> DataFrame:
     """Labelled texts for a corpus that has no labelled spans: its own prose, with made-up values and decoys put in.
 
-    The prose is a sample, chosen by a hash: ``SNIPPETS_PER_KIND`` snippets around a digit or an at sign, in which what
-    the standard formats find is labelled too, and as many from documents without either.
+    The prose is at most ``max_snippets`` snippets, chosen by a hash. Where a document has a digit or an at sign, its
+    snippet is taken around that, and what the standard formats find there is labelled too.
     """
     sign = F.regexp_instr("text", F.lit("[0-9@]"))
     anywhere = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1))) + 1
     start = F.when(F.col("sign") > 0, F.greatest(F.col("sign") - SNIPPET_CHARS // 2, F.lit(1))).otherwise(anywhere)
     snippets = docs.select("doc_id", F.col("text").cast("string"), sign.alias("sign")).where("text != ''")
     snippet = F.substring("text", start.cast("int"), SNIPPET_CHARS)
-    snippets = snippets.select("doc_id", F.expr("sign > 0 AS has_sign"), snippet.alias("prose"))
-    chosen = first_per_group(snippets, ["has_sign"], "xxhash64(doc_id), prose", SNIPPETS_PER_KIND)
+    draw = F.expr(f"abs(double(xxhash64(doc_id, 1))) / IF(sign > 0, {SIGN_PREFERENCE}, 1) AS draw")
+    chosen = snippets.select(draw, snippet.alias("prose")).orderBy("draw", "prose").limit(max_snippets)
     prose = sorted({row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect()})
 
-    chance = Random(seed)
+    chance = Random(0)
     prose += [made_up("* *, * * *. * * * * *.", chance) for _ in range(1 + n_examples // 20)]
     return small_frame(docs.sparkSession, [_plant(prose, chance) for _ in range(n_examples)], LABELLED_SCHEMA)
 
