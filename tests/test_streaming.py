@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import TOY_RELEASE, assert_same_rows, frame, hits_frame, sessions_frame
 from visitcast import schemas
+from visitcast.core import joins
 from visitcast.core.session import temporary_settings
+from visitcast.model.categories import TableMap
 from visitcast.model.members import Leaf, Member, Split
 from visitcast.operators import activity, features, requests, scoring
 from visitcast.sources.keyed_table import KeyedTable
@@ -60,6 +62,37 @@ def test_each_hit_file_is_landed_once(spark, tmp_path):
     assert job.landing.quarantined().collect() == [("a.csv", 'y,"cut', "bad_quoting")]
 
 
+def test_a_short_memory_passes_over_only_files_that_are_older(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", HitIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    for name, day in (("newest", 100), ("late", 95), ("too late", 80)):
+        (inbox / name).write_text(name)
+        os.utime(inbox / name, (day * 86_400, day * 86_400))
+        job.start(str(inbox), remember_days=10).awaitTermination()
+    assert sorted(row.session_id for row in job.landing.rows().collect()) == ["late", "newest"]
+
+
+def test_a_map_too_large_to_broadcast_spreads_a_streams_dominant_category(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SALTED_KEYS", 1)
+    shares = spark.range(50).selectExpr("'city' AS feature", "string(id) AS category", "1 / (1 + abs(id - 7)) AS value")
+    visits = spark.range(0, 900, numPartitions=8).selectExpr("id", "string(IF(id % 3 = 0, 7, id % 60)) AS city")
+    deliver(visits, tmp_path / "inbox")
+
+    def encoded(rows):
+        rows, values = TableMap(shares).look_up(rows, {"city": "city"})
+        return rows.selectExpr("id", "city", values["city"], "spark_partition_id() AS task")
+
+    eight_tasks = dict.fromkeys(("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"), "8")
+    with temporary_settings(spark, eight_tasks | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer = encoded(read_stream(spark, str(tmp_path / "inbox"), "id long, city string")).writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+        writer.start(str(tmp_path / "encoded")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "encoded")).collect()
+    assert_same_rows((row[:-1] for row in streamed), (row[:-1] for row in encoded(visits).collect()))
+    assert len({row.task for row in streamed if row.city == "7"}) >= 3
+
+
 def test_activity_is_exact_even_if_a_batch_is_repeated_after_a_crash(spark, tmp_path, monkeypatch):
     inbox, job = tmp_path / "inbox", SessionActivity(spark, str(tmp_path / "job"))
     deliver(random_hits(spark, 1), inbox)

@@ -25,7 +25,7 @@ from visitcast.sources.requests import read_request_bodies, read_request_log
 from visitcast.sources.tables import Tables
 from visitcast.sources.uploads import read_upload_files
 from visitcast.streaming.ingest import HitIngest
-from visitcast.streaming.job import read_stream
+from visitcast.streaming.job import FILES_PER_BATCH, REMEMBER_DAYS, read_stream
 from visitcast.streaming.requests import RequestMonitor, RequestScoring
 from visitcast.streaming.sessions import SessionActivity, SessionScores
 
@@ -108,11 +108,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Process the files that arrive in a folder; started again, it carries on where it stopped."""
 
     def arriving(folder: str, schema: str) -> DataFrame:
-        return read_stream(spark, folder, schema, options.format)
+        return read_stream(spark, folder, schema, options.format, options.files_per_batch, options.remember_days)
 
     job = STREAM_JOBS[options.kind](spark, options.output, options.every)
     if options.kind == "ingest":
-        inputs = [options.input]
+        inputs = [options.input, options.files_per_batch, options.remember_days]
     elif options.kind == "activity":
         inputs = [arriving(options.input, schemas.HITS)]
     elif options.kind == "scores":
@@ -212,6 +212,8 @@ def _parser() -> ArgumentParser:
     sub = command(stream, "input", "output", scores=True, kind=list(STREAM_JOBS))
     sub.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     sub.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    sub.add_argument("--remember-days", type=int, default=REMEMBER_DAYS, help="forget, and pass over, older files")
 
     sub = command(describe, scores=True)
     sub.add_argument("--feature")

@@ -17,23 +17,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed: bool = True) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skewed: bool = True, weight: str | None = None
+) -> DataFrame:
     """Join ``rows`` with a table that has one row per ``key``; ``how`` is inner, left or left_semi.
 
     A lookup that is measured to be small is broadcast, and ``rows`` are not shuffled. Otherwise the
     heaviest keys are spread over many tasks, and only their lookup rows are copied; pass ``skewed=False``
     to skip the search for them where keys are even by construction. Null matches null.
+
+    A stream's keys cannot be counted in advance. Its heaviest are taken to be null and those with the
+    largest ``weight``, a column of the lookup such as each key's share of earlier rows.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
     same_key = F.col(key).eqNullSafe(F.col("_lookup_key"))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), same_key, how).drop("_lookup_key")
-    # A stream's keys are not known in advance; the size of a micro-batch bounds its groups instead.
-    if rows.isStreaming or not skewed:
+    if not skewed:
         return rows.join(lookup, same_key, how).drop("_lookup_key")
 
-    heaviest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
-    hot_keys = [row[key] for row in heaviest]
+    weights = lookup.select("_lookup_key", weight or F.lit(0)) if rows.isStreaming else rows.groupBy(key).count()
+    heaviest = weights.toDF("key", "weight").orderBy(F.desc("weight")).limit(SALTED_KEYS).collect()
+    hot_keys = [row.key for row in heaviest]
 
     def salts(column: str) -> Column:
         return F.when(F.col(column).isNull() | F.col(column).isin(hot_keys), SALTS).otherwise(1)

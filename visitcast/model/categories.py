@@ -57,8 +57,8 @@ class TableMap:
         for feature, key in keys.items():
             entries = self.table.where(f"feature = {sql.string(feature)}").select("category", "value")
             keyed = rows.drop(f"_{feature}_value").withColumns(sql.named({"_category": key}))
-            joined = join_lookup(keyed, entries.toDF("_category", f"_{feature}_value"), "_category", "left")
-            rows = joined.drop("_category")
+            entries = entries.toDF("_category", f"_{feature}_value")
+            rows = join_lookup(keyed, entries, "_category", "left", weight=f"_{feature}_value").drop("_category")
         return rows, {feature: sql.column(f"_{feature}_value") for feature in keys}
 
     def frame(self, spark: SparkSession) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from visitcast.sources.exports import Landing, named_lines
-from visitcast.streaming.job import FILES_PER_BATCH, StreamJob, read_stream
+from visitcast.streaming.job import FILES_PER_BATCH, REMEMBER_DAYS, StreamJob, read_stream
 
 
 class HitIngest(StreamJob):
@@ -14,8 +14,10 @@ class HitIngest(StreamJob):
         """The landed hits and quarantined lines so far."""
         return Landing.of_hits(self.spark, self.output_dir)
 
-    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Watch a folder for files."""
-        lines = named_lines(read_stream(self.spark, inbox, "value string", "text", files_per_batch))
+    def start(
+        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, remember_days: int = REMEMBER_DAYS
+    ) -> StreamingQuery:
+        """Watch a folder for files, as ``read_stream`` does."""
+        lines = named_lines(read_stream(self.spark, inbox, "value string", "text", files_per_batch, remember_days))
         writer = self.landing.parse(lines).writeStream.format("parquet").partitionBy("status")
         return self._start(writer.option("path", self.output_dir))

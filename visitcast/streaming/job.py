@@ -13,6 +13,9 @@ from visitcast.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1000
 
+# In effect for ever: a copied file may keep an old timestamp, and must not be passed over for it.
+REMEMBER_DAYS = 36_500
+
 # State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,11 +33,20 @@ _starting = threading.Lock()
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
+    remember_days: int = REMEMBER_DAYS,
 ) -> DataFrame:
-    """The rows of the files that appear anywhere under a folder, however old a file's timestamp is."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    """The rows of the files that appear anywhere under a folder.
+
+    Spark keeps the name of every file that it has read in memory. A lower ``remember_days`` bounds that, but a file
+    whose timestamp is so many days older than the newest one's is then never read.
+    """
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", f"{remember_days}d")
+    return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
 
 
 def running_groups(stream: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
