@@ -58,3 +58,14 @@ def test_blocks_that_cannot_reach_the_top_are_never_scored():
     ids, scores, n_scored = search.BlockIndex.of(np.arange(8000), topics).search(-1, topics[0], 5)
     assert scores.tolist() == (topics[ids] @ topics[0]).tolist() == sorted(topics @ topics[0])[:-6:-1]
     assert n_scored <= 500 / search.BLOCK_ROWS + 1
+
+
+def test_pruning_does_not_need_ids_that_follow_the_topics():
+    chance = np.random.default_rng(3)
+    vectors = np.floor(chance.normal(0, 8, (40, 64))[chance.integers(40, size=8000)] + chance.normal(0, 3, (8000, 64)))
+    index = search.BlockIndex.of(np.arange(8000), vectors)
+    assert sorted(index.ids[index.is_real]) == list(range(8000))
+    for query in vectors[:20]:
+        _, scores, n_scored = index.search(-1, query, 20)
+        assert scores.tolist() == sorted(vectors @ query)[:-21:-1]
+        assert n_scored <= len(index.ids) / 5

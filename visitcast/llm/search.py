@@ -1,7 +1,8 @@
 """Exact top-k search by integer inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
 A vector's terms are its dimensions, once for each sign. Candidates are dealt into shards and queries into tiles, and
-one task searches one shard for one tile. Only the k best of each query leave a task.
+one task searches one shard for one tile. Only the k best of each query leave a task. A shard numbers its vectors so
+that similar ones are neighbours, because a block's bound is tight only if its members are alike.
 """
 
 import math
@@ -24,6 +25,7 @@ TILE_ROWS = 32_768
 
 # Blocks are scored in waves that grow by this factor, and the bounds are checked before each wave.
 _WAVE_GROWTH = 4
+_SPLIT_REFINEMENTS = 3
 _SCORE_LIMITS = (-(1 << 63), (1 << 63) - 1)
 
 
@@ -77,7 +79,7 @@ def top_k(
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """One shard in blocks of consecutive ids: each block's forward index, and each term's maximum per block."""
+    """One shard in ranges of similar vectors: each block's forward index, and each term's maximum per block."""
 
     ids: np.ndarray  # block, row
     is_real: np.ndarray  # block, row; false where the last block is filled up
@@ -88,7 +90,8 @@ class BlockIndex:
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> "BlockIndex":
         """The index of at least one vector."""
         slots = np.arange(-(-len(ids) // BLOCK_ROWS) * BLOCK_ROWS).reshape(-1, BLOCK_ROWS)
-        rows = np.argsort(ids).take(slots, mode="clip")
+        points = (vectors / max(1, np.abs(vectors).max())).astype(np.float32)
+        rows = _alike_together(points, np.argsort(ids)).take(slots, mode="clip")
         forward = vectors[rows]
         return cls(ids[rows], slots < len(ids), forward, np.hstack((forward.max(axis=1), (-forward).max(axis=1))))
 
@@ -113,6 +116,18 @@ class BlockIndex:
         return ids, scores, n_scored
 
 
+def _alike_together(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """These rows, ordered by halving them again and again, between blocks, across a direction of wide spread."""
+    if len(rows) <= BLOCK_ROWS:
+        return rows
+    centred = points[rows] - points[rows].mean(axis=0)
+    along = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(_SPLIT_REFINEMENTS):
+        along = centred @ (np.sign(along) @ centred)
+    halves = np.split(rows[np.argsort(along, kind="stable")], [math.ceil(len(rows) / 2 / BLOCK_ROWS) * BLOCK_ROWS])
+    return np.concatenate([_alike_together(points, half) for half in halves])
+
+
 def _search_cell(tile: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     query_ids, found = tile["id"].to_numpy(), []
     if len(tile) and len(shard):
