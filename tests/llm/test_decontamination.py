@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, docs_frame, prose
 from tests.support import assert_same_rows, by_key, frame
+from visitcast.core import joins
 from visitcast.llm import decontamination, queries
 from visitcast.llm.algorithms.templates import NAME, NUMBER, PRONOUN, UNIT, WORD, tokenize
 
@@ -74,6 +75,38 @@ def test_odd_long_and_repeated_rows(spark):
     assert_same_rows(kept.collect(), docs_frame(spark, clean).collect())
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    phrase, n_items, joined = "which of the following is the best answer here", 100, []
+    items = [f"{phrase} {prose(-number, 10)}" for number in range(1000, 1000 + n_items)]
+    texts = [f"{prose(number, number % 40)} {phrase} indeed" for number in range(600)]
+    texts += [f"{prose(number, number)} {items[7]}" for number in range(3)] + [f"{items[7]} {items[8]}"]
+    covered_items = decontamination._covered_items
+
+    def counting(matches, min_tokens):
+        joined.append(matches.count())
+        return covered_items(matches, min_tokens)
+
+    monkeypatch.setattr(decontamination, "_covered_items", counting)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SALTED_KEYS", 2)
+    report = decontamination.contamination(docs_frame(spark, texts), benchmark_frame(spark, items))
+    assert dict(report.where("contaminated").select("doc_id", "n_items").collect()) == {600: 1, 601: 1, 602: 1, 603: 2}
+    assert joined[0] < 20 * n_items
+
+
+def test_the_same_windows_at_other_distances_or_with_other_slots_are_another_overlap(spark):
+    layouts = [(0, 5, 1), (70, 75, 1), (0, 6, 1), (0, 5, 2)]
+    rows = [
+        {"doc_id": doc_id, "hash": window, "is_literal": False, "place": place, "slots": [slot]}
+        for doc_id, (*places, slot) in enumerate(layouts)
+        for window, place in enumerate(places)
+    ]
+    schema = "doc_id long, hash long, is_literal boolean, place long, slots array<long>"
+    members, windows = decontamination.overlaps(frame(spark, schema, rows + rows[:2]))
+    overlap = dict(members.collect())
+    assert overlap[0] == overlap[1] and len(set(overlap.values())) == 3 and windows.count() == 6
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), ([ORIGINAL], []), ([None], [None])])
 def test_nothing_to_match(spark, texts, items):
     report = decontamination.contamination(docs_frame(spark, texts), benchmark_frame(spark, items))

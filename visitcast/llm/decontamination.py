@@ -6,7 +6,9 @@ if its slots are consistent: what the item repeats, the document must repeat, an
 Windows are also joined as they stand, so that a verbatim copy is found in any case and spelling of capitals.
 
 A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join. A benchmark
-that is measured to be small is broadcast; otherwise the windows that many documents share are salted.
+that is measured to be small is broadcast; otherwise the windows that many documents share are salted. Documents that
+have the same in common with the benchmark are compared with it only once, so a stock phrase in many items and many
+documents does not pair them all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,13 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitcast.core.joins import join_lookup
 from visitcast.core.storage import materialize
 from visitcast.llm.algorithms.arrays import GOLDEN, offsets_of
 from visitcast.llm.algorithms.templates import NAME, PRONOUN, WORD, Tokens, tokenize, window_hashes
+from visitcast.llm.joins import join_spread
 from visitcast.llm.tasks import expand_texts
 
 WINDOW_TOKENS = 8
@@ -36,6 +39,7 @@ _FILTER_PROBES = 3
 # A slot is the hash of its value, with its kind in the lowest bits.
 _KIND_MASK = 7
 _WINDOWS = "place long, width int, is_literal boolean, hash long, slots array<long>, n_tokens long"
+_SHARED = ("hash", "is_literal", "place", "slots")
 
 
 def find_leaks(
@@ -47,18 +51,66 @@ def find_leaks(
     ``coverage`` is the covered share; ``is_verbatim`` says that all of it matched without placeholders. Items of fewer
     than ``MIN_FIXED_TOKENS`` tokens, such as empty ones, match nothing. Repeated rows of either table count once.
     """
+    members, leaks = _leaks_by_overlap(docs, benchmark, window, min_tokens)
+    return join_spread(members, leaks, "overlap", "doc_id").select("doc_id", *leaks.drop("overlap").columns)
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+    """Per row: doc_id, contaminated, and the n_items and largest coverage that ``find_leaks`` gives; else zeros."""
+    members, leaks = _leaks_by_overlap(docs, benchmark, **settings)
+    leaks = leaks.groupBy("overlap").agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
+    leaks = join_spread(members, leaks, "overlap", "doc_id").withColumnRenamed("doc_id", "leaking_id")
+    joined = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left")
+    measures = ["n_items", "coverage"]
+    return joined.fillna(0, measures).selectExpr("doc_id", "n_items > 0 AS contaminated", *measures)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+    """The rows under whose doc_id ``find_leaks`` finds nothing."""
+    members, leaks = _leaks_by_overlap(docs, benchmark, **settings)
+    leaking = join_spread(members, leaks.select("overlap").distinct(), "overlap", "doc_id")
+    # Stored, so that Spark knows how few the ids are before it decides whether to shuffle the texts.
+    leaking = materialize(leaking.selectExpr("doc_id AS leaking_id"), "leaking-ids")
+    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")
+
+
+def overlaps(shared_windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold documents with the same windows at the same distances: ``(doc_id, overlap)``, and each overlap's windows.
+
+    An overlap is named by 128 bits of hashes, and its places count from its first window.
+    """
+    own = Window.partitionBy("doc_id")
+    distinct = shared_windows.select("doc_id", *_SHARED).distinct()
+    shifted = distinct.withColumn("place", F.col("place") - F.min("place").over(own))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *_SHARED)).over(own).alias(half) for half in ("high", "low"))
+    named = materialize(shifted.withColumn("overlap", F.struct(*halves)), "overlaps")
+    return named.select("doc_id", "overlap").distinct(), named.drop("doc_id").distinct()
+
+
+def _leaks_by_overlap(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_TOKENS, min_tokens: int = MIN_MATCHED_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """The documents of each of the ``overlaps``, and the rows of ``find_leaks`` with overlap in place of doc_id."""
     items = benchmark.select("item_id", "text").distinct().withColumn("item", F.xxhash64("item_id", "text"))
     item_windows = expand_texts(items, partial(_item_windows, window), _WINDOWS, ["item_id", "item"])
     item_windows = materialize(item_windows, "benchmark-windows")
     n_windows, widths = item_windows.select(F.count("*"), F.collect_set("width")).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, n_windows))
     doc_windows = expand_texts(docs, lambda texts: _doc_windows(widths or [window], bloom.value, texts), _WINDOWS)
+    # Stored, because a salted join reads its rows twice, and these cost a pass over the corpus.
+    doc_windows = materialize(doc_windows, "document-windows")
+    members, windows = overlaps(join_lookup(doc_windows, item_windows.select("hash").distinct(), "hash", "left_semi"))
 
-    doc_windows = doc_windows.selectExpr(
-        "doc_id", "hash", "is_literal AS doc_is_literal", "place AS doc_place", "slots AS doc_slots"
+    windows = windows.selectExpr(
+        "overlap", "hash", "is_literal AS doc_is_literal", "place AS doc_place", "slots AS doc_slots"
     )
-    matches = join_lookup(doc_windows, item_windows, "hash").where("is_literal = doc_is_literal")
-    pair = ["doc_id", "item", "item_id", "n_tokens", "width"]
+    matches = join_lookup(windows, item_windows, "hash").where("is_literal = doc_is_literal")
+    return members, _covered_items(matches, min_tokens)
+
+
+def _covered_items(matches: DataFrame, min_tokens: int) -> DataFrame:
+    """Per overlap, the items of which its consistent passages cover enough."""
+    pair = ["overlap", "item", "item_id", "n_tokens", "width"]
     passages = matches.groupBy(*pair, "is_literal", F.expr("doc_place - place")).agg(
         F.collect_set("place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("fillings"),
@@ -77,29 +129,11 @@ def find_leaks(
             F.expr(n_covered("collect_set(IF(is_literal, place, NULL))")).alias("n_literal"),
         )
         .where(f"n_matched >= least(n_tokens, {min_tokens})")
-        .selectExpr(
-            "doc_id", "item_id", "n_matched", "n_matched / n_tokens AS coverage", "n_literal = n_matched AS is_verbatim"
-        )
+        .withColumns({"coverage": F.expr("n_matched / n_tokens"), "is_verbatim": F.expr("n_literal = n_matched")})
+        .select("overlap", "item_id", "n_matched", "coverage", "is_verbatim")
     )
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """Per row: doc_id, contaminated, and the n_items and largest coverage that ``find_leaks`` gives; else zeros."""
-    leaks = find_leaks(docs, benchmark, **settings).groupBy(F.col("doc_id").alias("leaking_id"))
-    leaks = leaks.agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"))
-    joined = docs.select("doc_id").join(leaks, F.expr("doc_id <=> leaking_id"), "left")
-    measures = ["n_items", "coverage"]
-    return joined.fillna(0, measures).selectExpr("doc_id", "n_items > 0 AS contaminated", *measures)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """The rows under whose doc_id ``find_leaks`` finds nothing."""
-    leaking = find_leaks(docs, benchmark, **settings).selectExpr("doc_id AS leaking_id").distinct()
-    # Stored, so that Spark knows how few the ids are before it decides whether to shuffle the texts.
-    leaking = materialize(leaking, "leaking-ids")
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["leaking_id"]), "left_anti")
-
-
 def _all_different(values: str) -> str:
     return f"size(array_distinct({values})) = size({values})"
 
