@@ -40,9 +40,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trained_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
-    """The toxicity lexicon, fitted on the labelled documents that are not held out."""
+    """The toxicity lexicon, fitted on the labelled documents that are not held out.
+
+    It starts without terms, so that no hand-picked word flatters the held-out scores. The built-in list serves only
+    where the labels teach nothing at all.
+    """
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return toxicity.fit_lexicon(read_texts(spark, data_dir), labels)
+    learned = toxicity.fit_lexicon(read_texts(spark, data_dir), labels, toxicity.Lexicon(weights={}))
+    return learned if learned.weights else toxicity.Lexicon()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
