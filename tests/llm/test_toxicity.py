@@ -86,3 +86,17 @@ def test_held_out_documents_are_classified_well(spark, corpus_dir, corpus, corpu
 def test_scoring_needs_no_shuffle(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     assert "Exchange" not in physical_plan(toxicity.drop_toxic(docs, LEXICON))
+
+
+def test_fitting_reads_the_corpus_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = docs_frame(spark, [f"{prose(n, 30)}{' zork' * (n < 5)}" for n in range(20)])
+    labels = frame(spark, "doc_id long, toxic int", ({"doc_id": n, "toxic": int(n < 5)} for n in range(20)))
+    assert "zork" in toxicity.fit_lexicon(docs.mapInArrow(counted, docs.schema), labels).weights
+    assert reads.value == 20

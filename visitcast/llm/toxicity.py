@@ -120,10 +120,7 @@ def fit_lexicon(
     lexicon stays as it is.
     """
     start = start or Lexicon()
-    chosen = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    chosen = materialize(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-labels")
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
+    examples = _examples(docs, labels, max_examples)
     terms = dict.fromkeys((*start.weights, *_marking_terms(examples, max_terms)), 1.0)
     candidates = replace(start, weights=terms)
 
@@ -141,6 +138,17 @@ def fit_lexicon(
     return replace(weighted, toxic_density=_best_cut(matched, weighted))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The text and label of the documents to learn from, stored so that the corpus is searched for them only once."""
+    labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this cut, far above the draws that win, every task would send in its own best labels.
+    hopeful = labelled.where(draw * labelled.count() <= 2 * max_examples + 100)
+    chosen = materialize(hopeful.orderBy(draw, "doc_id").limit(max_examples), "toxicity-labels")
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return materialize(examples.select("text", "toxic"), "toxicity-examples")
+
+
 def _marking_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """Words that stand mostly in toxic documents, and stems of which the same is true among the remaining words."""
 
