@@ -40,10 +40,13 @@ def bootstrap_examples(docs: DataFrame, n_examples: int = MAX_EXAMPLES, max_snip
     start = F.when(F.col("sign") > 0, F.greatest(F.col("sign") - SNIPPET_CHARS // 2, F.lit(1))).otherwise(anywhere)
     snippets = docs.select("doc_id", F.col("text").cast("string"), sign.alias("sign")).where("text != ''")
     snippet = F.substring("text", start.cast("int"), SNIPPET_CHARS)
-    draw = F.expr(f"abs(double(xxhash64(doc_id, 1))) / pow(2, 63) / IF(sign > 0, {SIGN_PREFERENCE}, 1) AS draw")
-    # Without this cut, far above the draws that win, every task would send in its own best snippets.
-    hopeful = snippets.select(draw, snippet.alias("prose")).where(F.col("draw") * docs.count() <= 4 * max_snippets)
-    chosen = hopeful.orderBy("draw", "prose").limit(max_snippets)
+    lot = F.expr("abs(double(xxhash64(doc_id, 1))) / pow(2, 63)")
+    draw = lot / F.when(F.col("sign") > 0, SIGN_PREFERENCE).otherwise(1)
+    # Without this cut, far above the draws that win, every task would send in its own best snippets. Most documents
+    # miss it by their id alone, and their texts need not be searched.
+    cut = 4 * max_snippets / max(1, docs.count())
+    hopeful = snippets.where((lot / SIGN_PREFERENCE <= cut) & (draw <= cut))
+    chosen = hopeful.select(draw.alias("draw"), snippet.alias("prose")).orderBy("draw", "prose").limit(max_snippets)
     prose = sorted({row[0] for row in chosen.select(F.make_valid_utf8("prose")).collect()})
 
     chance = Random(0)
