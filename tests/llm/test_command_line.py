@@ -1,8 +1,19 @@
 """The command line of the corpus queries."""
 
+import pytest
+
+from tests.llm.support import docs_frame
 from visitcast.llm.__main__ import main
 
 
 def test_a_query_is_written_as_parquet(spark, corpus_dir, corpus_texts, tmp_path):
     main(["license_report", corpus_dir, str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == len(corpus_texts)
+
+
+def test_a_table_is_never_replaced(spark, tmp_path):
+    documents = str(tmp_path / "documents.parquet")
+    docs_frame(spark, ["precious"]).write.parquet(documents)
+    with pytest.raises(SystemExit):
+        main(["license_report", str(tmp_path), documents])
+    assert spark.read.parquet(documents).select("text").collect() == [("precious",)]

@@ -4,7 +4,7 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from visitcast.core.session import build_session
-from visitcast.core.storage import write_table
+from visitcast.core.storage import list_names
 from visitcast.llm import queries
 
 QUERIES = (
@@ -28,9 +28,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master URL; by default spark-submit's, or local")
     parser.add_argument("query", choices=by_name)
     parser.add_argument("input", help="the folder with the corpus tables")
-    parser.add_argument("output", help="the folder for the result")
+    parser.add_argument("output", help="a new or empty folder for the result")
     options = parser.parse_args(arguments)
-    write_table(by_name[options.query](build_session(options.master), options.input), options.output)
+    spark = build_session(options.master)
+    if list_names(spark, options.output):
+        parser.error(f"{options.output} is not empty")
+    by_name[options.query](spark, options.input).write.parquet(options.output, mode="append")
 
 
 if __name__ == "__main__":
