@@ -118,6 +118,33 @@ def test_activity_is_exact_even_if_a_batch_is_repeated_after_a_crash(spark, tmp_
     assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS | CHAINED_AGGREGATIONS)
 
 
+def test_only_uncommon_actions_take_state_rows_and_all_are_counted(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", SessionActivity(spark, str(tmp_path / "job"))
+    state_rows = []
+    # The second delivery has other common actions than the first.
+    for numbers in ([*range(64), *range(70)], [*range(60, 80)] * 5):
+        records = ({"session_id": key, "event_action": f"it's {number}"} for key in "ab" for number in numbers)
+        deliver(hits_frame(spark, records), inbox)
+        query = job.start(read_stream(spark, str(inbox), schemas.HITS))
+        query.awaitTermination()
+        state_rows.append(sum(step.numRowsUpdated for step in query.lastProgress.stateOperators))
+    counts = job.read().select("session_id", "events_in_session", "unique_event_types")
+    assert sorted(counts.collect()) == [("a", 234, 80), ("b", 234, 80)]
+    assert state_rows == [2 * (1 + 6), 2 * (1 + 16)]
+
+
+def test_a_score_stream_that_starts_before_any_hit_counts_later_ones(spark, tmp_path):
+    session_inbox, hit_inbox = tmp_path / "sessions", tmp_path / "hits"
+    job = SessionScores(spark, str(tmp_path / "job"))
+    hit_inbox.mkdir()
+    deliver(sessions_frame(spark, [{"session_id": "a"}]), session_inbox)
+    for events in (0, 2):
+        sessions = read_stream(spark, str(session_inbox), schemas.SESSIONS)
+        job.start(sessions, read_stream(spark, str(hit_inbox), schemas.HITS), TOY_RELEASE).awaitTermination()
+        assert job.read().first().events_in_session == events
+        deliver(hits_frame(spark, [{"session_id": "a", "event_action": "view"}] * 2), hit_inbox)
+
+
 def test_the_score_stream_can_restart_with_another_release(spark, tmp_path):
     session_inbox, hit_inbox = tmp_path / "sessions", tmp_path / "hits"
     job = SessionScores(spark, str(tmp_path / "job"))
