@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import TOY_ENCODER, TOY_RELEASE, blended_probability, by_key, frame
 from visitcast import schemas
+from visitcast.core.storage import write_table, write_text_partitions
 from visitcast.functions.parsing import BYTE_ORDER_MARK
 from visitcast.operators import forms, requests, uploads
 from visitcast.plans import serving
@@ -62,6 +63,27 @@ def test_uploads_are_cut_by_their_number_of_lines_with_a_header_each(uploaded, t
     assert list(map(len, parts)) == lines_per_file and all(lines[0].endswith("proba,y_hat") for lines in parts)
 
 
+def test_a_scored_upload_costs_one_file_and_replaces_earlier_output(uploaded, tmp_path):
+    folder = tmp_path / "scored files"
+    for rows_per_part in (1, 2):
+        write_scored_files(uploaded[0], uploads.score(*uploaded, TOY_RELEASE), str(folder), rows_per_part)
+    files = sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+    assert files == ["_SUCCESS", "upload_id=1/part=0/part-00000.txt", "upload_id=4/part=0/part-00000.txt"]
+
+
+def test_text_partitions_hold_the_bytes_that_spark_writes(spark, tmp_path):
+    key = "CASE WHEN id < 25000 THEN -1 WHEN id % 3 > 0 THEN id % 3 END AS key"
+    rows = spark.range(25_030).selectExpr("id", key, r"concat('é,\r', nullif(id, 7)) AS value")
+    lines = rows.repartition(2, "key").sortWithinPartitions("key", "id").drop("id")
+    write_text_partitions(lines, str(tmp_path / "tasks"), ["key"])
+    write_table(lines, str(tmp_path / "spark"), "text", ["key"])
+    written, expected = (
+        {path.parent.name: path.read_bytes() for path in tmp_path.glob(f"{writer}/*/part-*")}
+        for writer in ("tasks", "spark")
+    )
+    assert len(written) == 4 and written == expected
+
+
 def test_rejected_and_empty_lines_take_no_place_in_the_preview(uploaded):
     preview = uploads.preview(*uploaded, TOY_RELEASE, size=2)
     assert sorted(row[:3] for row in preview.collect()) == [(1, 0, 1), (1, 20, 2)]

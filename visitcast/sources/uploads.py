@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.core.cumulative import running_totals
 from visitcast.core.frames import union_all
-from visitcast.core.storage import write_table
+from visitcast.core.storage import write_text_partitions
 from visitcast.functions import sql
 from visitcast.operators.uploads import with_header
 from visitcast.sources.exports import read_numbered_lines
@@ -50,7 +50,7 @@ def write_scored_files(
         .repartition(tasks, "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", "row_no")
     )
-    write_table(ordered.drop("row_no"), folder, "text", ["upload_id", "part"])
+    write_text_partitions(ordered.drop("row_no"), folder, ["upload_id", "part"])
 
 
 def _with_parts(lines: DataFrame, rows_per_part: int) -> DataFrame:
