@@ -133,6 +133,20 @@ def test_only_uncommon_actions_take_state_rows_and_all_are_counted(spark, tmp_pa
     assert state_rows == [2 * (1 + 6), 2 * (1 + 16)]
 
 
+@pytest.mark.parametrize(("hits_per_partition", "partitions"), [(12, 5), (1000, 2)])
+def test_the_state_is_spread_by_the_number_of_hits(spark, tmp_path, monkeypatch, hits_per_partition, partitions):
+    monkeypatch.setattr("visitcast.streaming.sessions.HITS_PER_PARTITION", hits_per_partition)
+    inbox, job = tmp_path / "inbox", SessionActivity(spark, str(tmp_path / "job"))
+    for seed in range(2):
+        deliver(random_hits(spark, seed), inbox)
+        query = job.start(read_stream(spark, str(inbox), schemas.HITS))
+        query.awaitTermination()
+        assert [step.numShufflePartitions for step in query.lastProgress.stateOperators] == [partitions] * 2
+    expected = activity.summarise(activity.tally(spark.read.parquet(str(inbox))))
+    assert_same_rows(job.read().drop("last_loaded_at").collect(), expected.collect())
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_score_stream_that_starts_before_any_hit_counts_later_ones(spark, tmp_path):
     session_inbox, hit_inbox = tmp_path / "sessions", tmp_path / "hits"
     job = SessionScores(spark, str(tmp_path / "job"))
