@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -83,6 +84,23 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that, after the block, holds Spark's counters for each stage of the jobs that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    ids = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    # Jobs also list the stages that they skipped, which Spark forgets first when its history is full.
+    ran = (info.stageId for info in map(tracker.getStageInfo, ids) if info and info.numCompletedTasks)
+    stages.extend(map(core.statusStore().lastStageAttempt, ran))
+
+
 def file_versions(folder):
     """Every file under a folder with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

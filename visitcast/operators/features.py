Summarise only converted sessions twice in label_leakage_check

Symptom: label_leakage_check shuffled about six times the bytes of its input.
Evidence: On 0.06 GB it wrote 395 MB of shuffle and read 397 MB; both variants deduplicated all sessions and tallied the whole hit log (85 and 82 MB for the tallies alone).
Fix: Visits are built once and carry their label; only converted sessions, the only ones that lose hits, are summarised again, and each variant keeps its own top values.
Effect: at 1 GB of input CPU 1199 -> 647 s, shuffle 4.30 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.16 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4081 -> 2790 s, shuffle 36.45 -> 23.40 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 7.52 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 804 -> 607 s, shuffle 3.65 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """The wide feature table, with one row per session."""
 
 from calendar import monthrange
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -120,10 +121,18 @@ def with_model_features(visits: DataFrame, kept: CategoryMap, per: str | None =
     return pooling.apply_pools(sessions.with_traffic_features(sessions.with_time_features(visits)), kept, per)
 
 
-def model_features(session_rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """The feature table without its log and cap columns, which the model does not read."""
-    visits = stored_visits(session_rows, hits)
-    return with_model_features(visits, pooling.fit_pools(visits))
+def model_features(
+    session_rows: DataFrame, hits: DataFrame, variants: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The feature table without its log and cap columns, which the model does not read.
+
+    ``variants`` may turn the ``stored_visits`` into several versions of them, stacked and named in a column
+    ``variant``. Each version is then pooled by its own top values.
+    """
+    visits, per = stored_visits(session_rows, hits), None
+    if variants:
+        visits, per = variants(visits), "variant"
+    return with_model_features(visits, pooling.fit_pools(visits, per=per), per)
 
 
 def feature_table(visits: DataFrame, statistics: BatchStatistics, extras: tuple[str, ...] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from visitcast.core.frames import small_frame
+from visitcast.core.frames import small_frame, union_all
 from visitcast.core.joins import join_lookup
 from visitcast.core.session import concurrently, map_concurrently
 from visitcast.core.storage import materialize
@@ -16,6 +16,7 @@ _REPORT = (
     "hits_used string, n_sessions bigint, n_converted bigint, n_events bigint, n_flagged bigint, n_caught bigint, "
     "roc_auc double, average_precision double"
 )
+_VARIANTS = ("all", "before_conversion")
 _IS_TARGET = sql.one_of("event_action", activity.TARGET_ACTIONS)
 
 
@@ -25,20 +26,12 @@ def leakage_report(sessions: DataFrame, hits: DataFrame, release: Release, holdo
     The latter leave out every converting hit, and every hit numbered at or above its session's first converting one.
     Hits without a number stay. The labels always come from all hits.
     """
-    numbered = with_whole_numbers(hits.where("session_id IS NOT NULL"), "hit_number")
-    conversions = numbered.where(_IS_TARGET).groupBy("session_id").agg(*sql.columns("min(hit_number) AS cut"))
-    conversions = materialize(conversions, "conversions")
-    earlier = join_lookup(numbered, conversions, "session_id", "left").where(
-        f"({_IS_TARGET} OR hit_number >= cut) IS NOT TRUE"
-    )
-    variants = {"all": hits, "before_conversion": earlier}
+    features = model_features(sessions, hits, lambda visits: _both_variants(visits, hits))
+    scores = scoring.score(holdout.holdout_rows(features), release)
+    scores = scores.select("variant", "events_in_session", "proba", "y_hat", "converted").fillna(0)
 
     def figures(name: str) -> tuple:
-        scored = scoring.score(holdout.holdout_rows(model_features(sessions, variants[name])), release)
-        scored = scored.join(conversions.selectExpr("session_id", "1 AS converted"), "session_id", "left")
-        scored = materialize(
-            scored.select("events_in_session", "proba", "y_hat", "converted").fillna(0), "holdout-scores"
-        )
+        scored = materialize(scores.where(f"variant = '{name}'").drop("variant"), "holdout-scores")
         totals = ("1", "converted", "events_in_session", "y_hat", "y_hat * converted")
         counts, ranking = concurrently(
             scored.sparkSession,
@@ -47,4 +40,27 @@ def leakage_report(sessions: DataFrame, hits: DataFrame, release: Release, holdo
         )
         return name, *counts, ranking.roc_auc, ranking.average_precision
 
-    return small_frame(hits.sparkSession, map_concurrently(hits.sparkSession, figures, variants), _REPORT)
+    return small_frame(hits.sparkSession, map_concurrently(hits.sparkSession, figures, _VARIANTS), _REPORT)
+
+
+def _both_variants(visits: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every visit under each of ``_VARIANTS``, with its label in ``converted``.
+
+    A session that did not convert loses no hit, so only the converted ones are summarised a second time.
+    """
+    labelled = visits.selectExpr("*", "target AS converted")
+    converted = labelled.where("converted = 1").drop(*activity.BEHAVIOUR, *activity.CAR_INTEREST)
+    cut_short = activity.with_activity(converted, activity.summarise(activity.tally(_hits_before_conversion(hits))))
+    earlier = labelled.where("converted = 0").unionByName(materialize(cut_short, "converted-visits"))
+    return union_all(
+        rows.selectExpr("*", f"'{name}' AS variant") for name, rows in zip(_VARIANTS, (labelled, earlier))
+    )
+
+
+def _hits_before_conversion(hits: DataFrame) -> DataFrame:
+    """The hits that the converted sessions keep."""
+    numbered = with_whole_numbers(hits.where("session_id IS NOT NULL"), "hit_number")
+    conversions = numbered.where(_IS_TARGET).groupBy("session_id").agg(*sql.columns("min(hit_number) AS cut"))
+    return join_lookup(numbered, materialize(conversions, "conversions"), "session_id").where(
+        f"({_IS_TARGET} OR hit_number >= cut) IS NOT TRUE"
+    )
