@@ -3,7 +3,13 @@
 import csv
 import random
 
+import pytest
+
+from tests.support import recorded_stages
+from visitcast.core import joins
 from visitcast.core.session import temporary_settings
+from visitcast.functions.parsing import BYTE_ORDER_MARK
+from visitcast.operators.exports import ExportError
 from visitcast.sources.headed_exports import HeadedLanding
 
 LAYOUT = {"session_id": "string", "visit_number": "int", "geo_city": "string"}
@@ -68,3 +74,35 @@ def test_any_valid_file_comes_back_however_it_is_split(spark, tmp_path):
 def test_an_export_without_records_lands_as_an_empty_table(spark, tmp_path):
     rows = land(spark, tmp_path, a="session_id,note\n").rows()
     assert (rows.columns[-1], rows.collect()) == ("note", [])
+
+
+@pytest.mark.parametrize("city, passes", [("Kazan", 5), ('"Kazan,\nold\ntown"', 12)])
+def test_finding_the_headers_and_a_usable_record_takes_no_pass_over_the_export(spark, tmp_path, city, passes):
+    text = "session_id,geo_city\n" + "".join(f"{number},{city}\n" for number in range(30_000))
+    with recorded_stages(spark) as stages:
+        landing = land(spark, tmp_path, a=text)
+    assert landing.rows().groupBy("geo_city").count().collect() == [(city.strip('"'), 30_000)]
+    assert 1 < sum(stage.inputRecords() for stage in stages) / text.count("\n") < passes + 0.5
+
+
+@pytest.mark.parametrize(
+    "header, extra",
+    [
+        ('"session_id",note\r\n', "note"),
+        (BYTE_ORDER_MARK + "\r\n\nsession_id,note\n", "note"),
+        ('session_id,"long\n\nnote"\n', "long\n\nnote"),
+    ],
+)
+def test_null_repeated_and_broken_records_land_under_any_form_of_header(spark, tmp_path, monkeypatch, header, extra):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    landing = land(spark, tmp_path, a=header + 'a,"x\n\ny"\n' * 2 + ",\n\n", b="session_id\nb", blank="")
+    rows = sorted(landing.rows().collect())
+    assert [(row.session_id, row[extra]) for row in rows] == [*[("a", "x\n\ny")] * 2, (None, None), ("b", None)]
+    assert landing.quarantined().collect() == []
+
+
+def test_an_export_of_which_nothing_lands_is_refused_with_its_reasons(spark, tmp_path):
+    landing = land(spark, tmp_path, a="session_id\nkept")
+    with pytest.raises(ExportError, match="'too_many_fields': 2"):
+        land(spark, tmp_path, a="session_id\n1,2\n1,2")
+    assert [row.session_id for row in landing.rows().collect()] == ["kept"]

Stop rereading the export in ingest_exports_by_header

Symptom: ingest_exports_by_header read 28 rows for each record that it landed.
Evidence: For 406,113 records it read 11,388,590 rows in 36 file scans, with 20 exchanges and 79 MB of shuffle; records were put together three times, twice only to find the headers.
Fix: Headers come with the pass that finds broken quotes, so records are put together once, from one read of the broken lines, unless a first line is no whole record; asking whether any record is broken or usable stops at the first match.
Effect: at 1 GB of input CPU 771 -> 539 s, shuffle 3.38 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 269 -> 260 MB; at 6 GB of input CPU 2360 -> 1893 s, shuffle 20.33 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 32.41 -> 21.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 699 -> 560 s, shuffle 3.38 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 3.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 269 -> 260 MB.

@@ -8,18 +8,27 @@ from visitcast.core.storage import materialize
 from visitcast.functions import csv_text, sql
 
 
-def join_broken_lines(lines: DataFrame) -> DataFrame:
+def stored_marks(lines: DataFrame) -> DataFrame:
+    """Where records may be broken, and the text of each file's ``first_line``, from one pass over numbered lines.
+
+    A file's ``file_no`` must be the number of lines before it.
+    """
+    return materialize(_marks(lines), "quote-marks")
+
+
+def join_broken_lines(lines: DataFrame, marks: DataFrame) -> DataFrame:
     """Numbered lines (file_no, file_name, line_no, line_text), with those of one record joined under its first number.
 
     Lines are joined only where a quoted field is opened, validly continued and closed. An unclosed quote therefore
     spoils its own line and no other. No file has to pass through one task, and lines that are whole records are not
-    shuffled unless the others are too many to broadcast.
+    shuffled unless the others are too many to broadcast. ``marks`` are the ``stored_marks`` of the lines.
     """
-    marks = materialize(_marks(lines), "quote-marks")
-    if not marks.selectExpr("bool_or(opens) AND bool_or(closes)").first()[0]:
+    if marks.where("opens").isEmpty() or marks.where("closes").isEmpty():
         return lines
     members = _spans(marks).selectExpr("explode(sequence(first, last)) AS line_no", "first")
-    placed = join_lookup(lines, materialize(members, "broken-lines"), "line_no", "left", skewed=False)
+    # Spark infers this filter for one use of ``placed``. With it in both, they share one read of the members.
+    members = materialize(members, "broken-lines").where("first IS NOT NULL")
+    placed = join_lookup(lines, members, "line_no", "left", skewed=False)
     text = r"array_join(array_sort(collect_list(struct(line_no, line_text))).line_text, '\n') AS line_text"
     joined = placed.where("first IS NOT NULL").groupBy("file_no", "file_name", "first").agg(*sql.columns(text))
     return placed.where("first IS NULL").drop("first").unionByName(joined.withColumnRenamed("first", "line_no"))
@@ -32,9 +41,14 @@ def _marks(lines: DataFrame) -> DataFrame:
     def is_valid_between(before: str, after: str) -> str:
         return csv_text.is_well_quoted(f"concat('{before}', {text}, '{after}')")
 
-    quote = '"'
-    return lines.where(f"contains(line_text, '{quote}') AND NOT {is_valid_between(quote, quote)}").selectExpr(
-        "file_no", "line_no", f"{is_valid_between('', quote)} AS opens", f"{is_valid_between(quote, '')} AS closes"
+    quote, starts_file = '"', "line_no = file_no + 1"
+    has_lone_quote = f"contains(line_text, '{quote}') AND NOT {is_valid_between(quote, quote)}"
+    return lines.where(f"{starts_file} OR ({has_lone_quote})").selectExpr(
+        "file_no",
+        "line_no",
+        f"{is_valid_between('', quote)} AS opens",
+        f"{is_valid_between(quote, '')} AS closes",
+        f"IF({starts_file}, line_text, NULL) AS first_line",
     )
 
 

@@ -11,7 +11,7 @@ from visitcast.core.joins import join_lookup
 from visitcast.core.storage import materialize, write_table
 from visitcast.functions import csv_text, parsing, sql
 from visitcast.operators.exports import ExportError, typed_cell
-from visitcast.operators.records import join_broken_lines
+from visitcast.operators.records import join_broken_lines, stored_marks
 from visitcast.sources.exports import read_numbered_lines
 
 # Every distinct header becomes part of the plan. Far more than this are no versions of one export.
@@ -43,11 +43,11 @@ class HeadedLanding:
         Short records are padded. Records with bad quoting or too many fields are quarantined, as are those of a file
         whose header names no expected column. If that is all of them, ``ExportError`` is raised and nothing changes.
         """
-        parsed = materialize(self._parse(_read_records(self.spark, csv_path)), "export-records")
-        outcomes = dict(parsed.groupBy("reason").count().collect())
-        if outcomes and None not in outcomes:
+        parsed = materialize(self._parse(*_read_records(self.spark, csv_path)), "export-records")
+        accepted = parsed.where("reason IS NULL")
+        if accepted.isEmpty() and (outcomes := dict(parsed.groupBy("reason").count().collect())):
             raise ExportError(f"no record of {csv_path} can be landed: {outcomes}")
-        write_table(parsed.where("reason IS NULL").select(*ORIGIN, "cells.*"), self.folder)
+        write_table(accepted.select(*ORIGIN, "cells.*"), self.folder)
         write_table(parsed.where("reason IS NOT NULL").drop("cells"), self.quarantine_folder)
 
     def rows(self) -> DataFrame:
@@ -58,9 +58,7 @@ class HeadedLanding:
         """The rejected records, with their origin and ``reason``."""
         return self.spark.read.parquet(self.quarantine_folder)
 
-    def _parse(self, records: DataFrame) -> DataFrame:
-        first = records.groupBy("file_no").agg(*sql.columns("min(line_no) AS line_no")).select("line_no")
-        headers = join_lookup(records, materialize(first, "header-lines"), "line_no", "left_semi", skewed=False)
+    def _parse(self, records: DataFrame, headers: DataFrame) -> DataFrame:
         headers = headers.selectExpr(
             "file_no", "line_text AS header", f"{csv_text.record_fields('line_text')} AS names"
         )
@@ -94,14 +92,28 @@ class HeadedLanding:
         return f"{typed_cell(self.layout.get(name, 'string'), field)} AS {sql.column(name)}"
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty records of all files, without byte order marks and line ends."""
+def _read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The non-empty records of all files, without byte order marks and line ends; and the first of each file."""
     text = f"IF(row_no = 1, {parsing.without_bom('line_text')}, line_text) AS line_text"
     lines = read_numbered_lines(spark, path, "\n").selectExpr("line_no - row_no AS file_no", *ORIGIN, text)
-    records = join_broken_lines(lines).withColumns(
-        sql.named({"line_text": csv_text.without_carriage_return("line_text")})
-    )
-    return records.where("line_text != ''")
+    marks = stored_marks(lines)
+    records = _without_line_ends(join_broken_lines(lines, marks)).where("line_text != ''")
+    return records, _first_records(lines, marks, records)
+
+
+def _first_records(lines: DataFrame, marks: DataFrame, records: DataFrame) -> DataFrame:
+    """Each file's first record. The export is searched for them only if some first line is not a whole record."""
+    first = _without_line_ends(marks.where("first_line IS NOT NULL").selectExpr("file_no", "first_line AS line_text"))
+    first = materialize(first, "first-lines")
+    if first.where(f"line_text = '' OR NOT {csv_text.is_well_quoted('line_text')}").isEmpty():
+        return first
+    filled = _without_line_ends(lines).where("line_text != ''")
+    starts = filled.groupBy("file_no").agg(*sql.columns("min(line_no) AS line_no")).select("line_no")
+    return join_lookup(records, materialize(starts, "header-lines"), "line_no", "left_semi", skewed=False)
+
+
+def _without_line_ends(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(sql.named({"line_text": csv_text.without_carriage_return("line_text")}))
 
 
 def _positions(expected: Sequence[str], layouts: Sequence[Sequence[str]]) -> dict[str, list[int]]:
