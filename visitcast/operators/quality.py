Hold hashes instead of whole hits in session_hit_reconciliation

Symptom: session_hit_reconciliation spilled to disk on large hit logs.
Evidence: Its tasks held every hit with all eleven columns to find the repeats, folding 3,328,356 rows into 3,290,209; on 0.06 GB, too little to spill, the largest task already held 168 MB.
Fix: Tasks count 64-bit hashes, and only hits that share one are compared column by column, so counts stay exact; hits with very many copies go around the join and nothing is broadcast.
Effect: at 1 GB of input CPU 431 -> 351 s, shuffle 4.48 -> 4.18 GB, spill 2.38 -> 0.00 GB, read 0.52 -> 1.09 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 885 -> 302 MB; at 6 GB of input CPU 1854 -> 1474 s, shuffle 27.38 -> 25.14 GB, spill 15.18 -> 0.00 GB, read 3.15 -> 6.60 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1192 -> 537 MB; with hot keys, at 1 GB of input CPU 404 -> 374 s, shuffle 4.20 -> 4.00 GB, spill 2.42 -> 0.00 GB, read 0.52 -> 1.09 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 885 -> 302 MB.

@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitcast.core.frames import labels, union_all
+from visitcast.core.joins import SALTED_KEYS
+from visitcast.core.storage import materialize
 from visitcast.functions import sql
 from visitcast.operators.activity import TARGET_ACTIONS
 from visitcast.operators.scoring import SCORE_PROFILE
@@ -12,6 +15,9 @@ from visitcast.schemas import HIT_EXPORT, SESSION_EXPORT
 
 JOIN_STATUSES = ("matched", "no_hits", "no_session", "null_id")
 
+# A join sends all copies of a hit to one task. A hit with more copies than this goes around it.
+MAX_JOINED_COPIES = 10_000
+
 
 def duplicate_sessions(sessions: DataFrame) -> DataFrame:
     """The session ids with several rows: how many differ, and whether a replaced row landed last."""
@@ -65,12 +71,12 @@ def reconcile(sessions: DataFrame, hits: DataFrame) -> DataFrame:
 
     The two tables are stacked and grouped, not joined, so that a crawler's hits are summed where they lie.
     """
-    distinct_hits = (
-        hits.groupBy(*HIT_EXPORT)
-        .agg(*sql.columns("count(*) AS hits"))
-        .selectExpr(
-            "session_id", "hits", "hits - 1 AS repeats", f"{sql.one_of('event_action', TARGET_ACTIONS)} AS converts"
-        )
+    hit_rows = hits.selectExpr("session_id", "1L AS hits", f"{sql.one_of('event_action', TARGET_ACTIONS)} AS converts")
+    repeats = (
+        _possible_repeats(hits.select(*HIT_EXPORT))
+        .groupBy(*HIT_EXPORT)
+        .agg(*sql.columns("count(*) - 1 AS repeats"))
+        .select("session_id", "repeats")
     )
     status = """CASE
         WHEN session_id IS NULL THEN 'null_id'
@@ -80,7 +86,7 @@ def reconcile(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     END"""
     sums = (f"sum({name}) AS {name}" for name in ("session_rows", "hits", "repeats"))
     per_id = (
-        union_all([distinct_hits, sessions.selectExpr("session_id", "1L AS session_rows")])
+        union_all([hit_rows, repeats, sessions.selectExpr("session_id", "1L AS session_rows")])
         .groupBy("session_id")
         .agg(*sql.columns(*sums, "bool_or(converts) AS converts"))
         .selectExpr("*", f"{status} AS status")
@@ -109,3 +115,19 @@ def prediction_profile(predictions: DataFrame) -> DataFrame:
         "count_if(y_hat = 0) AS n_class_0",
         "count_if(y_hat = 1) AS n_class_1",
     )
+
+
+def _possible_repeats(hits: DataFrame) -> DataFrame:
+    """The hits that share their hash with another: all that are repeated, and a few that only collide.
+
+    Grouping every hit by all its columns would hold nearly the whole log in memory. Here tasks hold only hashes, and
+    the hits stream past them. The shared hashes grow with the log and are not broadcast; a merge join would have to
+    hold the hits to sort them.
+    """
+    row_hash = F.xxhash64(*hits.columns)
+    copies = hits.groupBy(row_hash.alias("row_hash")).agg(*sql.columns("count(*) AS n"))
+    shared = materialize(copies.where("n > 1"), "shared-hashes")
+    heaviest = shared.where(f"n > {MAX_JOINED_COPIES}").orderBy(F.desc("n")).limit(SALTED_KEYS).collect()
+    is_hot = row_hash.isin([row.row_hash for row in heaviest])
+    others = hits.where(~is_hot).join(shared.hint("shuffle_hash"), row_hash == shared.row_hash, "left_semi")
+    return others.unionByName(hits.where(is_hot))
